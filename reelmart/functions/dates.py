@@ -29,6 +29,14 @@ def calendar_attributes(day: Column) -> dict[str, Column]:
     }
 
 
+def hour_start(moment: Column) -> Column:
+    """The first instant of the hour, for a timestamp without zone.
+
+    ``date_trunc`` would go through the session's time zone and move an hour that it skips.
+    """
+    return moment.cast("date").cast("timestamp_ntz") + F.make_dt_interval(hours=F.hour(moment))
+
+
 def week_start(day: Column) -> Column:
     """The Monday of the day's week."""
     return F.date_sub(day, F.weekday(day))

@@ -15,6 +15,8 @@ MIN_SAMPLED_ROWS = 20
 MAX_HOT_KEYS = 1000
 # A hot key is cut into pieces this many times smaller than an average shuffle partition.
 PIECES_PER_PARTITION = 4
+# A batch this many times smaller than a table is worth computing twice to read less of the table.
+SMALL_BATCH_RATIO = 10
 
 
 def lookup(
@@ -60,6 +62,22 @@ def flag_known(
     return lookup(rows, known, key, "left", skew_of=skew_of).fillna({flag: False})
 
 
+def narrow_to_batch(table: DataFrame, batch: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Spare a join with a small batch the shuffle of a large table. The matches are the same.
+
+    Files outside the batch's range of keys are skipped by their statistics, and the rest is
+    filtered as it is scanned if the batch's keys can be broadcast.
+    """
+    keys, stored_keys = batch.select(*key), table.select(*key)
+    if fits_broadcast(stored_keys) or _size(keys) * SMALL_BATCH_RATIO > _size(stored_keys):
+        return table
+    low, high = keys.agg(F.min(key[0]), F.max(key[0])).first()
+    in_range = table.where(F.col(key[0]).between(low, high))
+    if fits_broadcast(keys):
+        return in_range.join(F.broadcast(keys), list(key), "left_semi")
+    return in_range
+
+
 def stack(frames: Iterable[DataFrame]) -> DataFrame:
     """All rows of one or more frames. A column that some of them lack is null there."""
     return reduce(lambda top, bottom: top.unionByName(bottom, allowMissingColumns=True), frames)
@@ -67,8 +85,11 @@ def stack(frames: Iterable[DataFrame]) -> DataFrame:
 
 def fits_broadcast(table: DataFrame) -> bool:
     """Whether a keyed table is within ``spark.sql.autoBroadcastJoinThreshold``. Runs no job."""
-    limit = table.sparkSession._jconf.autoBroadcastJoinThreshold()
-    return _estimated_bytes(table._jdf.queryExecution().optimizedPlan()) <= limit
+    return _size(table) <= table.sparkSession._jconf.autoBroadcastJoinThreshold()
+
+
+def _size(rows: DataFrame) -> int:
+    return _estimated_bytes(rows._jdf.queryExecution().optimizedPlan())
 
 
 def _estimated_bytes(plan) -> int:

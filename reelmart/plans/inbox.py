@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from reelmart.functions.conditions import all_that_apply, first_that_applies
 from reelmart.functions.dates import is_unreadable_day, parse_day
-from reelmart.operators.joins import flag_known, lookup
+from reelmart.operators.joins import flag_known, lookup, narrow_to_batch
 from reelmart.operators.ranking import first_per_key, last_per_key
 from reelmart.plans.facts import FLAGS
 from reelmart.runtime.scratch import materialize
@@ -49,7 +49,8 @@ def judge_inserts(
     """
     rows = flag_known(inserts, members, "user_id", "has_member", skew_of=skew_of)
     rows = flag_known(rows, films, "film_id", "has_film", skew_of=skew_of)
-    rows = flag_known(rows, diary, ENTRY_ID, "is_stored", skew_of=skew_of)
+    stored = narrow_to_batch(diary, inserts, [ENTRY_ID])
+    rows = flag_known(rows, stored, ENTRY_ID, "is_stored", skew_of=skew_of)
     unreadable = is_unreadable_day(F.col("date")) | is_unreadable_day(F.col("watched_date"))
     fault = first_that_applies(
         {
@@ -78,6 +79,7 @@ def compare_latest_versions(inbox: DataFrame, diary: DataFrame) -> DataFrame:
     """
     keyed = inbox.select(ENTRY_ID, "arrival_id", "user_id", "film_id", "rating", "flags")
     latest = last_per_key(keyed.dropna(subset=[ENTRY_ID]), [ENTRY_ID], "arrival_id")
+    diary = narrow_to_batch(diary, inbox, [ENTRY_ID])
     stored, edited = F.col("stored"), F.col("edited")
 
     def edited_value(name: str) -> Column:

@@ -22,6 +22,7 @@ from reelmart.operators.constraints import (
     count_rows_and_keys,
     guard_required,
 )
+from reelmart.operators.joins import narrow_to_batch
 from reelmart.runtime.files import Folder
 from reelmart.sources.table import Table
 
@@ -110,7 +111,8 @@ class TableStore:
         with self.transaction():
             self.create(table)
             if self._listing(table.name).paths:
-                rows = rows.join(self.read(table), list(table.key), "left_anti")
+                stored = narrow_to_batch(self.read(table), rows, table.key)
+                rows = rows.join(stored, list(table.key), "left_anti")
             return self._load(table, then(rows) if then else rows)
 
     def upsert(self, table: Table, rows: DataFrame) -> int:
@@ -120,12 +122,12 @@ class TableStore:
             earlier = self._listing(table.name).paths
             row_count = self._load(table, rows)
             if row_count and earlier:
-                latest, key = self._scan(table.name, self._listing(table.name).paths[-1:]), table.key
+                keys = self._scan(table.name, self._listing(table.name).paths[-1:])
                 self._rewrite_files(
                     table,
                     earlier,
-                    holding=lambda stored: stored.join(latest.select(*key), list(key), "left_semi"),
-                    change=lambda stored: stored.join(latest.select(*key), list(key), "left_anti"),
+                    holding=lambda stored: stored.join(keys, list(table.key), "left_semi"),
+                    change=lambda stored: stored.join(keys, list(table.key), "left_anti"),
                 )
             return row_count
 
