@@ -34,7 +34,7 @@ def connected_components(memberships: DataFrame, node: str, group: str) -> DataF
 
     roots = links.select("node").distinct().withColumn("root", F.col("node"))
     if contractions:
-        roots = materialize(_follow(roots, "root", _compose(contractions), skew_of=links), "roots")
+        roots = materialize(_follow(roots, "root", _compose(contractions)), "roots")
     components = roots.groupBy("root").agg(
         F.min("node").alias("component_id"), F.count("*").alias("component_size")
     )
@@ -79,7 +79,8 @@ def _choose_merges(edges: DataFrame, seed: int) -> DataFrame:
         return F.xxhash64(column, F.lit(seed))
 
     luckier_end = F.when(lot("node") < lot("other"), F.col("node")).otherwise(F.col("other"))
-    offers = edges.select(F.explode(F.array("node", "other")).alias("node"), luckier_end.alias("to"))
+    each_end = F.explode(F.array("node", "other"))
+    offers = edges.select(each_end.alias("node"), luckier_end.alias("to"))
     return materialize(offers.groupBy("node").agg(F.min_by("to", lot("to")).alias("to")), "merges")
 
 

@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelmart.functions.conditions import any_null
+from reelmart.operators.joins import lookup
 from reelmart.runtime.scratch import materialize
 
 # monotonically_increasing_id() keeps the row's index in this many bits, below the partition's.
@@ -68,6 +69,19 @@ def number_rows(rows: DataFrame, order: Sequence[Column | str], name: str) -> Da
     return placed.withColumn(name, first_numbers[range_number] + index_in_range).drop("_place")
 
 
+def number_within_groups(
+    rows: DataFrame, by: Sequence[str], order: Sequence[Column | str], name: str
+) -> DataFrame:
+    """Number all rows of each group from 1. The columns ``by`` must not be null.
+
+    Unlike a window, this lets a large group span several tasks.
+    """
+    numbered = number_rows(rows, [*by, *order], name)
+    starts = numbered.groupBy(*by).agg(F.min(name).alias("_start"))
+    position = (F.col(name) - F.col("_start") + 1).alias(name)
+    return lookup(numbered, starts, by).select(*rows.columns, position)
+
+
 def assign_identity(
     rows: DataFrame, column: str, order: Sequence[str], stored: DataFrame | None = None
 ) -> DataFrame:

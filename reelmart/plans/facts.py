@@ -18,6 +18,11 @@ def stage_flags(source: Source) -> DataFrame:
     return source.read(LOG_ENTRIES).select("diary_entry_id", *FLAGS)
 
 
+def with_cast_id(entries: DataFrame) -> DataFrame:
+    """Add the key of the cast dimension, which is the film's id."""
+    return entries.withColumn("cast_id", F.col("film_id"))
+
+
 def of_known_members(
     entries: DataFrame, members: DataFrame, skew_of: DataFrame | None = None
 ) -> DataFrame:
@@ -34,5 +39,4 @@ def qualifying_entries(
     entry that names none.
     """
     dated = on_calendar(entries, calendar.select("date", "date_id"))
-    known = of_known_members(dated, members, entries if skew_of is None else skew_of)
-    return known.withColumn("cast_id", F.col("film_id"))
+    return with_cast_id(of_known_members(dated, members, entries if skew_of is None else skew_of))

@@ -104,3 +104,13 @@ FACT_SNAPSHOT = Table(
         "age",
     ),
 )
+
+WAREHOUSE_TABLES = (
+    DIM_MEMBER,
+    DIM_FILM,
+    DIM_CAST_CREW,
+    DIM_WATCHED,
+    DIM_DATE,
+    FACT_TABLE,
+    FACT_SNAPSHOT,
+)

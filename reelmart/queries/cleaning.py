@@ -60,7 +60,7 @@ def impute_mode_by_group(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def impute_median_by_group(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Diary entries with their film's median rating, or the overall one, where theirs is missing."""
+    """Diary entries with a missing rating filled by their film's median, or the overall one."""
     diary = Extracts(spark, source_dir).read(LOG_ENTRIES)
     ratings = diary.select("diary_entry_id", "film_id", F.col("rating").cast("double"))
     filled = impute.fill_by_group(

@@ -25,7 +25,7 @@ from reelmart.warehouse.inbox import (
 
 
 def inbox_validated_ingest(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Apply the inbox to a copy of the diary, and return each insert's outcome and stored values."""
+    """Apply the inbox to a copy of the diary, and return what became of each insert."""
     source, store = Extracts(spark, source_dir), scratch_store(spark, "diary")
     copy_table(LOG_ENTRIES, source, store)
     ingest_inbox(store, source.read(LOG_INBOX), source.read(MEMBERS), source.read(FILMS))

@@ -4,8 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from reelmart.plans.members import named_subscriptions
 from reelmart.plans.tables import FACT_SNAPSHOT
-from reelmart.queries.loads import built_warehouse
-from reelmart.queries.workspace import RUN_DATE, scratch_store, source_star
+from reelmart.queries.workspace import RUN_DATE, built_warehouse, scratch_store, source_star
 from reelmart.reports import audience, catalogue, dashboard, timeline
 from reelmart.sources.csv_export import read_csv_export
 from reelmart.sources.extracts import Extracts

@@ -4,8 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelmart.plans.tables import DIM_DATE, FACT_SNAPSHOT, FACT_TABLE
-from reelmart.queries.loads import stored_calendar
-from reelmart.queries.workspace import RUN_DATE, Workspace, scratch_store
+from reelmart.queries.workspace import RUN_DATE, Workspace, scratch_store, stored_calendar
 from reelmart.sources.extracts import Extracts
 from reelmart.sources.site import FILMS, LOG_ENTRIES, LOG_INBOX, MEMBERS, WATCHED
 from reelmart.streaming import loads, totals

@@ -3,12 +3,18 @@
 from dataclasses import dataclass
 from datetime import date
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
+from reelmart.plans.calendar import watched_days
+from reelmart.plans.tables import DIM_DATE
 from reelmart.reports.star import SourceStar
 from reelmart.runtime.scratch import scratch_folder
 from reelmart.sources.extracts import Extracts
+from reelmart.sources.site import WAREHOUSE_SOURCES
 from reelmart.sources.store import TableStore
+from reelmart.sources.table import Source
+from reelmart.warehouse.dimensions import extend_calendar
+from reelmart.warehouse.run import run_warehouse
 
 # The last day that the extracts cover, and the year ends at which a backfill pauses.
 RUN_DATE = date(2025, 2, 28)
@@ -38,3 +44,17 @@ def scratch_store(spark: SparkSession, label: str) -> TableStore:
 def source_star(spark: SparkSession, source_dir: str) -> SourceStar:
     """The star schema of the extracts, as of their last day."""
     return SourceStar(Extracts(spark, source_dir), RUN_DATE)
+
+
+def built_warehouse(spark: SparkSession, source_dir: str) -> Workspace:
+    """A workspace after one run of the whole job."""
+    source = Extracts(spark, source_dir).verified(WAREHOUSE_SOURCES)
+    space = Workspace.empty(spark)
+    run_warehouse(source, space.staging, space.warehouse, space.export, RUN_DATE)
+    return space
+
+
+def stored_calendar(store: TableStore, source: Source) -> DataFrame:
+    """The store's calendar, after adding the source's new days."""
+    extend_calendar(store, watched_days(source))
+    return store.read(DIM_DATE)

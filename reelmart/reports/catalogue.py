@@ -91,8 +91,8 @@ def top_films_per_country(star: Star, count: int = 10) -> DataFrame:
         .agg(viewers(), entries(), avg_rating())
         .join(star.films("name").withColumnRenamed("name", "film_name"), "film_id")
     )
-    ranked = top_per_group(audiences, ["country"], [F.desc("viewers"), "film_id"], count, "position")
-    return ranked.select(
+    most_viewers = [F.desc("viewers"), "film_id"]
+    return top_per_group(audiences, ["country"], most_viewers, count, "position").select(
         "country", "position", "film_id", "film_name", "viewers", "entries", "avg_rating"
     )
 
@@ -127,8 +127,9 @@ def actor_leaderboard(star: Star) -> DataFrame:
             F.col("actor_name").eqNullSafe(F.col("actor1_name")).alias("is_first"),
         )
     )
+    facts = star.attach(star.facts(), billed, "film_id")
     return (
-        _by_film_and_by_member(star.attach(star.facts(), billed, "film_id"), "actor_name", "is_first")
+        _by_film_and_by_member(facts, "actor_name", "is_first")
         .groupBy("actor_name")
         .agg(
             F.count("film_id").alias("film_count"),
@@ -184,7 +185,7 @@ def popularity_decile_ratings(star: Star, catalogue: DataFrame) -> DataFrame:
 
 
 def _by_film_and_by_member(facts: DataFrame, group: str, *film_columns: str) -> DataFrame:
-    """In one pass, a row with the totals of each film of a group, and a bare row for each viewer."""
+    """In one pass, a row of totals for each film of a group and a bare row for each viewer."""
     film = (group, "film_id", *film_columns)
     both = facts.groupingSets([film, (group, "user_id")], *film, "user_id").agg(*partial_totals())
     of_film = F.isnotnull("film_id")

@@ -103,10 +103,11 @@ class TableStore:
         """Append the rows whose key is not stored, and return their number. Stored rows win.
 
         ``then`` completes the new rows only, which spares a rerun the work on all the others.
-        The table is created if need be.
+        Exact copies count as one row. The table is created if need be.
 
         Raises:
-            ConstraintError: A new key repeats or a required value is null. Nothing is added.
+            ConstraintError: Different rows share a new key, or a required value is null.
+                Nothing is added.
         """
         with self.transaction():
             self.create(table)
@@ -159,7 +160,11 @@ class TableStore:
         path = self._write(table, rows.withColumn(LOAD_NUMBER, F.lit(listing.loads + 1)))
         row_count, key_count = count_rows_and_keys(self._scan(table.name, [path]), table.key)
         if key_count < row_count:
-            raise ConstraintError(f"{table.name}: {row_count - key_count} rows repeat a key")
+            # Only a load that turns out to need it pays for a shuffle of whole rows.
+            path = self._write(table, self._scan(table.name, [path]).distinct())
+            row_count = self._scan(table.name, [path]).count()
+        if key_count < row_count:
+            raise ConstraintError(f"{table.name}: different rows share a key")
         paths = [*listing.paths, path] if row_count else listing.paths
         self._amend(table, paths=paths, loads=listing.loads + 1)
         return row_count
