@@ -7,6 +7,7 @@ from reelmart.functions.conditions import first_that_applies
 from reelmart.operators.joins import flag_known
 from reelmart.plans.calendar import on_calendar, watched_days
 from reelmart.plans.cast import SLOTS, acting_credits
+from reelmart.plans.facts import with_fact_tests
 from reelmart.plans.films import genre_links
 from reelmart.reports.measures import entries, total, viewers
 from reelmart.sources.site import FILMS, LOG_ENTRIES, MEMBERS, STUDIOS
@@ -18,16 +19,15 @@ IN_SNAPSHOT = "in_snapshot"
 def load_attrition(source: Source) -> DataFrame:
     """For each year of entry, how many entries reach the snapshot and what stops the others."""
     diary = source.read(LOG_ENTRIES).drop("review_id", "rating", "rewatch", "liked")
-    dated = on_calendar(diary, watched_days(source).withColumn("has_date", F.lit(True)), "left")
     entry_fault = first_that_applies(
         {
             "no_member": ~F.col("has_member"),
-            "no_date": F.isnull("has_date"),
+            "no_date": ~F.col("has_date"),
             "no_film_id": F.isnull("film_id"),
         }
     )
     by_film = (
-        flag_known(dated, source.read(MEMBERS), "user_id", "has_member", skew_of=diary)
+        with_fact_tests(diary, source.read(MEMBERS), watched_days(source))
         .withColumns({"entry_year": F.zeroifnull(F.year("date")), "entry_fault": entry_fault})
         .groupBy("entry_year", "entry_fault", "film_id")
         .agg(entries())

@@ -5,12 +5,14 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelmart.operators.joins import lookup
+from reelmart.operators.joins import JoinStrategy, lookup
 from reelmart.runtime.scratch import materialize
 
 LOWEST_RATING, HIGHEST_RATING = 0.5, 5.0
 # Offsets are pulled toward zero as if each had this many more ratings, all of them average.
 DAMPING = 5
+# Offsets are written down this often, which keeps plans short and bounds what a failure loses.
+SWEEPS_PER_CHECKPOINT = 3
 
 
 @dataclass(frozen=True)
@@ -35,8 +37,8 @@ class RatingOffsets:
 def fit_rating_offsets(diary: DataFrame, sweeps: int) -> RatingOffsets:
     """Fit the offsets by turns: each sweep sets all films' given the members', then the reverse.
 
-    The diary is reduced once to a sum and a count per member and film. Each half sweep reads
-    that table and writes one row per film or member, so no plan grows with the sweeps.
+    The diary is reduced once to a sum and a count per member and film, which every half sweep
+    reads. The offsets keep their size, so the first sweep settles how they are joined.
     """
     if sweeps < 1:
         raise ValueError("at least one sweep is needed")
@@ -45,17 +47,23 @@ def fit_rating_offsets(diary: DataFrame, sweeps: int) -> RatingOffsets:
     pairs = materialize(rated.agg(*totals), "rating-pairs")
     mean = pairs.agg(F.sum("rating_sum") / F.sum("rated")).first()[0]
 
-    def solve(known: DataFrame, given: str, key: str, name: str) -> DataFrame:
-        residual = F.col("rating_sum") - F.col("rated") * (F.lit(mean) + F.col(given))
+    def solve(with_offsets: DataFrame, key: str, sweep: int) -> DataFrame:
+        residual = F.col("rating_sum") - F.col("rated") * (F.lit(mean) + F.col("offset"))
         offset = F.sum(residual) / (F.sum("rated") + DAMPING)
-        return materialize(known.groupBy(key).agg(offset.alias(name)), "rating-offsets")
-
-    with_members = pairs.withColumn("member_offset", F.lit(0.0))
-    for _ in range(sweeps):
-        films = solve(with_members, "member_offset", "film_id", "film_offset")
-        members = solve(lookup(pairs, films, "film_id"), "film_offset", "user_id", "member_offset")
-        with_members = lookup(pairs, members, "user_id")
-    return RatingOffsets(mean, films, members)
+        offsets = with_offsets.groupBy(key).agg(offset.alias("offset"))
+        is_checkpoint = sweep % SWEEPS_PER_CHECKPOINT == 0 or sweep == sweeps - 1
+        return materialize(offsets, "rating-offsets") if is_checkpoint else offsets
+
+    films = solve(pairs.withColumn("offset", F.lit(0.0)), "film_id", sweep=0)
+    by_film = JoinStrategy.choose(pairs, films, "film_id")
+    members = solve(by_film.join(pairs, films), "user_id", sweep=0)
+    by_member = JoinStrategy.choose(pairs, members, "user_id")
+    for sweep in range(1, sweeps):
+        films = solve(by_member.join(pairs, members), "film_id", sweep)
+        members = solve(by_film.join(pairs, films), "user_id", sweep)
+    return RatingOffsets(
+        mean, films.toDF("film_id", "film_offset"), members.toDF("user_id", "member_offset")
+    )
 
 
 def impute_ratings(diary: DataFrame, sweeps: int = 10) -> DataFrame:

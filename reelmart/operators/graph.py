@@ -7,19 +7,22 @@ plans stay short, and a lost executor repeats one step at most.
 
 from itertools import count
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelmart.operators.joins import lookup
+from reelmart.runtime.files import write_parquet
 from reelmart.runtime.scratch import materialize, scratch_folder
 
+# Most walks end within this many hops after the first. The others merge in a later step.
+FURTHER_HOPS = 3
+
 
 def connected_components(memberships: DataFrame, node: str, group: str) -> DataFrame:
     """Each node with its ``component_id``, the lowest node in it, and the ``component_size``.
 
-    Uses randomised contraction (Bögeholz, Brand and Todor, "In-database connected component
-    analysis", 2020). The graph shrinks by a constant factor per step whatever its shape, so
-    long chains take a logarithmic number of steps too.
+    The graph is contracted as in Boruvka's algorithm, with random weights. It shrinks by a
+    constant factor per step whatever its shape, so even a long chain takes few steps.
     """
     links = materialize(memberships.select(F.col(node).alias("node"), group), "memberships")
     anchors = links.groupBy(group).agg(F.min("node").alias("other"))
@@ -55,7 +58,7 @@ def hop_distances(memberships: DataFrame, node: str, group: str, origins: DataFr
     previous = found.limit(0)
     for distance in count():
         location = f"{folder}/distance={distance}"
-        found.write.parquet(location)
+        write_parquet(found, location)
         frontier = spark.read.schema(schema).parquet(location)
         if frontier.isEmpty():
             return spark.read.parquet(folder)
@@ -73,15 +76,18 @@ def _proper_edges(edges: DataFrame) -> DataFrame:
 
 
 def _choose_merges(edges: DataFrame, seed: int) -> DataFrame:
-    """Send each node into whichever of itself and its neighbours draws the lowest lot."""
-
-    def lot(column: str):
-        return F.xxhash64(column, F.lit(seed))
+    """Let each node point to the neighbour that draws the lowest lot, and follow the pointers.
 
-    luckier_end = F.when(lot("node") < lot("other"), F.col("node")).otherwise(F.col("other"))
-    each_end = F.explode(F.array("node", "other"))
-    offers = edges.select(each_end.alias("node"), luckier_end.alias("to"))
-    return materialize(offers.groupBy("node").agg(F.min_by("to", lot("to")).alias("to")), "merges")
+    Lots fall along such a walk, so it soon swings between two nodes that point to each other.
+    All nodes whose walks end on the same two merge into the lower of them.
+    """
+    both_ways = edges.selectExpr("stack(2, node, other, other, node) AS (node, to)")
+    luckiest = F.min_by("to", F.xxhash64("to", F.lit(seed))).alias("to")
+    pointers = materialize(both_ways.groupBy("node").agg(luckiest), "pointers")
+    walks = pointers
+    for _ in range(FURTHER_HOPS):
+        walks = _follow(walks.withColumn("via", F.col("to")), "to", pointers, skew_of=pointers)
+    return materialize(walks.select("node", F.least("via", "to").alias("to")), "merges")
 
 
 def _follow(

@@ -1,6 +1,7 @@
 """Many-to-one joins that stay balanced when one key holds a large share of the rows."""
 
 from collections.abc import Iterable, Sequence
+from dataclasses import dataclass, field
 from functools import reduce
 from math import ceil
 
@@ -15,10 +16,49 @@ MIN_SAMPLED_ROWS = 20
 MAX_HOT_KEYS = 1000
 # A hot key is cut into pieces this many times smaller than an average shuffle partition.
 PIECES_PER_PARTITION = 4
+# The most of a table, as stored, that one task is asked to hold in a hash map.
+MAX_HASHED_BYTES = 4 * 2**20
 # A batch this many times smaller than a table is worth computing twice to read less of the table.
 SMALL_BATCH_RATIO = 10
 
 
+@dataclass(frozen=True)
+class JoinStrategy:
+    """How to join many rows to a table that has one row, or a few, for each key.
+
+    A table within the session's broadcast limit is broadcast. Beyond it both sides are
+    shuffled: the rows of each hot key are salted over several tasks, and only the table rows of
+    those keys are repeated. The salt is a hash of the row, so a retried task sends every row to
+    the same place; exact copies should be counted before they are joined.
+
+    Attributes:
+        hint: Spark's join hint for the table.
+        hot_keys: The number of pieces that each hot key is cut into, by the key's hash.
+    """
+
+    key: list[str]
+    hint: str
+    hot_keys: dict[int, int] = field(default_factory=dict)
+
+    @classmethod
+    def choose(cls, rows: DataFrame, table: DataFrame, key: str | Sequence[str]) -> "JoinStrategy":
+        """Measure the two sides. The choice holds for any later table of the same size."""
+        key = [key] if isinstance(key, str) else list(key)
+        if fits_broadcast(table):
+            return cls(key, "broadcast")
+        return cls(key, shuffle_hint(table), _pieces_by_key_hash(rows, key))
+
+    def join(self, rows: DataFrame, table: DataFrame, how: str = "inner") -> DataFrame:
+        """``how`` is ``inner``, ``left``, ``left_semi`` or ``left_anti``."""
+        if not self.hot_keys:
+            return rows.join(table.hint(self.hint), self.key, how)
+        pieces = _pieces_of(self.key, self.hot_keys)
+        salt = F.when(pieces > 1, F.pmod(F.hash(*rows.columns), pieces)).otherwise(0)
+        repeated = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), pieces - 1)))
+        salted = rows.withColumn("_salt", salt)
+        return salted.join(repeated.hint(self.hint), [*self.key, "_salt"], how).drop("_salt")
+
+
 def lookup(
     rows: DataFrame,
     table: DataFrame,
@@ -27,31 +67,14 @@ def lookup(
     *,
     skew_of: DataFrame | None = None,
 ) -> DataFrame:
-    """Join many rows to a table that has one row, or a few, for each key.
-
-    A table within the session's broadcast limit is broadcast. Beyond it both sides are
-    shuffled: the rows of each hot key are salted over several tasks, and only the table rows of
-    those keys are repeated. The salt is a hash of the row, so a retried task sends every row to
-    the same place; exact copies should be counted before they are looked up.
+    """Join rows to a keyed table by the :class:`JoinStrategy` that suits them.
 
     Args:
-        how: ``inner``, ``left``, ``left_semi`` or ``left_anti``.
         skew_of: A plain scan whose keys are spread like those of ``rows``. Hot keys are looked
             for there, which saves computing costly ``rows`` twice.
     """
-    key = [key] if isinstance(key, str) else list(key)
-    if fits_broadcast(table):
-        return rows.join(F.broadcast(table), key, how)
-
-    hot_keys = _pieces_by_key_hash(rows if skew_of is None else skew_of, key)
-    if not hot_keys:
-        return rows.join(table, key, how)
-
-    pieces = _pieces_of(key, hot_keys)
-    salt = F.when(pieces > 1, F.pmod(F.hash(*rows.columns), pieces)).otherwise(0)
-    salted = rows.withColumn("_salt", salt)
-    repeated = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), pieces - 1)))
-    return salted.join(repeated, [*key, "_salt"], how).drop("_salt")
+    strategy = JoinStrategy.choose(rows if skew_of is None else skew_of, table, key)
+    return strategy.join(rows, table, how)
 
 
 def flag_known(
@@ -88,6 +111,16 @@ def fits_broadcast(table: DataFrame) -> bool:
     return _size(table) <= table.sparkSession._jconf.autoBroadcastJoinThreshold()
 
 
+def shuffle_hint(table: DataFrame) -> str:
+    """A hash join, which saves sorting, if each task's share of the table is small enough."""
+    share = _size(table) / _shuffle_partitions(table)
+    return "shuffle_hash" if share <= MAX_HASHED_BYTES else "merge"
+
+
+def _shuffle_partitions(rows: DataFrame) -> int:
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
 def _size(rows: DataFrame) -> int:
     return _estimated_bytes(rows._jdf.queryExecution().optimizedPlan())
 
@@ -105,12 +138,11 @@ def _estimated_bytes(plan) -> int:
 
 def _pieces_by_key_hash(rows: DataFrame, key: Sequence[str]) -> dict[int, int]:
     """How many pieces to cut each hot key into."""
-    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     sample = rows.select(F.xxhash64(*key).alias("key_hash")).sample(SAMPLE_FRACTION, seed=0)
     largest = sample.rollup("key_hash").count().orderBy(F.desc("count")).take(MAX_HOT_KEYS + 1)
     sampled_rows = dict(largest)
     total = sampled_rows.pop(None, 0)
-    piece_size = max(total / (partitions * PIECES_PER_PARTITION), MIN_SAMPLED_ROWS)
+    piece_size = max(total / (_shuffle_partitions(rows) * PIECES_PER_PARTITION), MIN_SAMPLED_ROWS)
     return {
         key_hash: ceil(count / piece_size)
         for key_hash, count in sampled_rows.items()

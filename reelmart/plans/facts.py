@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelmart.operators.impute import FillRules
-from reelmart.operators.joins import lookup
+from reelmart.operators.joins import flag_known, lookup
 from reelmart.plans.calendar import on_calendar
 from reelmart.sources.site import LOG_ENTRIES
 from reelmart.sources.table import Source
@@ -30,6 +30,13 @@ def of_known_members(
     return lookup(entries, members.select("user_id"), "user_id", "left_semi", skew_of=skew_of)
 
 
+def with_fact_tests(entries: DataFrame, members: DataFrame, calendar: DataFrame) -> DataFrame:
+    """Add the two tests that an entry must pass to qualify: ``has_member`` and ``has_date``."""
+    days = calendar.select("date", F.lit(True).alias("has_date"))
+    tested = on_calendar(flag_known(entries, members, "user_id", "has_member"), days, "left")
+    return tested.fillna({"has_date": False})
+
+
 def qualifying_entries(
     entries: DataFrame, members: DataFrame, calendar: DataFrame, skew_of: DataFrame | None = None
 ) -> DataFrame:

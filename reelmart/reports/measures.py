@@ -5,6 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from reelmart.operators.joins import stack
+
 OVERALL = "all"
 
 
@@ -42,6 +44,8 @@ def combined_avg_rating() -> Column:
 
 def with_overall_row(report: DataFrame, labels: Sequence[str]) -> DataFrame:
     """Make sure of the overall row, which a grouped aggregate omits when there are no facts."""
-    overall = report.sparkSession.range(1).select(*(F.lit(OVERALL).alias(n) for n in labels))
-    counts = [name for name, kind in report.dtypes if kind == "bigint"]
-    return report.join(overall, list(labels), "full").fillna(0, counts)
+    zeros = (F.lit(0).alias(name) for name, kind in report.dtypes if kind == "bigint")
+    named = (F.lit(OVERALL).alias(name) for name in labels)
+    overall = report.sparkSession.range(1, numPartitions=1).select(*named, *zeros)
+    measures = (F.max(name).alias(name) for name in report.columns if name not in labels)
+    return stack([report, overall]).groupBy(*labels).agg(*measures)

@@ -1,9 +1,18 @@
 """Small file operations on any storage that Spark can reach: HDFS, object stores or local disk."""
 
 from contextlib import closing
-from posixpath import join
+from posixpath import dirname, join
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+
+
+def write_parquet(rows: DataFrame, location: str) -> None:
+    """Write rows into a folder of their own that is new or empty.
+
+    Nothing reads such a folder before this returns, so it needs no marker of success.
+    """
+    writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False)
+    writer.parquet(location, mode="append")
 
 
 class Folder:
@@ -44,7 +53,7 @@ class Folder:
         """Rename a file or folder. An existing target is an error, and is never replaced."""
         if self.exists(target):
             raise FileExistsError(self.path(target))
-        self._fs.mkdirs(self._resolve(target).getParent())
+        self.make_folder(dirname(target))
         if not self._fs.rename(self._resolve(name), self._resolve(target)):
             raise OSError(f"could not move {self.path(name)} to {self.path(target)}")
 

@@ -5,7 +5,7 @@ from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
-from reelmart.runtime.files import Folder
+from reelmart.runtime.files import Folder, write_parquet
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
@@ -26,7 +26,7 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
     """
     spark = rows.sparkSession
     location = scratch_folder(spark, label)
-    rows.write.mode("append").parquet(location)
+    write_parquet(rows, location)
     return spark.read.schema(rows.schema).parquet(location)
 
 

@@ -23,7 +23,7 @@ from reelmart.operators.constraints import (
     guard_required,
 )
 from reelmart.operators.joins import narrow_to_batch
-from reelmart.runtime.files import Folder
+from reelmart.runtime.files import Folder, write_parquet
 from reelmart.sources.table import Table
 
 MANIFESTS = "_manifests"
@@ -68,6 +68,19 @@ class TableStore:
         rows = self._scan(name, self._listing(name).paths)
         return rows if with_load_number else rows.drop(LOAD_NUMBER)
 
+    def unused_folders(self) -> list[str]:
+        """The folders that hold only replaced or unpublished files.
+
+        The owner of the storage may delete them while no job is running.
+        """
+        return [
+            self._folder.path(name, folder)
+            for name, listing in self._current_tables().items()
+            for folder in sorted(
+                set(self._folder.entries(name)) - {path.split("/")[0] for path in listing.paths}
+            )
+        ]
+
     @contextmanager
     def transaction(self) -> Iterator[None]:
         """Publish all changes made in the block together, or none of them if it raises."""
@@ -191,7 +204,7 @@ class TableStore:
         folder = uuid4().hex
         try:
             checked = guard_required(stored.conform(rows), table.not_null)
-            checked.write.parquet(self._folder.path(table.name, folder))
+            write_parquet(checked, self._folder.path(table.name, folder))
         except SparkRuntimeException as error:
             reason = (error.getMessageParameters() or {}).get("errorMessage", "")
             if reason.startswith(MISSING_VALUE):

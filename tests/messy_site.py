@@ -30,7 +30,7 @@ SIZES = {
 BY_TYPE = {
     "string": [
         *("", " ", "Unknown", "NULL", "\\N", '"', '""x"', "x", " x ", "a,b", "back\\", "#"),
-        *("two\nlines", "two\r\nlines", "return\r", "é", "é", "～", "\U0001f3ac"),
+        *("two\nlines", "two\r\nlines", "return\r", "\u00e9", "e\u0301", "\uff5e", "\U0001f3ac"),
     ],
     "int": [-1, 0, 1, 59, 60, 119, 120, 2**31 - 1],
     "bigint": [1, 2, 3],

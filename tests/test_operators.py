@@ -85,9 +85,9 @@ def test_medians_are_exact_however_far_groups_are_narrowed(spark, max_sorted):
 
 
 def test_mode_ties_go_to_the_smallest_value_and_an_empty_column_has_none(spark):
-    rows = [("\U0001f3ac", True, None), ("～", False, None), (None, None, None), (None, None, None)]
+    rows = [("\U0001f3ac", True, None), ("\uff5e", False, None), {}, {}]
     found = impute.modes(frame(spark, "a string, b boolean, c int", rows), ["a", "b", "c"])
-    assert found == {"a": "～", "b": False, "c": None}
+    assert found == {"a": "\uff5e", "b": False, "c": None}
 
 
 def test_a_median_is_cut_for_integers_and_rounded_half_up_for_decimals(spark):

@@ -51,7 +51,7 @@ def test_a_source_as_of_a_day_hides_later_and_undated_rows(spark, tmp_path):
 
 def test_csv_keeps_every_mix_of_awkward_characters(spark, tmp_path):
     # Deliberately corrupted text, made up for the test.
-    characters = ['"', ",", "\\", "\n", "\r", " ", "\t", "#", "N", "\0", "﻿", "\U0001f3ac"]
+    characters = ['"', ",", "\\", "\n", "\r", " ", "\t", "#", "N", "\0", "\ufeff", "\U0001f3ac"]
     mixes = ("".join(mix) for length in range(4) for mix in product(characters, repeat=length))
     rows = [(number, text, [text, None]) for number, text in enumerate([None, "NULL", *mixes])]
     rows += [(len(rows), "no list", None), (len(rows) + 1, "empty list", [])]

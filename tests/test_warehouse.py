@@ -90,7 +90,8 @@ def test_facts_need_a_member_and_a_day_and_one_without_a_film_is_set_aside(built
 def test_the_snapshot_has_the_facts_with_a_film_and_a_cast(spark, built):
     snapshot = built.warehouse.read("fact_snapshot")
     assert len(snapshot.columns) == 39
-    assert rows_of(snapshot, "diary_entry_id", "age", "age_group", "rewatch", "liked", "rating") == [
+    shown = ("diary_entry_id", "age", "age_group", "rewatch", "liked", "rating")
+    assert rows_of(snapshot, *shown) == [
         (100, 24, "25-34", False, True, Decimal("4.5")),
         (101, 17, "18-24", False, True, None),
         (102, 45, "35-49", True, True, 3),
