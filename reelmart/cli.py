@@ -16,6 +16,7 @@ from reelmart.queries import (
     learning,
     loads,
     quality,
+    recovery,
     refreshes,
     reporting,
     steps,
@@ -25,15 +26,27 @@ from reelmart.reports import audience, catalogue, dashboard, timeline
 from reelmart.reports.star import StoredStar
 from reelmart.runtime.session import build_session
 from reelmart.sources.database import Database
-from reelmart.sources.extracts import AsOf, Extracts
+from reelmart.sources.extracts import AsOf, Extracts, extract_once
 from reelmart.sources.site import WAREHOUSE_SOURCES
 from reelmart.sources.store import TableStore
 from reelmart.sources.table import Source
 from reelmart.warehouse.run import run_warehouse
 
+QUERY_MODULES = (
+    loads,
+    refreshes,
+    recovery,
+    ingest,
+    quality,
+    cleaning,
+    reporting,
+    streams,
+    learning,
+    steps,
+)
 QUERIES: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     name: query
-    for module in (loads, refreshes, ingest, quality, cleaning, reporting, streams, learning, steps)
+    for module in QUERY_MODULES
     for name, query in inspect.getmembers(module, inspect.isfunction)
     if query.__module__ == module.__name__ and not name.startswith("_")
 }
@@ -125,7 +138,7 @@ def _source(spark: SparkSession, options: argparse.Namespace) -> Source:
     if not options.source.startswith("jdbc:"):
         return Extracts(spark, options.source).verified(WAREHOUSE_SOURCES)
     properties = json.loads(options.jdbc_properties.read_text()) if options.jdbc_properties else {}
-    return Database(spark, options.source, properties)
+    return extract_once(Database(spark, options.source, properties), WAREHOUSE_SOURCES)
 
 
 def _deliver(result: DataFrame, output: str | None) -> None:

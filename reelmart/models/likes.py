@@ -1,15 +1,25 @@
 """Estimating whether an entry was liked, from its rating and its member's and film's record."""
 
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from reelmart.functions.numbers import clamp
 from reelmart.models.ratings import DAMPING, HIGHEST_RATING, LOWEST_RATING
 from reelmart.models.splits import TRAIN
-from reelmart.operators.joins import lookup
-from reelmart.runtime.scratch import materialize
+from reelmart.operators.joins import lookup, measured
 
+# Each feature, with the step that it is rounded to for fitting. Entries that are then alike are
+# counted, so the regression iterates over a bounded grid however long the diary is.
+FEATURE_STEPS = {
+    "own_stars": 0.1,
+    "unrated": 1.0,
+    "member_likes": 0.1,
+    "member_stars": 0.25,
+    "film_likes": 0.1,
+    "film_stars": 0.25,
+}
 FITTING_STEPS = 10
 RIDGE_PENALTY = 0.001
 
@@ -19,45 +29,58 @@ def predict_likes(diary: DataFrame) -> DataFrame:
 
     ``filled_liked`` is the recorded flag, or else the likelier answer.
     """
-    stars = F.least(F.greatest("rating", F.lit(LOWEST_RATING)), F.lit(HIGHEST_RATING))
     entries = diary.select(
         *("diary_entry_id", "split", "liked", "user_id", "film_id"),
         F.when(F.col("split") == TRAIN, F.col("liked").cast("double")).alias("label"),
-        F.when(F.isnotnull("rating"), stars).alias("stars"),
+        clamp(F.col("rating").cast("double"), LOWEST_RATING, HIGHEST_RATING).alias("stars"),
     )
     like_rate, mean_stars = entries.agg(F.avg("label"), F.avg("stars")).first()
     if like_rate in (None, 0, 1):
-        scored = entries.withColumn("chance", F.lit(0.5 if like_rate is None else like_rate))
+        probability = F.lit(0.5 if like_rate is None else like_rate)
     else:
-        described = materialize(_with_features(entries, like_rate, mean_stars), "like-features")
-        described = described.withColumn("features", array_to_vector("features"))
-        regression = LogisticRegression(maxIter=FITTING_STEPS, regParam=RIDGE_PENALTY)
-        predicted = regression.fit(described.dropna(subset=["label"])).transform(described)
-        scored = predicted.withColumn("chance", vector_to_array("probability")[1])
-    return scored.select(
+        entries = _with_features(entries, like_rate, mean_stars)
+        probability = _fit_probability(entries.dropna(subset=["label"]))
+    return entries.select(
         *("diary_entry_id", "split", "liked"),
-        F.col("chance").alias("like_probability"),
-        F.coalesce("liked", F.col("chance") > 0.5).alias("filled_liked"),
+        probability.alias("like_probability"),
+        F.coalesce("liked", probability > 0.5).alias("filled_liked"),
     )
 
 
 def _with_features(entries: DataFrame, like_rate: float, mean_stars: float | None) -> DataFrame:
     """Add the entry's own rating, and how its member and film depart from the usual elsewhere."""
-    deviations = {"like": F.col("label") - like_rate, "star": F.col("stars") - F.lit(mean_stars)}
-    features = [F.zeroifnull(deviations["star"]), F.isnull("stars").cast("double")]
+    deviations = {"likes": F.col("label") - like_rate, "stars": F.col("stars") - F.lit(mean_stars)}
+    features = {
+        "own_stars": F.zeroifnull(deviations["stars"]),
+        "unrated": F.isnull("stars").cast("double"),
+    }
     described = entries
-    for key in ("user_id", "film_id"):
+    for group, key in (("member", "user_id"), ("film", "film_id")):
         sums = []
         for name, deviation in deviations.items():
-            total, count = f"{key}_{name}_total", f"{key}_{name}_count"
+            total, count = f"{group}_{name}_total", f"{group}_{name}_count"
             sums += [F.sum(deviation).alias(total), F.count(deviation).alias(count)]
-            features.append(_mean_of_others(deviation, F.col(total), F.col(count)))
-        described = lookup(described, entries.groupBy(key).agg(*sums), key, "left", skew_of=entries)
-    vector = F.array(*features).cast("array<float>").alias("features")
-    return described.select("diary_entry_id", "split", "liked", "label", vector)
+            features[f"{group}_{name}"] = _mean_of_others(deviation, F.col(total), F.col(count))
+        record = measured(entries.groupBy(key).agg(*sums))
+        described = lookup(described, record, key, "left", skew_of=entries)
+    return described.withColumns(features)
 
 
 def _mean_of_others(own: Column, total: Column, count: Column) -> Column:
     """A damped group mean without the row itself, whose label must not predict itself."""
     others = count - own.isNotNull().cast("int")
     return F.zeroifnull((total - F.zeroifnull(own)) / (others + DAMPING))
+
+
+def _fit_probability(training: DataFrame) -> Column:
+    """Fit a logistic regression, and return it as an expression over the features."""
+    cell = ((F.rint(F.col(name) / step) * step).alias(name) for name, step in FEATURE_STEPS.items())
+    grid = training.groupBy("label", *cell).count()
+    vectors = VectorAssembler(inputCols=list(FEATURE_STEPS), outputCol="features").transform(grid)
+    regression = LogisticRegression(
+        weightCol="count", maxIter=FITTING_STEPS, regParam=RIDGE_PENALTY
+    )
+    model = regression.fit(vectors)
+    weights = zip(FEATURE_STEPS, model.coefficients.toArray().tolist(), strict=True)
+    log_odds = model.intercept + sum(F.col(name) * weight for name, weight in weights)
+    return 1 / (1 + F.exp(-log_odds))

@@ -5,6 +5,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from reelmart.functions.numbers import clamp
 from reelmart.operators.joins import JoinStrategy, lookup
 from reelmart.runtime.scratch import materialize
 
@@ -28,9 +29,8 @@ class RatingOffsets:
         with_film = lookup(rows, self.films, "film_id", "left")
         with_both = lookup(with_film, self.members, "user_id", "left", skew_of=rows)
         raw = F.lit(self.mean) + F.zeroifnull("film_offset") + F.zeroifnull("member_offset")
-        on_scale = F.least(F.greatest(raw, F.lit(LOWEST_RATING)), F.lit(HIGHEST_RATING))
         cold_start = F.isnull("film_offset") | F.isnull("member_offset")
-        prediction = F.when(raw.isNotNull(), on_scale).alias(name)
+        prediction = clamp(raw, LOWEST_RATING, HIGHEST_RATING).alias(name)
         return with_both.select(*rows.columns, cold_start.alias("cold_start"), prediction)
 
 

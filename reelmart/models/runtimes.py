@@ -6,6 +6,7 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from reelmart.functions.numbers import clamp
 from reelmart.models.splits import TRAIN
 from reelmart.runtime.scratch import materialize
 
@@ -37,7 +38,7 @@ def predict_runtimes(films: DataFrame, film_genres: DataFrame) -> DataFrame:
     if limits is None:
         predicted, minutes = described, F.lit(None).cast("double")
     else:
-        label = F.least(F.greatest("runtime", F.lit(limits[0])), F.lit(limits[1]))
+        label = clamp(F.col("runtime"), *limits)
         predicted = _regression().fit(training.withColumn("label", label)).transform(described)
         minutes = F.greatest("prediction", F.lit(0.0))
     return predicted.select("film_id", "split", "runtime", minutes.alias("predicted_runtime"))

@@ -7,10 +7,10 @@ plans stay short, and a lost executor repeats one step at most.
 
 from itertools import count
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelmart.operators.joins import lookup
+from reelmart.operators.joins import lookup, measured
 from reelmart.runtime.files import write_parquet
 from reelmart.runtime.scratch import materialize, scratch_folder
 
@@ -41,7 +41,7 @@ def connected_components(memberships: DataFrame, node: str, group: str) -> DataF
     components = roots.groupBy("root").agg(
         F.min("node").alias("component_id"), F.count("*").alias("component_size")
     )
-    labelled = lookup(roots, components, "root")
+    labelled = lookup(roots, measured(components), "root")
     return labelled.select(F.col("node").alias(node), "component_id", "component_size")
 
 
@@ -63,9 +63,9 @@ def hop_distances(memberships: DataFrame, node: str, group: str, origins: DataFr
         if frontier.isEmpty():
             return spark.read.parquet(folder)
         groups = lookup(memberships, frontier, node, "left_semi").select(group).distinct()
-        neighbours = lookup(memberships, groups, group, "left_semi").select(node).distinct()
+        neighbours = lookup(memberships, measured(groups), group, "left_semi").select(node)
         # Links go both ways, so a neighbour that was seen before is at most one step back.
-        found = neighbours.join(frontier.union(previous), node, "left_anti")
+        found = neighbours.distinct().join(frontier.union(previous), node, "left_anti")
         previous = frontier
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelmart.functions.conditions import first_that_applies
-from reelmart.operators.joins import lookup
+from reelmart.operators.joins import lookup, measured
 from reelmart.operators.statistics import column_medians, column_modes
 from reelmart.runtime.session import run_together
 
@@ -97,7 +97,7 @@ def fill_by_group(
     }
     source = first_that_applies({k: v.isNotNull() for k, v in candidates.items()}, "none")
     return (
-        lookup(rows, group_values.toDF(by, "_group_value"), by, "left")
+        lookup(rows, measured(group_values.toDF(by, "_group_value")), by, "left")
         .withColumns({"fill_source": source, column: F.coalesce(*candidates.values())})
         .select(*rows.columns, "fill_source")
     )
@@ -133,7 +133,7 @@ def harmonize_first_seen(
         )
     )
     # Only the few names with several values need to travel back to the rows.
-    corrections = (
+    corrections = measured(
         rows.select(order, F.inline(sightings))
         .where(F.col("name") != exempt)
         .groupBy("name")

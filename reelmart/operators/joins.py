@@ -8,6 +8,8 @@ from math import ceil
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from reelmart.runtime.scratch import materialize
+
 # Hot keys are looked for in this share of the rows. That steers partitioning, never results.
 SAMPLE_FRACTION = 0.01
 # Fewer sampled rows than this are chance, not evidence that a key is hot.
@@ -77,6 +79,14 @@ def lookup(
     return strategy.join(rows, table, how)
 
 
+def measured(table: DataFrame) -> DataFrame:
+    """Write an aggregate down if its estimate is too large to broadcast, to learn its true size.
+
+    Spark takes an aggregate to be as large as its input, though it is often tiny.
+    """
+    return table if fits_broadcast(table) else materialize(table, "lookup")
+
+
 def flag_known(
     rows: DataFrame, parent: DataFrame, key: str, flag: str, *, skew_of: DataFrame | None = None
 ) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from reelmart.functions.conditions import all_that_apply, first_that_applies
 from reelmart.functions.dates import is_unreadable_day, parse_day
-from reelmart.operators.joins import flag_known, lookup, narrow_to_batch
+from reelmart.operators.joins import flag_known, lookup, measured, narrow_to_batch
 from reelmart.operators.ranking import first_per_key, last_per_key
 from reelmart.plans.facts import FLAGS
 from reelmart.runtime.scratch import materialize
@@ -64,11 +64,15 @@ def judge_inserts(
     screened = materialize(rows.select(*inserts.columns, fault.alias("fault")), "screened-inserts")
 
     # A faulty insert does not use up its key, so only sound ones compete for it.
-    sound = screened.where(F.isnull("fault"))
-    winners = sound.groupBy(ENTRY_ID).agg(F.min("arrival_id").alias("winner"))
-    contest = F.when(F.col("arrival_id") == F.col("winner"), INSERTED).otherwise("repeated_key")
+    contested = measured(
+        screened.where(F.isnull("fault"))
+        .groupBy(ENTRY_ID)
+        .agg(F.min("arrival_id").alias("winner"), F.count("*").alias("inserts"))
+        .where(F.col("inserts") > 1)
+    )
+    contest = F.when(F.col("arrival_id") > F.col("winner"), "repeated_key").otherwise(INSERTED)
     outcome = F.coalesce("fault", contest).alias("outcome")
-    return lookup(screened, winners, ENTRY_ID, "left").select(*inserts.columns, outcome)
+    return lookup(screened, contested, ENTRY_ID, "left").select(*inserts.columns, outcome)
 
 
 def compare_latest_versions(inbox: DataFrame, diary: DataFrame) -> DataFrame:

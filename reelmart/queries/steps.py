@@ -163,8 +163,9 @@ def acting_roles(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def billing_order(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every acting credit with its place in the film's billing."""
-    credits = cast.acting_credits(Extracts(spark, source_dir)).drop("name", "gender")
-    return number_within_groups(credits, ["film_id"], cast.BILLING_ORDER, "billing")
+    credits = cast.acting_credits(Extracts(spark, source_dir))
+    keys = credits.select("film_id", "person_id", "role")
+    return number_within_groups(keys, ["film_id"], cast.BILLING_ORDER, "billing")
 
 
 def top_billed_credits(spark: SparkSession, source_dir: str) -> DataFrame:

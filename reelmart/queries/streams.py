@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from reelmart.operators.joins import lookup
 from reelmart.plans.tables import DIM_DATE, FACT_SNAPSHOT, FACT_TABLE
 from reelmart.queries.workspace import RUN_DATE, Workspace, scratch_store, stored_calendar
 from reelmart.sources.extracts import Extracts
@@ -18,10 +19,8 @@ def stream_fact_load(spark: SparkSession, source_dir: str) -> DataFrame:
     members, calendar = source.read(MEMBERS), stored_calendar(store, source)
     replay(source, LOG_ENTRIES, lambda rows: loads.fact_stream(rows, store, members, calendar))
     days = calendar.select("date_id", F.col("date").alias("watched_date"))
-    return (
-        store.read(FACT_TABLE)
-        .join(days, "date_id")
-        .select(*FACT_TABLE.not_null, "watched_date", "rating")
+    return lookup(store.read(FACT_TABLE), days, "date_id").select(
+        "diary_entry_id", "user_id", "film_id", "cast_id", "date_id", "watched_date", "rating"
     )
 
 

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelmart.operators.constraints import ConstraintError
+from reelmart.runtime.scratch import materialize
 from reelmart.runtime.session import run_together
 from reelmart.sources.table import Source, Table
 
@@ -56,6 +57,11 @@ class Frames:
         return table.conform(self.frames[table.name])
 
 
+def extract_once(source: Source, tables: Iterable[Table]) -> Frames:
+    """Copy tables to scratch space, so that a live database is read once and stays as read."""
+    return Frames({table.name: materialize(source.read(table), table.name) for table in tables})
+
+
 @dataclass(frozen=True)
 class AsOf:
     """A source as it was at the end of a day, for backfilling a warehouse period by period.

@@ -157,6 +157,15 @@ class TableStore:
                 change=lambda stored: stored.withColumn(column, value),
             )
 
+    def compact(self, table: Table) -> None:
+        """Rewrite the many small files that streams leave as a few, sorted by key.
+
+        Sorted files also let a later batch skip those outside its range of keys.
+        """
+        with self.transaction():
+            ranges = self.read(table, with_load_number=True).repartitionByRange(*table.key)
+            self._amend(table, paths=[self._write(table, ranges.sortWithinPartitions(*table.key))])
+
     def claim_batch(self, stream_id: str, batch_id: int) -> bool:
         """Record a stream's batch as stored; False if it was before.
 
@@ -244,8 +253,9 @@ class TableStore:
         tables = {name: asdict(listing) for name, listing in self._tables.items()}
         draft = f"{MANIFESTS}/_{uuid4().hex}"
         self._folder.write_text(draft, json.dumps({"tables": tables, "batches": self._batches}))
-        self._folder.move(draft, _manifest(self._version + 1))
-        self._version += 1
+        version = self._version + 1
+        self._folder.move(draft, _manifest(version))
+        self._version = version
 
 
 def _manifest(version: int) -> str:

@@ -4,8 +4,11 @@ import pytest
 
 from reelmart.cli import QUERIES, REPORTS, main
 from reelmart.plans.tables import FACT_SNAPSHOT
-from reelmart.queries import loads_sql, quality_sql
+from reelmart.queries import loads_sql, quality_sql, refreshes_sql
 from reelmart.sources.csv_export import read_csv_export
+from reelmart.sources.database import embedded_database
+from reelmart.sources.extracts import Extracts
+from reelmart.sources.site import WAREHOUSE_SOURCES
 from tests.support import assert_matches_sql
 from tests.test_queries import EXPECTED
 
@@ -29,6 +32,17 @@ def test_run_exports_the_snapshot(spark, messy_dir, folder):
     assert_matches_sql(exported, loads_sql.SNAPSHOT, messy_dir)
 
 
+def test_a_backfill_and_a_refresh_run_from_a_database(spark, messy_dir, tmp_path):
+    locations = [f"--{name}={tmp_path}/{name}" for name in ("staging", "warehouse", "export")]
+    with embedded_database(spark) as database:
+        for table in WAREHOUSE_SOURCES:
+            database.insert_absent(table, Extracts(spark, messy_dir).read(table))
+        main(["run", "--source", database.url, *locations, "--run-date=2023-12-31", "--backfill"])
+        main(["run", "--source", database.url, *locations, "--run-date=2025-02-28"])
+    exported = read_csv_export(spark, FACT_SNAPSHOT, f"{tmp_path}/export")
+    assert_matches_sql(exported, refreshes_sql.REFRESHED_SNAPSHOT, messy_dir)
+
+
 @pytest.mark.parametrize("name", REPORTS)
 def test_a_report_on_the_warehouse_equals_that_on_the_extracts(
     spark, messy_dir, stores, tmp_path, name

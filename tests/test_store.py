@@ -124,6 +124,20 @@ def test_a_failed_update_leaves_the_table_readable(store, reopen, notes):
     assert rows_of(reopen().read(NOTES), "text") == [("a",), ("b",)]
 
 
+def test_compaction_keeps_the_rows_and_frees_the_old_folders(store, notes):
+    for number in (2, 1, 3):
+        store.insert_absent(NOTES, notes((number, "a")))
+    before = store.read(NOTES, with_load_number=True)
+    assert store.unused_folders() == []
+
+    store.compact(NOTES)
+    after = store.read(NOTES, with_load_number=True)
+    assert rows_of(after) == rows_of(before)
+    (file,) = after.inputFiles()
+    assert len(store.unused_folders()) == 3
+    assert not any(folder in file for folder in store.unused_folders())
+
+
 def test_a_batch_is_claimed_once_and_only_if_its_transaction_ends_well(store, reopen):
     with pytest.raises(InterruptedError), store.transaction():
         store.claim_batch("stream", 0)
