@@ -49,8 +49,13 @@ def orphan_films(facts: DataFrame, source: Source) -> DataFrame:
         _with_film_fault(by_film, source)
         .dropna(subset=["film_fault"])
         .select(
-            *("film_id", "in_films", "has_studio", "genre_links", "acting_credits"),
-            *("lost_entries", "viewers"),
+            "film_id",
+            "in_films",
+            "has_studio",
+            "genre_links",
+            "acting_credits",
+            "lost_entries",
+            "viewers",
         )
     )
 

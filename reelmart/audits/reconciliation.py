@@ -1,12 +1,17 @@
 """Comparing tables that should tell the same story."""
 
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelmart.functions.conditions import first_that_applies
+from reelmart.operators.joins import stack_labelled
+from reelmart.operators.profile import column_differences
+from reelmart.plans.dimensions import Dimension
 from reelmart.plans.inbox import ENTRY_ID, compare_latest_versions
+from reelmart.sources.table import Source
 
 
 def reconcile_viewings(marks: DataFrame, diary: DataFrame) -> DataFrame:
@@ -68,6 +73,22 @@ def audit_subscription_flags(members: DataFrame, subscriptions: DataFrame, day:
     )
 
 
+def drift_from_source(
+    warehouse: Source, source: Source, run_date: date, dimensions: Sequence[Dimension]
+) -> DataFrame:
+    """For each column of the stored dimensions, the rows that a rebuild would change.
+
+    Stored rows keep their first values and fills, so they drift from the source as it is edited
+    and as its modes and medians move. This tells when a rebuild is worth its cost.
+    """
+
+    def drift(dimension: Dimension) -> DataFrame:
+        stored, rebuilt = warehouse.read(dimension.table), dimension.build(source, run_date)
+        return column_differences(stored, rebuilt, dimension.table.key)
+
+    return stack_labelled({each.name: drift(each) for each in dimensions}, "dimension")
+
+
 def skipped_edits(inbox: DataFrame, diary: DataFrame) -> DataFrame:
     """The stored entries whose latest insert differs, which insert-only loading never applies."""
     versions = inbox.groupBy(ENTRY_ID).agg(F.count_distinct("arrival_id").alias("versions"))

@@ -30,7 +30,11 @@ def predict_likes(diary: DataFrame) -> DataFrame:
     ``filled_liked`` is the recorded flag, or else the likelier answer.
     """
     entries = diary.select(
-        *("diary_entry_id", "split", "liked", "user_id", "film_id"),
+        "diary_entry_id",
+        "split",
+        "liked",
+        "user_id",
+        "film_id",
         F.when(F.col("split") == TRAIN, F.col("liked").cast("double")).alias("label"),
         clamp(F.col("rating").cast("double"), LOWEST_RATING, HIGHEST_RATING).alias("stars"),
     )
@@ -41,7 +45,9 @@ def predict_likes(diary: DataFrame) -> DataFrame:
         entries = _with_features(entries, like_rate, mean_stars)
         probability = _fit_probability(entries.dropna(subset=["label"]))
     return entries.select(
-        *("diary_entry_id", "split", "liked"),
+        "diary_entry_id",
+        "split",
+        "liked",
         probability.alias("like_probability"),
         F.coalesce("liked", probability > 0.5).alias("filled_liked"),
     )

@@ -27,7 +27,9 @@ def predict_runtimes(films: DataFrame, film_genres: DataFrame) -> DataFrame:
     genres = film_genres.groupBy("film_id").agg(F.collect_set(genre).alias("genres"))
     language = F.coalesce(F.lower(F.trim("original_language")), F.lit(""))
     described = films.join(genres, "film_id", "left").select(
-        *("film_id", "split", "runtime"),
+        "film_id",
+        "split",
+        "runtime",
         F.coalesce("genres", F.array(F.lit("none"))).alias("genres"),
         F.array(language).alias("language"),
     )

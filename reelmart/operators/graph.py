@@ -54,14 +54,14 @@ def hop_distances(memberships: DataFrame, node: str, group: str, origins: DataFr
     spark = memberships.sparkSession
     folder = scratch_folder(spark, "distances")
     found = origins.select(node).distinct()
-    schema = found.schema
+    reader = spark.read.schema(found.withColumn("distance", F.lit(0)).schema)
     previous = found.limit(0)
     for distance in count():
         location = f"{folder}/distance={distance}"
         write_parquet(found, location)
-        frontier = spark.read.schema(schema).parquet(location)
+        frontier = reader.parquet(location).select(node)
         if frontier.isEmpty():
-            return spark.read.parquet(folder)
+            return reader.parquet(folder)
         groups = lookup(memberships, frontier, node, "left_semi").select(group).distinct()
         neighbours = lookup(memberships, measured(groups), group, "left_semi").select(node)
         # Links go both ways, so a neighbour that was seen before is at most one step back.

@@ -76,11 +76,12 @@ def _timeline(spans: DataFrame, key: str) -> DataFrame:
     )
     changes = spans.select(key, F.explode(F.array("opens", "closes")).alias("at")).dropna()
     state = F.struct(F.sum("covering").alias("covering"), F.min("chosen").alias("chosen"))
+    # Spark's size estimate overlooks that spans were exploded, so it must not broadcast them.
     return (
         changes.distinct()
         .withColumn("level", levels)
         .withColumn("block", F.expr(f"shiftright(at - ({origin}), level)"))
-        .join(blocks, [key, "level", "block"], "left")
+        .join(blocks.hint("merge"), [key, "level", "block"], "left")
         .groupBy(key, "at")
         .agg(state.alias("state"))
     )

@@ -1,6 +1,6 @@
 """Many-to-one joins that stay balanced when one key holds a large share of the rows."""
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass, field
 from functools import reduce
 from math import ceil
@@ -54,12 +54,21 @@ class JoinStrategy:
         """``how`` is ``inner``, ``left``, ``left_semi`` or ``left_anti``."""
         if not self.hot_keys:
             return rows.join(table.hint(self.hint), self.key, how)
-        pieces = _pieces_of(self.key, self.hot_keys)
+        pieces = self._pieces(F.col(name) for name in self.key)
         salt = F.when(pieces > 1, F.pmod(F.hash(*rows.columns), pieces)).otherwise(0)
-        repeated = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), pieces - 1)))
+        # Equal keys hash alike only if they have the same type.
+        copies = self._pieces(F.col(name).try_cast(rows.schema[name].dataType) for name in self.key)
+        repeated = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), copies - 1)))
         salted = rows.withColumn("_salt", salt)
         return salted.join(repeated.hint(self.hint), [*self.key, "_salt"], how).drop("_salt")
 
+    def _pieces(self, key: Iterable[Column]) -> Column:
+        key_hash = F.xxhash64(*key)
+        hashes = F.lit(list(self.hot_keys)).cast("array<bigint>")
+        pieces = F.map_from_arrays(hashes, F.lit(list(self.hot_keys.values())))
+        # Spark searches a map entry by entry, so the set test spares ordinary keys the search.
+        return F.when(key_hash.isin(*self.hot_keys), pieces[key_hash]).otherwise(1)
+
 
 def lookup(
     rows: DataFrame,
@@ -80,9 +89,9 @@ def lookup(
 
 
 def measured(table: DataFrame) -> DataFrame:
-    """Write an aggregate down if its estimate is too large to broadcast, to learn its true size.
+    """Write a derived table down if it seems too large to broadcast, to learn its true size.
 
-    Spark takes an aggregate to be as large as its input, though it is often tiny.
+    Spark takes a filter or an aggregate to be as large as its input, though it is often tiny.
     """
     return table if fits_broadcast(table) else materialize(table, "lookup")
 
@@ -104,7 +113,10 @@ def narrow_to_batch(table: DataFrame, batch: DataFrame, key: Sequence[str]) -> D
     keys, stored_keys = batch.select(*key), table.select(*key)
     if fits_broadcast(stored_keys) or _size(keys) * SMALL_BATCH_RATIO > _size(stored_keys):
         return table
-    low, high = keys.agg(F.min(key[0]), F.max(key[0])).first()
+    # Spark would merge a min and a max into one subquery, which it cannot push down to the files.
+    leading = keys.select(key[0]).dropna()
+    low = leading.orderBy(key[0]).limit(1).scalar()
+    high = leading.orderBy(F.desc(key[0])).limit(1).scalar()
     in_range = table.where(F.col(key[0]).between(low, high))
     if fits_broadcast(keys):
         return in_range.join(F.broadcast(keys), list(key), "left_semi")
@@ -116,6 +128,11 @@ def stack(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda top, bottom: top.unionByName(bottom, allowMissingColumns=True), frames)
 
 
+def stack_labelled(frames: Mapping[str, DataFrame], label: str) -> DataFrame:
+    """Like :func:`stack`, with each frame's name in a first column called ``label``."""
+    return stack(rows.select(F.lit(name).alias(label), "*") for name, rows in frames.items())
+
+
 def fits_broadcast(table: DataFrame) -> bool:
     """Whether a keyed table is within ``spark.sql.autoBroadcastJoinThreshold``. Runs no job."""
     return _size(table) <= table.sparkSession._jconf.autoBroadcastJoinThreshold()
@@ -158,12 +175,3 @@ def _pieces_by_key_hash(rows: DataFrame, key: Sequence[str]) -> dict[int, int]:
         for key_hash, count in sampled_rows.items()
         if count > piece_size
     }
-
-
-def _pieces_of(key: Sequence[str], hot_keys: dict[int, int]) -> Column:
-    key_hash = F.xxhash64(*key)
-    pieces = F.map_from_arrays(
-        F.lit(list(hot_keys)).cast("array<bigint>"), F.lit(list(hot_keys.values()))
-    )
-    # Spark searches a map entry by entry, so the set test spares ordinary keys the search.
-    return F.when(key_hash.isin(*hot_keys), pieces[key_hash]).otherwise(1)

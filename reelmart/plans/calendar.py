@@ -29,6 +29,11 @@ def number_days(days: DataFrame, after: int = 0) -> DataFrame:
     return days.select(date_id.alias("date_id"), *attributes, "date")
 
 
+def stage_calendar(source: Source) -> DataFrame:
+    """The calendar as a first load numbers it."""
+    return number_days(watched_days(source))
+
+
 def on_calendar(entries: DataFrame, calendar: DataFrame, how: str = "inner") -> DataFrame:
     """Join diary entries to the calendar row of their ``watched_date``."""
     days = calendar.withColumnRenamed("date", "watched_date")

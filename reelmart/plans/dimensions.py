@@ -8,12 +8,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelmart.functions.attributes import age_group, runtime_category, women_led
-from reelmart.plans.calendar import watched_days
+from reelmart.plans.calendar import stage_calendar
 from reelmart.plans.cast import clean_cast, stage_cast
 from reelmart.plans.facts import FLAG_FILLS, stage_flags
 from reelmart.plans.films import FILM_FILLS, stage_films
 from reelmart.plans.members import MEMBER_FILLS, stage_members
 from reelmart.plans.tables import DIM_CAST_CREW, DIM_DATE, DIM_FILM, DIM_MEMBER, DIM_WATCHED
+from reelmart.runtime.scratch import materialize
 from reelmart.sources.table import Source, Table
 
 
@@ -46,6 +47,11 @@ class Dimension:
     def derived_columns(self, run_date: date) -> dict[str, Column]:
         return {name: derive(run_date) for name, derive in self.derived.items()}
 
+    def build(self, source: Source, run_date: date) -> DataFrame:
+        """The rows that a first load would store."""
+        cleaned = self.clean(materialize(self.stage(source), self.name))
+        return cleaned.withColumns(self.derived_columns(run_date))
+
 
 MEMBER = Dimension(
     DIM_MEMBER,
@@ -66,7 +72,6 @@ CAST = Dimension(
     {"women_led": lambda _: women_led(F.col("actor1_gender"), F.col("actor2_gender"))},
 )
 ENTRY_FLAGS = Dimension(DIM_WATCHED, stage_flags, FLAG_FILLS.apply)
-# Staged as bare days, because their ids depend on what is stored already.
-CALENDAR = Dimension(DIM_DATE, watched_days, clean=lambda days: days)
+CALENDAR = Dimension(DIM_DATE, stage_calendar, clean=lambda days: days)
 
 DIMENSIONS = (MEMBER, FILM, CAST, ENTRY_FLAGS, CALENDAR)

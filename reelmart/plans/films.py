@@ -52,8 +52,15 @@ def stage_films(source: Source, how: str = "inner") -> DataFrame:
         films_with_studio(source, how)
         .join(genre_lists(source), "film_id", how)
         .select(
-            *("film_id", "name", "original_language", "director", "runtime"),
+            "film_id",
+            "name",
+            "original_language",
+            "director",
+            "runtime",
             F.year("release_date").alias("release_year"),
-            *("top250pos", "popularity", "studio_name", "genre_name"),
+            "top250pos",
+            "popularity",
+            "studio_name",
+            "genre_name",
         )
     )

@@ -38,7 +38,13 @@ def stage_members(source: Source) -> DataFrame:
         source.read(MEMBERS)
         .join(first_plans, "user_id", "left")
         .select(
-            *("user_id", "email", "dob", "gender", "country", "state", "joined_date"),
+            "user_id",
+            "email",
+            "dob",
+            "gender",
+            "country",
+            "state",
+            "joined_date",
             "is_subscribed",
             paid_plan_name(F.col("is_subscribed"), F.col("plan_name")).alias("plan_name"),
         )

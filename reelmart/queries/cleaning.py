@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from reelmart.audits import cleaning
 from reelmart.operators import impute
-from reelmart.operators.joins import stack
+from reelmart.operators.joins import stack_labelled
 from reelmart.operators.statistics import group_medians, group_modes
 from reelmart.plans.cast import stage_cast
 from reelmart.plans.facts import FLAG_FILLS, stage_flags
@@ -21,15 +21,13 @@ def imputation_statistics(spark: SparkSession, source_dir: str) -> DataFrame:
     """The modes and medians that fill the source's own columns, and how many values each fills."""
     source = Extracts(spark, source_dir)
     films = stage_films(source).select(*FILM_FILLS.mode, *FILM_FILLS.median)
-    dimensions = {
-        DIM_MEMBER.name: (source.read(MEMBERS), MEMBER_FILLS.only(MEMBERS.columns)),
-        DIM_WATCHED.name: (stage_flags(source), FLAG_FILLS),
-        DIM_FILM.name: (materialize(films, "staged-films"), FILM_FILLS),
+    recorded_fills = MEMBER_FILLS.only(MEMBERS.columns)
+    statistics = {
+        DIM_MEMBER.name: cleaning.fill_statistics(source.read(MEMBERS), recorded_fills),
+        DIM_WATCHED.name: cleaning.fill_statistics(stage_flags(source), FLAG_FILLS),
+        DIM_FILM.name: cleaning.fill_statistics(materialize(films, "staged-films"), FILM_FILLS),
     }
-    return stack(
-        cleaning.fill_statistics(rows, rules).select(F.lit(name).alias("dimension"), "*")
-        for name, (rows, rules) in dimensions.items()
-    )
+    return stack_labelled(statistics, "dimension")
 
 
 def cast_gender_changes(spark: SparkSession, source_dir: str) -> DataFrame:

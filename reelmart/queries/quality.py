@@ -6,8 +6,8 @@ from pyspark.sql import functions as F
 from reelmart.audits import attrition, keys, reconciliation
 from reelmart.functions.attributes import UNKNOWN
 from reelmart.operators.constraints import incomplete_rows
-from reelmart.operators.joins import stack
-from reelmart.operators.profile import frequent_values, profile_columns
+from reelmart.operators.joins import stack, stack_labelled
+from reelmart.operators.profile import frequent_values, profile_columns, spelling_variants
 from reelmart.queries.workspace import RUN_DATE, source_star
 from reelmart.sources import site
 from reelmart.sources.extracts import Extracts
@@ -56,12 +56,26 @@ def check_not_null(spark: SparkSession, source_dir: str) -> DataFrame:
 def source_column_profile(spark: SparkSession, source_dir: str) -> DataFrame:
     """Nulls, distinct values, blanks, placeholders and longest text of the tables to be cleaned."""
     source = Extracts(spark, source_dir)
-    return stack(
-        profile_columns(source.read(table), UNKNOWN).select(
-            F.lit(table.name).alias("table_name"), "*"
-        )
-        for table in (site.MEMBERS, site.FILMS, site.PERSONS, site.LOG_ENTRIES)
-    )
+    tables = (site.MEMBERS, site.FILMS, site.PERSONS, site.LOG_ENTRIES)
+    profiles = {table.name: profile_columns(source.read(table), UNKNOWN) for table in tables}
+    return stack_labelled(profiles, "table_name")
+
+
+def category_spelling_variants(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Stray spellings of genders, places, languages and roles.
+
+    The warehouse compares text exactly, so each of these splits a dashboard bar, weakens a mode
+    or keeps a credit from counting.
+    """
+    source = Extracts(spark, source_dir)
+    categories = [
+        (site.MEMBERS, ["gender", "country", "state"]),
+        (site.FILMS, ["original_language"]),
+        (site.PERSONS, ["gender"]),
+        (site.CAST_CREW, ["role"]),
+    ]
+    variants = {t.name: spelling_variants(source.read(t), columns) for t, columns in categories}
+    return stack_labelled(variants, "table_name")
 
 
 def approx_frequent_values(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -142,6 +142,22 @@ COLUMN_PROFILES = " UNION ALL BY NAME ".join(
     for column in f"{text} {others}".split()
 )
 
+SPELLING_VARIANTS = " UNION ALL ".join(
+    f"""SELECT '{table}' AS table_name, '{column}' AS column_name, value, row_count,
+               first(value) OVER alike AS usual_value, first(row_count) OVER alike AS usual_count
+        FROM (SELECT {column} AS value, count(*) AS row_count FROM {table} GROUP BY 1)
+        WINDOW alike AS (PARTITION BY lower(trim(value, ' ')) ORDER BY row_count DESC, value)
+        QUALIFY value <> usual_value"""
+    for table, column in [
+        ("members", "gender"),
+        ("members", "country"),
+        ("members", "state"),
+        ("films", "original_language"),
+        ("persons", "gender"),
+        ("cast_crew", "role"),
+    ]
+)
+
 ATTRITION = f"""{STAR}
 SELECT *, entries / sum(entries) OVER (PARTITION BY entry_year) AS share
 FROM (SELECT coalesce(year(e.date), 0)::INT AS entry_year,

@@ -42,6 +42,25 @@ first_snapshot AS ({star_sql.snapshot("early_facts", "first", "2023-12-31")}),
 {_stored("snapshot", "diary_entry_id", star_sql.snapshot("fact", "stored", "2025-02-28"))}
 SELECT * FROM stored_snapshot"""
 
+DRIFT = f"""{_TWO_LOADS},
+old_member AS (SELECT *, {star_sql.age_group(2025)} AS age_group FROM first_member),
+old_film AS (SELECT *, {star_sql.RUNTIME_CATEGORY} AS runtime_category FROM first_film),
+old_watched AS (FROM first_flags),
+dim_watched AS (FROM clean_flags)
+""" + " UNION ALL ".join(
+    f"""SELECT 'dim_{name}' AS dimension, '{column}' AS column_name, count(*) AS compared_rows,
+               count(*) FILTER (o.{column} IS DISTINCT FROM d.{column}) AS differing_rows
+        FROM old_{name} o JOIN dim_{name} d USING ({key})"""
+    for name, key, columns in [
+        ("member", "user_id", "email dob gender country state joined_date is_subscribed"),
+        ("member", "user_id", "plan_name age_group"),
+        ("film", "film_id", "name original_language director runtime runtime_category"),
+        ("film", "film_id", "release_year top250pos popularity studio_name genre_name"),
+        ("watched", "diary_entry_id", "rewatch liked"),
+    ]
+    for column in columns.split()
+)
+
 REFRESHED_MEMBERS = f"""{_TWO_LOADS}
 SELECT * EXCLUDE (email, joined_date), {star_sql.age_group(2025)} AS age_group,
        {_load_number("member", "user_id")}

@@ -3,6 +3,8 @@
 When a value in the snapshot looks wrong, these show at which join, fill or derivation it arose.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,7 +14,15 @@ from reelmart.operators.joins import lookup
 from reelmart.operators.ranking import number_within_groups
 from reelmart.operators.statistics import column_medians, column_modes
 from reelmart.plans import calendar, cast, facts, films, members
-from reelmart.plans.dimensions import CALENDAR, CAST, ENTRY_FLAGS, FILM, MEMBER, Dimension
+from reelmart.plans.dimensions import (
+    CALENDAR,
+    CAST,
+    DIMENSIONS,
+    ENTRY_FLAGS,
+    FILM,
+    MEMBER,
+    Dimension,
+)
 from reelmart.plans.snapshot import widen_facts
 from reelmart.plans.tables import FACT_TABLE
 from reelmart.queries.workspace import RUN_DATE
@@ -28,7 +38,11 @@ def diary_entries(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def member_subscriptions(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Each member with every subscription and its plan. One without any keeps a single row."""
+    """Each member with every subscription and its plan. One without any keeps a single row.
+
+    This is a left join in two halves, so that a member with very many subscriptions is spread
+    over tasks.
+    """
     source = Extracts(spark, source_dir)
     subscriptions = members.named_subscriptions(source)
     accounts = source.read(MEMBERS).select("user_id")
@@ -232,7 +246,7 @@ def watched_days(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def calendar_rows(spark: SparkSession, source_dir: str) -> DataFrame:
     """The calendar dimension of a first load."""
-    return calendar.number_days(calendar.watched_days(Extracts(spark, source_dir)))
+    return calendar.stage_calendar(Extracts(spark, source_dir))
 
 
 def day_ids(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -283,21 +297,8 @@ def fact_rows(spark: SparkSession, source_dir: str) -> DataFrame:
 def snapshot_rows(spark: SparkSession, source_dir: str) -> DataFrame:
     """The snapshot of a first load, for a look at the result without keeping a warehouse."""
     source = Extracts(spark, source_dir)
-
-    def finished(dimension: Dimension) -> DataFrame:
-        cleaned = dimension.clean(_staged(spark, source_dir, dimension))
-        return cleaned.withColumns(dimension.derived_columns(RUN_DATE))
-
-    tables = run_together(
-        spark,
-        {
-            MEMBER.name: lambda: finished(MEMBER),
-            FILM.name: lambda: finished(FILM),
-            CAST.name: lambda: finished(CAST),
-            ENTRY_FLAGS.name: lambda: cleaned_flags(spark, source_dir),
-            CALENDAR.name: lambda: materialize(calendar_rows(spark, source_dir), CALENDAR.name),
-        },
-    )
+    builds = {each.name: partial(each.build, source, RUN_DATE) for each in DIMENSIONS}
+    tables = run_together(spark, builds)
     rows = _fact_rows(source, tables[CALENDAR.name])
     return widen_facts(rows, Frames(tables), RUN_DATE, skew_of=source.read(LOG_ENTRIES))
 

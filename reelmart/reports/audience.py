@@ -122,7 +122,11 @@ def plan_at_watch_date(entries: DataFrame, subscriptions: DataFrame) -> DataFram
     )
     plan_name = F.when(F.col("covering") > 0, F.col("chosen.plan_name")).otherwise(NO_PLAN)
     return covered.select(
-        *("diary_entry_id", "user_id", "watched_date", "covering", "chosen.subscription_id"),
+        "diary_entry_id",
+        "user_id",
+        "watched_date",
+        "covering",
+        "chosen.subscription_id",
         plan_name.alias("plan_name"),
     )
 

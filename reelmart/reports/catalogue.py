@@ -153,7 +153,10 @@ def film_rating_summary(star: Star, catalogue: DataFrame) -> DataFrame:
         .join(medians, "film_id", "left")
         .join(catalogue.select("film_id", "rating"), "film_id", "left")
         .select(
-            *("film_id", "entries", "rated", "avg_rating"),
+            "film_id",
+            "entries",
+            "rated",
+            "avg_rating",
             F.col("median").cast("double").alias("median_rating"),
             F.col("mode.value").alias("mode_rating"),
             F.col("rating").alias("catalogue_rating"),

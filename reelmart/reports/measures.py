@@ -11,18 +11,22 @@ OVERALL = "all"
 
 
 def entries() -> Column:
+    """The number of facts, repeats included."""
     return F.count("*").alias("entries")
 
 
 def viewers() -> Column:
+    """The exact number of distinct members."""
     return F.count_distinct("user_id").alias("viewers")
 
 
 def avg_rating() -> Column:
+    """The mean of the non-null ratings."""
     return F.avg(F.col("rating").cast("double")).alias("avg_rating")
 
 
 def watched_year() -> Column:
+    """The year of viewing, to group by."""
     return F.year("watched_date").alias("year")
 
 

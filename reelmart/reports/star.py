@@ -2,11 +2,12 @@
 
 from abc import ABC, abstractmethod
 from datetime import date
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reelmart.operators.joins import lookup
+from reelmart.operators.joins import lookup, measured
 from reelmart.plans.calendar import on_calendar, watched_days
 from reelmart.plans.cast import clean_cast, stage_cast
 from reelmart.plans.dimensions import CAST, FILM, MEMBER
@@ -61,7 +62,7 @@ class Star(ABC):
 
     def attach(self, facts: DataFrame, table: DataFrame, key: str) -> DataFrame:
         """Join facts to a table by ``user_id`` or ``film_id``, however hot a member or film is."""
-        return lookup(facts, table, key, skew_of=self._entry_scan)
+        return lookup(facts, measured(table), key, skew_of=self._entry_scan)
 
 
 class StoredStar(Star):
@@ -107,7 +108,6 @@ class SourceStar(Star):
         super().__init__(source.read(LOG_ENTRIES))
         self._source = source
         self._run_date = run_date
-        self._staged_cast: DataFrame | None = None
 
     def members(self, *attributes: str) -> DataFrame:
         cleaned = MEMBER_FILLS.only(attributes).apply(stage_members(self._source))
@@ -121,12 +121,14 @@ class SourceStar(Star):
         return enriched.select("film_id", *attributes)
 
     def cast(self) -> DataFrame:
-        # Cleaning reads the pairs several times.
-        self._staged_cast = materialize(self.recorded_cast(), "staged-cast")
         return clean_cast(self._staged_cast).withColumns(CAST.derived_columns(self._run_date))
 
     def recorded_cast(self) -> DataFrame:
-        return stage_cast(self._source) if self._staged_cast is None else self._staged_cast
+        return self._staged_cast
+
+    @cached_property
+    def _staged_cast(self) -> DataFrame:
+        return materialize(stage_cast(self._source), "staged-cast")
 
     def _entries(self, with_flags: bool) -> DataFrame:
         entries = FLAG_FILLS.apply(self._entry_scan) if with_flags else self._entry_scan

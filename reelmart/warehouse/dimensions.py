@@ -8,7 +8,7 @@ from typing import TypeVar
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelmart.plans.calendar import number_days
+from reelmart.plans.calendar import number_days, watched_days
 from reelmart.plans.dimensions import CALENDAR, DIMENSIONS, Dimension
 from reelmart.plans.tables import DIM_DATE
 from reelmart.runtime.session import run_together
@@ -24,10 +24,9 @@ def stage_dimensions(
     """Add the source's new keys to staging, uncleaned. Returns the rows added to each table."""
 
     def stage(dimension: Dimension) -> int:
-        rows = dimension.stage(source)
         if dimension is CALENDAR:
-            return extend_calendar(staging, rows)
-        return staging.insert_absent(dimension.staging_table, rows)
+            return extend_calendar(staging, watched_days(source))
+        return staging.insert_absent(dimension.staging_table, dimension.stage(source))
 
     return _as_one_change(staging, dimensions, stage)
 

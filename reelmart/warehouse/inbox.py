@@ -5,6 +5,7 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from reelmart.operators.joins import narrow_to_batch
 from reelmart.plans.inbox import (
     ENTRY_ID,
     INSERTED,
@@ -34,6 +35,7 @@ def ingest_inbox(store: TableStore, inbox: DataFrame, members: DataFrame, films:
     with store.transaction():
         store.create(LOG_ENTRIES, QUARANTINE, RECEIPTS)
         judged_before = store.read(RECEIPTS).union(store.read(QUARANTINE).select(*RECEIPTS.columns))
+        judged_before = narrow_to_batch(judged_before, inbox, RECEIPTS.key)
         unseen = inbox.distinct().join(judged_before, "arrival_id", "left_anti")
         judged = judge_inserts(unseen, store.read(LOG_ENTRIES), members, films, skew_of=inbox)
         accepted = judged.where(F.col("outcome") == INSERTED)

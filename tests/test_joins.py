@@ -31,6 +31,12 @@ def test_a_salted_lookup_equals_a_join(skewed, table, how):
     assert rows_of(salted) == rows_of(skewed.join(table, "key", how))
 
 
+@pytest.mark.usefixtures("no_broadcast")
+def test_a_hot_key_is_matched_when_the_two_sides_have_different_types(skewed, table):
+    narrow = table.withColumn("key", F.col("key").cast("int"))
+    assert lookup(skewed, narrow, "key").count() == skewed.join(narrow, "key").count()
+
+
 @pytest.mark.usefixtures("no_broadcast")
 def test_no_task_gets_a_whole_hot_key(skewed, table, settings):
     settings({"spark.sql.adaptive.enabled": "false", "spark.sql.shuffle.partitions": "32"})
@@ -54,3 +60,21 @@ def test_a_small_batch_narrows_a_large_table(spark, skewed, settings, limit, row
     assert narrowed.count() == rows_left
     assert rows_of(narrowed.join(batch, "id")) == rows_of(skewed.join(batch, "id"))
     assert narrow_to_batch(skewed, batch.limit(0), ["id"]).isEmpty()
+
+
+@pytest.mark.usefixtures("no_broadcast", "daylight_saving_zone")
+def test_narrowing_does_not_shift_timestamps_without_zone(spark, skewed):
+    moment = F.expr("TIMESTAMP_NTZ '2025-01-01 00:00:00' + id * INTERVAL 1 MINUTE").alias("moment")
+    stored = materialize(skewed.select(moment), "moments")
+    batch = spark.range(5, 6).select(moment)
+    assert rows_of(narrow_to_batch(stored, batch, ["moment"])) == rows_of(batch)
+
+
+@pytest.mark.usefixtures("no_broadcast")
+def test_narrowing_skips_the_files_outside_the_batch(spark, settings):
+    settings({"spark.sql.adaptive.enabled": "false"})
+    stored = materialize(spark.range(0, ROWS, numPartitions=9), "ids")
+    narrowed = narrow_to_batch(stored, spark.range(5, 8), ["id"])
+    assert len(narrowed.collect()) == 3
+    scan = narrowed._jdf.queryExecution().executedPlan().collectLeaves().head()
+    assert scan.metrics().apply("numOutputRows").value() <= ROWS / 9
