@@ -60,21 +60,5 @@ def guard_required(rows: DataFrame, required: Sequence[str]) -> DataFrame:
     )
 
 
-def count_rows_and_keys(rows: DataFrame, key: Sequence[str]) -> tuple[int, int]:
-    """The number of rows and of distinct non-null keys, which are equal if no key repeats.
-
-    Ids are packed as bits into words of 64. Where neighbouring ids lie together, as they do in
-    most loads, that shuffles one row for every 64.
-    """
-    if [kind for _, kind in rows.select(*key).dtypes] == ["bigint"]:
-        bit = F.expr(f"shiftleft(1L, int(`{key[0]}` & 63))")
-        words = rows.select(F.shiftright(key[0], 6).alias("word"), bit.alias("bit"))
-        counts = _count_by(words, ["word"], F.bit_count(F.bit_or("bit")).alias("key_count"))
-    else:
-        counts = _count_by(rows, key, F.lit(1).alias("key_count"))
-    row_count, key_count = counts.agg(F.sum("row_count"), F.sum("key_count")).first()
-    return row_count or 0, key_count or 0
-
-
 def _count_by(rows: DataFrame, key: Sequence[str], *extra: Column) -> DataFrame:
     return rows.groupBy(*key).agg(F.count("*").alias("row_count"), *extra)

@@ -16,13 +16,8 @@ from pyspark.errors import SparkRuntimeException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelmart.operators.constraints import (
-    MISSING_VALUE,
-    ConstraintError,
-    count_rows_and_keys,
-    guard_required,
-)
-from reelmart.operators.joins import narrow_to_batch
+from reelmart.operators.constraints import MISSING_VALUE, ConstraintError, guard_required
+from reelmart.operators.key_sets import count_rows_and_keys, without_stored_keys
 from reelmart.runtime.files import Folder, write_parquet
 from reelmart.sources.table import Table
 
@@ -125,8 +120,7 @@ class TableStore:
         with self.transaction():
             self.create(table)
             if self._listing(table.name).paths:
-                stored = narrow_to_batch(self.read(table), rows, table.key)
-                rows = rows.join(stored, list(table.key), "left_anti")
+                rows = without_stored_keys(rows, self.read(table), table.key)
             return self._load(table, then(rows) if then else rows)
 
     def upsert(self, table: Table, rows: DataFrame) -> int:

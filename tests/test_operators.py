@@ -10,8 +10,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from reelmart.operators import graph, impute, ranking
-from reelmart.operators.constraints import count_rows_and_keys
 from reelmart.operators.intervals import attach_covering_period
+from reelmart.operators.key_sets import count_rows_and_keys, without_stored_keys
 from reelmart.operators.statistics import group_medians
 from tests.support import frame, physical_plan, rows_of
 
@@ -66,6 +66,16 @@ def test_keys_are_counted_over_the_whole_range_of_ids(spark):
     assert count_rows_and_keys(rows, ["id"]) == count_rows_and_keys(rows, ["id", "part"]) == (11, 9)
 
 
+@pytest.mark.usefixtures("no_broadcast")
+def test_new_ids_are_told_from_stored_ones_at_the_edges_of_words(spark):
+    ids = [-(2**63), -65, -64, -1, 0, 1, 62, 63, 64, 2**63 - 1]
+    offered = frame(spark, "id bigint", [(number,) for number in [None, *ids]])
+    for stored_ids, new_ids in ((ids[::2], ids[1::2]), (ids[1::2], ids[::2])):
+        stored = frame(spark, "id bigint", [(number,) for number in stored_ids])
+        new = without_stored_keys(offered, stored, ["id"])
+        assert rows_of(new) == [(number,) for number in [None, *new_ids]]
+
+
 @pytest.mark.parametrize("max_sorted", [10_000, 3])
 def test_medians_are_exact_however_far_groups_are_narrowed(spark, max_sorted):
     random = Random(0)
