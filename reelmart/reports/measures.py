@@ -22,7 +22,7 @@ def viewers() -> Column:
 
 def avg_rating() -> Column:
     """The mean of the non-null ratings."""
-    return F.avg(F.col("rating").cast("double")).alias("avg_rating")
+    return mean_rating(F.sum("rating"), F.count("rating"))
 
 
 def watched_year() -> Column:
@@ -32,8 +32,7 @@ def watched_year() -> Column:
 
 def partial_totals() -> list[Column]:
     """Totals of facts that can be added up again, for aggregating before a join."""
-    rating_sum = F.sum(F.col("rating").cast("double")).alias("rating_sum")
-    return [entries(), F.count("rating").alias("rated"), rating_sum]
+    return [entries(), F.count("rating").alias("rated"), F.sum("rating").alias("rating_sum")]
 
 
 def total(column: str) -> Column:
@@ -43,7 +42,12 @@ def total(column: str) -> Column:
 
 def combined_avg_rating() -> Column:
     """The mean rating of all the facts behind some :func:`partial_totals`."""
-    return F.try_divide(F.sum("rating_sum"), F.sum("rated")).alias("avg_rating")
+    return mean_rating(F.sum("rating_sum"), F.sum("rated"))
+
+
+def mean_rating(rating_sum: Column, rated: Column) -> Column:
+    """Ratings are summed as decimals, so that a mean does not depend on the order of the rows."""
+    return F.try_divide(rating_sum.cast("double"), rated).alias("avg_rating")
 
 
 def with_overall_row(report: DataFrame, labels: Sequence[str]) -> DataFrame:

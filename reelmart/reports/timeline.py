@@ -43,37 +43,22 @@ def calendar_rollup(star: Star) -> DataFrame:
     A member or film is counted on its first day within a period. That makes distinct counts add
     up from days to years, so the facts are not copied for every grain.
     """
-    day = F.col("watched_date")
-    daily = (
-        star.facts()
-        .select("*", F.posexplode(F.array("user_id", "film_id")).alias("side", "id"))
-        .groupBy("side", "id", day)
-        .agg(*partial_totals())
-        .withColumn("seen_before", F.lag(day).over(Window.partitionBy("side", "id").orderBy(day)))
-    )
-    period_starts = {
-        "day": day,
-        **{grain: F.trunc(day, grain) for grain in ("month", "quarter", "year")},
-        OVERALL: F.lit(None),
-    }
-    is_member = F.col("side") == 0
-    periods = []
-    for grain, start in period_starts.items():
-        is_first = F.isnull("seen_before") | (F.col("seen_before") < start)
-        periods.append(
-            F.struct(
-                F.lit(grain).alias("grain"),
-                F.date_format(day, PERIOD_FORMATS[grain]).alias("period"),
-                F.count_if(is_first & is_member).alias("viewers"),
-                F.count_if(is_first & ~is_member).alias("film_count"),
-            )
+    facts = star.facts()
+    periods = [
+        F.struct(
+            F.lit(grain).alias("grain"),
+            F.date_format("watched_date", pattern).alias("period"),
+            F.col("new_user_id")[grain].alias("viewers"),
+            F.col("new_film_id")[grain].alias("film_count"),
         )
-    measures = ("entries", "rated", "rating_sum")
-    counted_once = (F.sum(F.when(is_member, F.col(name))).alias(name) for name in measures)
+        for grain, pattern in PERIOD_FORMATS.items()
+    ]
     rollup = (
-        daily.groupBy(day)
-        .agg(F.array(*periods).alias("periods"), *counted_once)
-        .select(F.inline("periods"), *measures)
+        facts.groupBy("watched_date")
+        .agg(*partial_totals())
+        .join(_newcomers(facts, "user_id"), "watched_date")
+        .join(_newcomers(facts, "film_id"), "watched_date")
+        .select("*", F.inline(F.array(*periods)))
         .groupBy("grain", "period")
         .agg(
             *map(total, ("entries", "viewers", "film_count")),
@@ -155,3 +140,24 @@ def entry_delay_quantiles(diary: DataFrame) -> DataFrame:
             *(quantiles[index].alias(name) for index, name in enumerate(DELAY_QUANTILES)),
         )
     )
+
+
+def _newcomers(facts: DataFrame, column: str) -> DataFrame:
+    """For each day and grain, the values of a column that had not occurred yet in that period.
+
+    The window sees each value once per day, however many facts it has.
+    """
+    day, previous = F.col("watched_date"), F.col("previous")
+    is_new = {
+        "day": F.lit(True),
+        **{grain: previous < F.trunc(day, grain) for grain in ("month", "quarter", "year")},
+        OVERALL: F.lit(False),
+    }
+    counts = (F.count_if(previous.isNull() | new).alias(grain) for grain, new in is_new.items())
+    return (
+        facts.select(column, day)
+        .distinct()
+        .withColumn("previous", F.lag(day).over(Window.partitionBy(column).orderBy(day)))
+        .groupBy(day)
+        .agg(F.struct(*counts).alias(f"new_{column}"))
+    )

@@ -12,7 +12,7 @@ from reelmart.functions.dates import hour_start
 from reelmart.operators.joins import flag_known, narrow_to_batch
 from reelmart.plans.calendar import on_calendar
 from reelmart.plans.facts import of_known_members
-from reelmart.reports.measures import entries
+from reelmart.reports.measures import entries, mean_rating
 from reelmart.runtime.session import run_together
 from reelmart.sources.store import TableStore
 from reelmart.sources.table import Table
@@ -72,8 +72,8 @@ def film_totals_stream(
 
 def read_film_totals(store: TableStore) -> DataFrame:
     """The monthly totals so far, with the mean rating in place of the sum."""
-    mean = F.try_divide(F.col("rating_sum").cast("double"), "rated")
-    return store.read(FILM_MONTH_TOTALS).withColumn("avg_rating", mean).drop("rating_sum")
+    mean = mean_rating(F.col("rating_sum"), F.col("rated"))
+    return store.read(FILM_MONTH_TOTALS).select("*", mean).drop("rating_sum")
 
 
 def inbox_quality_stream(
