@@ -1,144 +1,129 @@
-"""The command line: run the warehouse job, report on a warehouse, or run any single query."""
+"""Load, stream into, report on and look after the warehouse, or run any single query."""
 
-import argparse
 import inspect
 import json
 import logging
-from collections.abc import Callable, Sequence
+from argparse import ArgumentParser, Namespace
+from collections.abc import Sequence
 from datetime import date
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
-from reelmart.queries import (
-    cleaning,
-    ingest,
-    learning,
-    loads,
-    quality,
-    recovery,
-    refreshes,
-    reporting,
-    steps,
-    streams,
-)
-from reelmart.reports import audience, catalogue, dashboard, timeline
+from reelmart.plans.tables import DIM_DATE, DIM_MEMBER, FACT_SNAPSHOT, WAREHOUSE_TABLES
+from reelmart.registry import QUERIES, REPORTS
 from reelmart.reports.star import StoredStar
 from reelmart.runtime.session import build_session
 from reelmart.sources.database import Database
 from reelmart.sources.extracts import AsOf, Extracts, extract_once
-from reelmart.sources.site import WAREHOUSE_SOURCES
+from reelmart.sources.site import LOG_ENTRIES, WAREHOUSE_SOURCES
 from reelmart.sources.store import TableStore
-from reelmart.sources.table import Source
+from reelmart.streaming.delivery import catch_up, read_arrivals
+from reelmart.streaming.loads import fact_stream
 from reelmart.warehouse.run import run_warehouse
 
-QUERY_MODULES = (
-    loads,
-    refreshes,
-    recovery,
-    ingest,
-    quality,
-    cleaning,
-    reporting,
-    streams,
-    learning,
-    steps,
-)
-QUERIES: dict[str, Callable[[SparkSession, str], DataFrame]] = {
-    name: query
-    for module in QUERY_MODULES
-    for name, query in inspect.getmembers(module, inspect.isfunction)
-    if query.__module__ == module.__name__ and not name.startswith("_")
+TABLES = {table.name: table for table in WAREHOUSE_TABLES}
+
+OPTIONS = {
+    "report": {"choices": REPORTS},
+    "query": {"choices": QUERIES, "metavar": "query", "help": "a name from the queries command"},
+    "table": {"choices": TABLES},
+    "--source": {"required": True, "help": "a folder of Parquet extracts; for run, or a JDBC URL"},
+    "--staging": {"required": True, "help": "where the uncleaned tables are kept"},
+    "--warehouse": {"required": True, "help": "where the star schema is kept"},
+    "--export": {"required": True, "help": "where the CSV folder goes"},
+    "--run-date": {"type": date.fromisoformat, "help": "the day that ages are counted to (today)"},
+    "--backfill": {"action": "store_true", "help": "hide the rows dated after the run date"},
+    "--arrivals": {"required": True, "help": "the folder where files of diary entries arrive"},
+    "--checkpoint": {"required": True, "help": "where the stream saves its progress"},
+    "--database": {"required": True, "help": "a JDBC URL"},
+    "--jdbc-properties": {"type": Path, "help": "a JSON file of connection properties"},
+    "--output": {"help": "a new Parquet folder for the result; otherwise some rows are shown"},
 }
 
-# The reports that need nothing but the stored tables.
-REPORTS = {
-    report.__name__: report
-    for report in (
-        audience.audience_cube,
-        audience.cohort_retention,
-        audience.member_activity_summary,
-        audience.plan_engagement,
-        catalogue.actor_leaderboard,
-        catalogue.genre_trends,
-        catalogue.runtime_category_engagement,
-        catalogue.studio_leaderboard,
-        catalogue.top_films_per_country,
-        catalogue.women_led_trend,
-        dashboard.dashboard_totals,
-        timeline.calendar_rollup,
-        timeline.weekly_activity_trend,
-    )
-}
 
+def run(options: Namespace) -> None:
+    """Load or refresh the warehouse and its CSV export."""
+    spark, run_date = build_session(), options.run_date or date.today()
+    if options.source.startswith("jdbc:"):
+        database = _database(spark, options.source, options.jdbc_properties)
+        source = extract_once(database, WAREHOUSE_SOURCES)
+    else:
+        source = Extracts(spark, options.source).verified(WAREHOUSE_SOURCES)
+    visible = AsOf(source, run_date) if options.backfill else source
+    staging, warehouse = TableStore(spark, options.staging), TableStore(spark, options.warehouse)
+    print(json.dumps(run_warehouse(visible, staging, warehouse, options.export, run_date)))
 
-def main(arguments: Sequence[str] | None = None) -> None:
-    options = _parser().parse_args(arguments)
-    logging.basicConfig(format="%(asctime)s %(message)s")
-    logging.getLogger("reelmart").setLevel(logging.INFO)
-    options.command(options)
 
+def stream(options: Namespace) -> None:
+    """Add the diary entries that have arrived since the last call to the fact table."""
+    spark = build_session()
+    warehouse = TableStore(spark, options.warehouse)
+    entries = read_arrivals(spark, LOG_ENTRIES, options.arrivals)
+    writer = fact_stream(entries, warehouse, warehouse.read(DIM_MEMBER), warehouse.read(DIM_DATE))
+    catch_up(writer, options.checkpoint)
 
-def _parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="reelmart", description=__doc__)
-    commands = parser.add_subparsers(required=True)
 
-    run = commands.add_parser("run", help="load or refresh the warehouse and its CSV export")
-    run.add_argument("--source", required=True, help="a folder of Parquet extracts, or a JDBC URL")
-    run.add_argument("--jdbc-properties", type=Path, help="a JSON file of connection properties")
-    run.add_argument("--export", required=True, help="where the CSV folder goes")
-    run.add_argument("--run-date", type=date.fromisoformat, default=date.today())
-    run.add_argument("--backfill", action="store_true", help="see only rows up to the run date")
-    run.set_defaults(command=_run)
+def publish(options: Namespace) -> None:
+    """Add the snapshot's new rows to a table of the same name in a relational database."""
+    spark = build_session()
+    snapshot = TableStore(spark, options.warehouse).read(FACT_SNAPSHOT)
+    database = _database(spark, options.database, options.jdbc_properties)
+    print(json.dumps({FACT_SNAPSHOT.name: database.insert_absent(FACT_SNAPSHOT, snapshot)}))
 
-    report = commands.add_parser("report", help="compute a report from a stored warehouse")
-    report.add_argument("name", choices=REPORTS)
-    report.set_defaults(command=_report)
 
-    query = commands.add_parser("query", help="run one query on a folder of extracts")
-    query.add_argument("name", choices=QUERIES, metavar="name", help="see the list command")
-    query.add_argument("--source", required=True, help="a folder of Parquet extracts")
-    query.set_defaults(command=_query)
+def compact(options: Namespace) -> None:
+    """Merge a table's small files, and list the folders that no table uses any more."""
+    warehouse = TableStore(build_session(), options.warehouse)
+    warehouse.compact(TABLES[options.table])
+    print("\n".join(warehouse.unused_folders()))
 
-    commands.add_parser("list", help="describe the queries").set_defaults(command=_list)
 
-    for command in (run, report):
-        command.add_argument("--staging", required=True, help="where the uncleaned tables are kept")
-        command.add_argument("--warehouse", required=True, help="where the star schema is kept")
-    for command in (report, query):
-        command.add_argument("--output", help="a new Parquet folder; by default, show some rows")
-    return parser
+def report(options: Namespace) -> None:
+    """Compute a report from a stored warehouse."""
+    spark = build_session()
+    star = StoredStar(TableStore(spark, options.staging), TableStore(spark, options.warehouse))
+    _deliver(REPORTS[options.report](star), options.output)
 
 
-def _run(options: argparse.Namespace) -> None:
-    spark = build_session()
-    source = _source(spark, options)
-    if options.backfill:
-        source = AsOf(source, options.run_date)
-    staging, warehouse = TableStore(spark, options.staging), TableStore(spark, options.warehouse)
-    print(json.dumps(run_warehouse(source, staging, warehouse, options.export, options.run_date)))
+def query(options: Namespace) -> None:
+    """Run one query on a folder of extracts."""
+    _deliver(QUERIES[options.query](build_session(), options.source), options.output)
 
 
-def _report(options: argparse.Namespace) -> None:
-    spark = build_session()
-    star = StoredStar(TableStore(spark, options.staging), TableStore(spark, options.warehouse))
-    _deliver(REPORTS[options.name](star), options.output)
+def queries(_: Namespace) -> None:
+    """Describe every query in a line."""
+    print("\n".join(f"{name}: {_summary(function)}" for name, function in QUERIES.items()))
 
 
-def _query(options: argparse.Namespace) -> None:
-    _deliver(QUERIES[options.name](build_session(), options.source), options.output)
+COMMANDS = {
+    run: "--source --staging --warehouse --export --run-date --backfill --jdbc-properties",
+    stream: "--arrivals --warehouse --checkpoint",
+    publish: "--warehouse --database --jdbc-properties",
+    compact: "table --warehouse",
+    report: "report --staging --warehouse --output",
+    query: "query --source --output",
+    queries: "",
+}
 
 
-def _list(_: argparse.Namespace) -> None:
-    for name, query in QUERIES.items():
-        print(f"{name}: {inspect.getdoc(query).splitlines()[0]}")
+def main(arguments: Sequence[str] | None = None) -> None:
+    parser = ArgumentParser(prog="reelmart", description=__doc__)
+    subparsers = parser.add_subparsers(required=True)
+    for command, option_names in COMMANDS.items():
+        subparser = subparsers.add_parser(command.__name__, help=_summary(command))
+        subparser.set_defaults(command=command)
+        for name in option_names.split():
+            subparser.add_argument(name, **OPTIONS[name])
+    options = parser.parse_args(arguments)
+
+    logging.basicConfig(format="%(asctime)s %(message)s")
+    logging.getLogger("reelmart").setLevel(logging.INFO)
+    options.command(options)
 
 
-def _source(spark: SparkSession, options: argparse.Namespace) -> Source:
-    if not options.source.startswith("jdbc:"):
-        return Extracts(spark, options.source).verified(WAREHOUSE_SOURCES)
-    properties = json.loads(options.jdbc_properties.read_text()) if options.jdbc_properties else {}
-    return extract_once(Database(spark, options.source, properties), WAREHOUSE_SOURCES)
+def _database(spark: SparkSession, url: str, properties: Path | None) -> Database:
+    return Database(spark, url, json.loads(properties.read_text()) if properties else {})
 
 
 def _deliver(result: DataFrame, output: str | None) -> None:
@@ -146,3 +131,7 @@ def _deliver(result: DataFrame, output: str | None) -> None:
         result.write.parquet(output)
     else:
         result.show(truncate=40)
+
+
+def _summary(function: object) -> str:
+    return inspect.getdoc(function).splitlines()[0]

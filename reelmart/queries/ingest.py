@@ -14,7 +14,6 @@ from reelmart.queries.workspace import scratch_store
 from reelmart.sources.extracts import Extracts
 from reelmart.sources.site import FILMS, LOG_ENTRIES, LOG_INBOX, MEMBERS, WATCHED
 from reelmart.sources.store import LOAD_NUMBER
-from reelmart.warehouse.facts import copy_table
 from reelmart.warehouse.inbox import (
     QUARANTINE,
     RECEIPTS,
@@ -22,6 +21,7 @@ from reelmart.warehouse.inbox import (
     ingest_inbox,
     insert_new_entries,
 )
+from reelmart.warehouse.landing import copy_table
 
 
 def inbox_validated_ingest(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -63,6 +63,24 @@ class Table:
         casts = (f"CAST(`{name}` AS {kind}) AS `{name}`" for name, kind in self.columns.items())
         return rows.withColumns(omitted).selectExpr(*casts)
 
+    @property
+    def flat(self) -> "Table":
+        """The table for formats without lists, which keep them as JSON text."""
+        return self.extended(**dict.fromkeys(self._lists, "string"))
+
+    def flatten(self, rows: DataFrame) -> DataFrame:
+        """Conform rows to the :attr:`flat` table."""
+        return self.conform(rows).withColumns({name: F.to_json(name) for name in self._lists})
+
+    def unflatten(self, rows: DataFrame) -> DataFrame:
+        """The reverse of :meth:`flatten`."""
+        lists = {name: F.from_json(name, self.columns[name]) for name in self._lists}
+        return self.conform(rows.select(*self.columns).withColumns(lists))
+
+    @property
+    def _lists(self) -> list[str]:
+        return [name for name, kind in self.columns.items() if kind.startswith("array")]
+
 
 class Source(Protocol):
     """Anything that tables can be read from: extracts, a table store or a database."""

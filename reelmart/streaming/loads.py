@@ -38,7 +38,10 @@ def calendar_stream(marks: DataFrame, store: TableStore) -> DataStreamWriter:
 def fact_stream(
     entries: DataFrame, store: TableStore, members: DataFrame, calendar: DataFrame
 ) -> DataStreamWriter:
-    """Append arriving diary entries to the fact table, or to the rejects if they lack a film."""
+    """Append arriving diary entries to the fact table, or to the rejects if they lack a film.
+
+    An entry whose member or day is not known yet is left to the next run of the whole job.
+    """
     store.create(FACT_TABLE, FACT_REJECTS)
     return once_per_batch(entries, store, lambda batch: load_facts(store, batch, members, calendar))
 

@@ -1,14 +1,19 @@
 """The command line, and the reports on the warehouse that it stores."""
 
+from shutil import copytree
+
 import pytest
+from pyspark.sql import functions as F
 
-from reelmart.cli import QUERIES, REPORTS, main
+from reelmart.cli import main
 from reelmart.plans.tables import FACT_SNAPSHOT
 from reelmart.queries import loads_sql, quality_sql, refreshes_sql
+from reelmart.registry import QUERIES, REPORTS
 from reelmart.sources.csv_export import read_csv_export
 from reelmart.sources.database import embedded_database
 from reelmart.sources.extracts import Extracts
-from reelmart.sources.site import WAREHOUSE_SOURCES
+from reelmart.sources.site import LOG_ENTRIES, WAREHOUSE_SOURCES
+from reelmart.sources.store import TableStore
 from tests.support import assert_matches_sql
 from tests.test_queries import EXPECTED
 
@@ -43,6 +48,30 @@ def test_a_backfill_and_a_refresh_run_from_a_database(spark, messy_dir, tmp_path
     assert_matches_sql(exported, refreshes_sql.REFRESHED_SNAPSHOT, messy_dir)
 
 
+@pytest.mark.usefixtures("stores")
+def test_publishing_twice_leaves_one_copy_of_the_snapshot(spark, messy_dir, folder):
+    with embedded_database(spark) as database:
+        for _ in range(2):
+            main(["publish", "--warehouse", f"{folder}/warehouse", "--database", database.url])
+        assert_matches_sql(database.read(FACT_SNAPSHOT), loads_sql.SNAPSHOT, messy_dir)
+
+
+@pytest.mark.usefixtures("stores")
+def test_streamed_entries_become_facts_and_survive_compaction(spark, messy_dir, folder, tmp_path):
+    location = str(copytree(folder / "warehouse", tmp_path / "warehouse"))
+    warehouse = TableStore(spark, location)
+    loaded = warehouse.read("fact_table").count()
+    entries = Extracts(spark, messy_dir).read(LOG_ENTRIES)
+    again = entries.withColumn("diary_entry_id", F.col("diary_entry_id") + 10_000)
+    again.write.parquet(f"{tmp_path}/arrivals")
+
+    folders = [f"--{name}={tmp_path}/{name}" for name in ("arrivals", "warehouse", "checkpoint")]
+    main(["stream", *folders])
+    main(["compact", "fact_table", "--warehouse", location])
+    assert warehouse.read("fact_table").count() == 2 * loaded
+    assert len(warehouse.read("fact_table").inputFiles()) == 1
+
+
 @pytest.mark.parametrize("name", REPORTS)
 def test_a_report_on_the_warehouse_equals_that_on_the_extracts(
     spark, messy_dir, stores, tmp_path, name
@@ -58,6 +87,6 @@ def test_query_writes_its_result(spark, messy_dir, tmp_path):
     assert_matches_sql(spark.read.parquet(output), quality_sql.CALENDAR_GAPS, messy_dir)
 
 
-def test_list_describes_every_query(capsys):
-    main(["list"])
+def test_queries_describes_every_query(capsys):
+    main(["queries"])
     assert [line.split(": ")[0] for line in capsys.readouterr().out.splitlines()] == list(QUERIES)
