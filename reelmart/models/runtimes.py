@@ -13,7 +13,8 @@ from reelmart.runtime.scratch import materialize
 # Genre ids are folded into this many features, which also bounds each film's list of them.
 GENRE_FEATURES = 509
 LANGUAGE_FEATURES = 256
-RIDGE_PENALTY = 0.5
+# Shared among the training films, so that a small catalogue is held closer to its mean.
+RIDGE_PENALTY = 1500
 # Training runtimes are limited to these quantiles, so that a typing error cannot tilt the fit.
 OUTLIER_QUANTILES = [0.01, 0.99]
 
@@ -36,17 +37,19 @@ def predict_runtimes(films: DataFrame, film_genres: DataFrame) -> DataFrame:
     described = materialize(described, "film-features")
     training = described.where(F.col("split") == TRAIN)
 
-    limits = training.agg(F.percentile_approx("runtime", OUTLIER_QUANTILES)).first()[0]
-    if limits is None:
+    size, limits = training.agg(
+        F.count("*"), F.percentile_approx("runtime", OUTLIER_QUANTILES)
+    ).first()
+    if size == 0:
         predicted, minutes = described, F.lit(None).cast("double")
     else:
         label = clamp(F.col("runtime"), *limits)
-        predicted = _regression().fit(training.withColumn("label", label)).transform(described)
-        minutes = F.greatest("prediction", F.lit(0.0))
+        model = _regression(RIDGE_PENALTY / size).fit(training.withColumn("label", label))
+        predicted, minutes = model.transform(described), F.greatest("prediction", F.lit(0.0))
     return predicted.select("film_id", "split", "runtime", minutes.alias("predicted_runtime"))
 
 
-def _regression() -> Pipeline:
+def _regression(penalty: float) -> Pipeline:
     """Genres enter both as flags and as shares: a sole genre says more than one among five."""
     return Pipeline(
         stages=[
@@ -54,6 +57,6 @@ def _regression() -> Pipeline:
             Normalizer(inputCol="flags", outputCol="shares", p=1.0),
             CountVectorizer(inputCol="language", outputCol="spoken", vocabSize=LANGUAGE_FEATURES),
             VectorAssembler(inputCols=["flags", "shares", "spoken"], outputCol="features"),
-            LinearRegression(solver="normal", regParam=RIDGE_PENALTY),
+            LinearRegression(solver="normal", regParam=penalty),
         ]
     )

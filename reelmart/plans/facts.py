@@ -9,6 +9,8 @@ from reelmart.plans.calendar import on_calendar
 from reelmart.sources.site import LOG_ENTRIES
 from reelmart.sources.table import Source
 
+# All that a fact takes from its diary entry.
+FACT_COLUMNS = ("diary_entry_id", "user_id", "film_id", "watched_date", "rating")
 FLAGS = ("rewatch", "liked")
 FLAG_FILLS = FillRules(mode=FLAGS)
 

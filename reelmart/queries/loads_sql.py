@@ -69,9 +69,11 @@ DIMENSION_COUNTS = STAR + " UNION ALL ".join(
 )
 
 LANDING_COUNTS = " UNION ALL ".join(
-    f"""SELECT '{table}' AS table_name,
-               (SELECT count(*)::INT FROM (DESCRIBE {table})) AS column_count,
-               (SELECT count(*) FROM {table}) AS row_count, {null_cells(table)} AS null_cells,
-               0::BIGINT AS added_by_rerun"""
+    f"""(WITH keyed AS (SELECT DISTINCT * FROM {table})
+         SELECT '{table}' AS table_name,
+                (SELECT count(*)::INT FROM (DESCRIBE {table})) AS column_count,
+                count(*) AS row_count, {null_cells("keyed")} AS null_cells,
+                0::BIGINT AS added_by_rerun
+         FROM keyed)"""
     for table in SOURCE_TABLES
 )

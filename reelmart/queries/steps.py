@@ -1,4 +1,4 @@
-"""The warehouse build one step at a time, without storing anything.
+"""The warehouse build one step at a time, without keeping a warehouse.
 
 When a value in the snapshot looks wrong, these show at which join, fill or derivation it arose.
 """

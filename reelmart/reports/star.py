@@ -11,7 +11,7 @@ from reelmart.operators.joins import lookup, measured
 from reelmart.plans.calendar import on_calendar, watched_days
 from reelmart.plans.cast import clean_cast, stage_cast
 from reelmart.plans.dimensions import CAST, FILM, MEMBER
-from reelmart.plans.facts import FLAG_FILLS, FLAGS
+from reelmart.plans.facts import FACT_COLUMNS, FLAG_FILLS, FLAGS
 from reelmart.plans.films import FILM_FILLS, stage_films
 from reelmart.plans.members import MEMBER_FILLS, stage_members
 from reelmart.plans.tables import DIM_DATE, DIM_WATCHED, FACT_TABLE
@@ -20,8 +20,6 @@ from reelmart.runtime.scratch import materialize
 from reelmart.sources.site import LOG_ENTRIES
 from reelmart.sources.table import Source
 
-FACT_COLUMNS = ("diary_entry_id", "user_id", "film_id", "watched_date", "rating")
-
 
 class Star(ABC):
     """Facts and cleaned dimensions. Reports name the attributes that they need."""
