@@ -43,13 +43,14 @@ def recommend_films(diary: DataFrame, count: int = 10) -> DataFrame:
         (F.col("confidence") / F.col("length")).alias("affinity"),
     )
     own = histories.select("user_id", "rank", F.lit(True).alias("logged"))
+    by_chart = _chart_candidates(histories, count)
     candidates = (
-        stack([by_rule, _chart_candidates(histories, count), own])
+        stack([by_rule, by_chart, own])
         .groupBy("user_id", "rank")
         .agg(F.zeroifnull(F.sum("affinity")).alias("affinity"), F.count("logged").alias("logged"))
         .where(F.col("logged") == 0)
     )
-    scored = lookup(candidates, chart, "rank", skew_of=histories).select(
+    scored = lookup(candidates, chart, "rank", skew_of=by_chart).select(
         "user_id", "film_id", (F.col("popularity") + F.col("affinity")).alias("score")
     )
     best = top_per_group(scored, ["user_id"], [F.desc("score"), "film_id"], count, "position")

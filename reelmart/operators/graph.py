@@ -86,7 +86,7 @@ def _choose_merges(edges: DataFrame, seed: int) -> DataFrame:
     pointers = materialize(both_ways.groupBy("node").agg(luckiest), "pointers")
     walks = pointers
     for _ in range(FURTHER_HOPS):
-        walks = _follow(walks.withColumn("via", F.col("to")), "to", pointers, skew_of=pointers)
+        walks = _follow(walks.withColumn("via", F.col("to")), "to", pointers)
     return materialize(walks.select("node", F.least("via", "to").alias("to")), "merges")
 
 

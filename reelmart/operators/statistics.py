@@ -14,7 +14,7 @@ from reelmart.operators.joins import lookup
 from reelmart.runtime.scratch import materialize
 
 # The most distinct values of one group that a single task is asked to sort.
-MAX_SORTED_VALUES = 200_000
+MAX_SORTED_VALUES = 50_000
 # Each narrowing pass keeps one of this many bands, so six passes exhaust a 64-bit range.
 BANDS = 4096
 NARROWING_PASSES = 6
