@@ -50,12 +50,21 @@ class JoinStrategy:
             return cls(key, "broadcast")
         return cls(key, shuffle_hint(table), _pieces_by_key_hash(rows, key))
 
-    def join(self, rows: DataFrame, table: DataFrame, how: str = "inner") -> DataFrame:
-        """``how`` is ``inner``, ``left``, ``left_semi`` or ``left_anti``."""
+    def join(
+        self, rows: DataFrame, table: DataFrame, how: str = "inner", row_id: str | None = None
+    ) -> DataFrame:
+        """Join rows to the table.
+
+        Args:
+            how: ``inner``, ``left``, ``left_semi`` or ``left_anti``.
+            row_id: The column that the salt is drawn from. Without one it is drawn from all
+                columns, which then have to be read even if nothing else needs them.
+        """
         if not self.hot_keys:
             return rows.join(table.hint(self.hint), self.key, how)
         pieces = self._pieces(F.col(name) for name in self.key)
-        salt = F.when(pieces > 1, F.pmod(F.hash(*rows.columns), pieces)).otherwise(0)
+        row_hash = F.hash(row_id) if row_id else F.hash(*rows.columns)
+        salt = F.when(pieces > 1, F.pmod(row_hash, pieces)).otherwise(0)
         # Equal keys hash alike only if they have the same type.
         copies = self._pieces(F.col(name).try_cast(rows.schema[name].dataType) for name in self.key)
         repeated = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), copies - 1)))
@@ -77,15 +86,17 @@ def lookup(
     how: str = "inner",
     *,
     skew_of: DataFrame | None = None,
+    row_id: str | None = None,
 ) -> DataFrame:
     """Join rows to a keyed table by the :class:`JoinStrategy` that suits them.
 
     Args:
         skew_of: A plain scan whose keys are spread like those of ``rows``. Hot keys are looked
             for there, which saves computing costly ``rows`` twice.
+        row_id: A column that tells the rows of one key apart; see :meth:`JoinStrategy.join`.
     """
     strategy = JoinStrategy.choose(rows if skew_of is None else skew_of, table, key)
-    return strategy.join(rows, table, how)
+    return strategy.join(rows, table, how, row_id)
 
 
 def measured(table: DataFrame) -> DataFrame:

@@ -1,6 +1,7 @@
 """Small file operations on any storage that Spark can reach: HDFS, object stores or local disk."""
 
-from contextlib import closing
+from collections.abc import Iterator
+from contextlib import closing, contextmanager
 from posixpath import dirname, join
 
 from pyspark.sql import DataFrame, SparkSession
@@ -45,9 +46,12 @@ class Folder:
             return bytes(stream.readAllBytes()).decode()
 
     def write_text(self, name: str, text: str) -> None:
+        self.write_bytes(name, text.encode())
+
+    def write_bytes(self, name: str, content: bytes) -> None:
         """Write a new file. An existing one is an error."""
         with closing(self._fs.create(self._resolve(name), False)) as stream:
-            stream.write(text.encode())
+            stream.write(content)
 
     def move(self, name: str, target: str) -> None:
         """Rename a file or folder. An existing target is an error, and is never replaced."""
@@ -64,5 +68,14 @@ class Folder:
         self.make_folder(name)
         self._fs.deleteOnExit(self._resolve(name))
 
+    @contextmanager
+    def passing_folder(self, name: str) -> Iterator[str]:
+        """Make a new subfolder that goes away when the block ends, and give its location."""
+        self.make_temporary_folder(name)
+        try:
+            yield self.path(name)
+        finally:
+            self._fs.delete(self._resolve(name), True)
+
     def _resolve(self, name: str):
         return self._hadoop_path(self.path(name))

@@ -1,6 +1,7 @@
 """Working space in the cluster's shared checkpoint folder, which outlives any executor."""
 
 import tempfile
+from contextlib import AbstractContextManager
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,11 +14,16 @@ CHECKPOINT_SETTING = "spark.checkpoint.dir"
 def scratch_folder(spark: SparkSession, label: str) -> str:
     """Make an empty folder that every executor can reach, for the life of the application."""
     shared = Folder(spark, _shared_location(spark))
-    name = f"reelmart-{label}-{uuid4().hex}"
+    name = _new_name(label)
     shared.make_temporary_folder(name)
     return shared.path(name)
 
 
+def passing_folder(spark: SparkSession, label: str) -> AbstractContextManager[str]:
+    """Like :func:`scratch_folder`, but only for the length of a ``with`` block."""
+    return Folder(spark, _shared_location(spark)).passing_folder(_new_name(label))
+
+
 def materialize(rows: DataFrame, label: str) -> DataFrame:
     """Write rows to scratch space and return them as a plain scan.
 
@@ -30,6 +36,10 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(location)
 
 
+def _new_name(label: str) -> str:
+    return f"reelmart-{label}-{uuid4().hex}"
+
+
 def _shared_location(spark: SparkSession) -> str:
     context = spark.sparkContext
     location = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
