@@ -13,13 +13,12 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelmart.llm.arrays import extend_hash, mix, places_in_runs, run_starts
+from reelmart.llm.arrays import extend_hash, mix, places_in_runs
 from reelmart.llm.storage import FREE_SHUFFLES, stored
-from reelmart.llm.tasks import block_function, ship_package, text_blocks
+from reelmart.llm.tasks import binary_parts, block_function, ship_package, text_blocks
 from reelmart.llm.words import Words
 from reelmart.runtime.session import using_settings
 
@@ -199,9 +198,8 @@ def _total_change(
 
 def _shapes(words: Words, places: np.ndarray) -> np.ndarray:
     """A hash of the kinds of characters in each word, and of whether it repeats the last."""
-    lengths = pc.binary_length(words.vocabulary).to_numpy()
-    content = np.frombuffer(words.vocabulary.buffers()[2], np.uint8, lengths.sum())
-    kinds = np.bitwise_or.reduceat(KIND_BITS[content], run_starts(lengths))[words.codes]
+    content, offsets = binary_parts(words.vocabulary)
+    kinds = np.bitwise_or.reduceat(KIND_BITS[content], offsets[:-1])[words.codes]
     kinds[(words.codes == np.roll(words.codes, 1)) & (places > 0)] |= REPEAT_BIT
     return mix(kinds)
 

@@ -3,27 +3,53 @@
 Digests stand in for texts and token ids, so that two runs are cheap to compare.
 """
 
+import os
+from dataclasses import replace
 from posixpath import join
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from reelmart.llm.bpe import ByteLevelBpe, id_count
 from reelmart.llm.classifier import QualityClassifier, train_classifier
 from reelmart.llm.corpus import document_texts, in_fold, squeeze_spaces
 from reelmart.llm.exact_dedup import exact_duplicates
+from reelmart.llm.katz import train_katz
+from reelmart.llm.line_dedup import dedup_lines
+from reelmart.llm.merging import CompiledEncoder
 from reelmart.llm.near_dedup import near_duplicates
+from reelmart.llm.packing import pack_pieces, token_pieces
+from reelmart.llm.quality_rules import apply_quality_rules
+from reelmart.llm.secret_scan import DETECTORS, scan_secrets
 from reelmart.llm.substring_dedup import remove_repeated_passages
 
 # A document is taken to be good from this score on. Losing a good one is the worse mistake.
 QUALITY_THRESHOLD = 0.3
-# The fold, and the number of folds, whose labels the classifier never sees.
+# The fold, and the number of folds, that each model never learns from.
 QUALITY_TEST_FOLD = (0, 5)
+LANGUAGE_TEST_FOLD = (2, 7)
+# What the trained model reads: its vocabulary, its context length and the id after each document.
+VOCABULARY_FILE = "byte_bpe_50k.json"
+SEQUENCE_TOKENS = 1024
+END_ID = 2
 
 
 def read_documents(spark: SparkSession, source_dir: str) -> DataFrame:
     return spark.read.parquet(join(source_dir, "documents.parquet"))
 
 
+def read_tokenizer(spark: SparkSession, folder: str | None = None) -> ByteLevelBpe:
+    """The vocabulary in a folder, by default the one that ``TOKENIZER_DIR`` names."""
+    return ByteLevelBpe.read(spark, join(folder or os.environ["TOKENIZER_DIR"], VOCABULARY_FILE))
+
+
+def sequence_layout(docs: DataFrame) -> DataFrame:
+    """Where each piece of the documents lies in the training sequences, and its ids' checksum."""
+    tokenizer = replace(read_tokenizer(docs.sparkSession), encoder=CompiledEncoder)
+    pieces = token_pieces(docs, tokenizer, END_ID, SEQUENCE_TOKENS)
+    return pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), SEQUENCE_TOKENS)
+
+
 def quality_classifier(docs: DataFrame, source_dir: str) -> QualityClassifier:
     """The classifier that the folder's ``labels`` teach, apart from the test fold."""
     labels = docs.sparkSession.read.parquet(join(source_dir, "labels.parquet"))
@@ -45,6 +71,21 @@ def quality_scores(spark: SparkSession, source_dir: str) -> DataFrame:
     return scored.withColumn("predicted", (F.col("score") >= QUALITY_THRESHOLD).cast("int"))
 
 
+def language_model_scores(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each document's log probability under a Katz model of all documents outside a test fold."""
+    docs, held_out = read_documents(spark, source_dir), in_fold(*LANGUAGE_TEST_FOLD)
+    model = train_katz(docs.where(~held_out))
+    return model.score(docs).select(
+        "doc_id",
+        held_out.alias("held_out"),
+        "n_tokens",
+        "n_known",
+        F.lit(model.summary.token_count).cast("long").alias("train_tokens"),
+        "base_score",
+        "score",
+    )
+
+
 def exact_duplicate_groups(spark: SparkSession, source_dir: str) -> DataFrame:
     """Each document's group of equal texts, and the digest of the text that they share."""
     texts = document_texts(read_documents(spark, source_dir))
@@ -57,3 +98,54 @@ def repeated_passage_removal(spark: SparkSession, source_dir: str) -> DataFrame:
     cut = remove_repeated_passages(read_documents(spark, source_dir))
     digest = F.sha2(F.trim(squeeze_spaces(F.col("text"))), 256)
     return cut.select("doc_id", "n_words", "n_removed", digest.alias("kept_sha256"))
+
+
+def packed_sequences(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The layout of all documents in training sequences."""
+    return sequence_layout(read_documents(spark, source_dir))
+
+
+def repeated_line_removal(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How many lines each document loses to earlier ones, and a digest of the text left."""
+    cut = dedup_lines(read_documents(spark, source_dir))
+    return cut.select("doc_id", "n_lines", "n_dropped", F.sha2("text", 256).alias("kept_sha256"))
+
+
+def secret_findings(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each document's strong findings, counted and digested, and a list of all its findings."""
+
+    def listed(spans: Column) -> Column:
+        entries = F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"]))
+        return F.array_join(entries, ",")
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter(strong, lambda span: span["kind"] == kind)).cast("long")
+
+    strong = F.filter("spans", lambda span: span["strong"])
+    return scan_secrets(read_documents(spark, source_dir)).select(
+        "doc_id",
+        *(count(each.kind).alias(f"n_{each.kind}") for each in DETECTORS if each.strong),
+        F.sha2(listed(strong), 256).alias("base_sha256"),
+        listed(F.col("spans")).alias("spans"),
+    )
+
+
+def token_round_trip(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each document's number of tokens, and digests of its ids and of the text they decode to."""
+    tokenizer, ids = read_tokenizer(spark), F.col("ids")
+    encoded = tokenizer.encode(spark, F.col("text")).alias("ids")
+    return (
+        read_documents(spark, source_dir)
+        .select("doc_id", encoded)
+        .select(
+            "doc_id",
+            id_count(ids).alias("n_tokens"),
+            F.sha2(ids, 256).alias("ids_sha256"),
+            F.sha2(tokenizer.decode(spark, ids), 256).alias("decoded_sha256"),
+        )
+    )
+
+
+def quality_rule_verdicts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each document's measures and verdict, against language profiles of the whole table."""
+    return apply_quality_rules(read_documents(spark, source_dir))

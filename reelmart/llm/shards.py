@@ -89,7 +89,7 @@ def pack(records: np.ndarray, bits: int) -> pa.RecordBatch:
     for start, size in zip(starts.tolist(), sizes.tolist()):
         part = records[:, start : start + size].copy()
         part[0, 1:] = np.diff(part[0])
-        payloads.append(compressor.compress(_byte_planes(part)))
+        payloads.append(compressor.compress(byte_planes(part)))
     return pa.record_batch(
         {"shard": shards[starts].view(np.int64), "payload": pa.array(payloads, pa.binary())}
     )
@@ -100,17 +100,17 @@ def unpack(packets: pa.Table, fields: int) -> np.ndarray:
     decompressor = zstandard.ZstdDecompressor()
     parts = [np.empty((fields, 0), np.uint64)]
     for payload in packets["payload"]:
-        part = _from_byte_planes(decompressor.decompress(payload.as_py()), fields)
+        part = from_byte_planes(decompressor.decompress(payload.as_py()), fields)
         np.cumsum(part[0], out=part[0])
         parts.append(part)
     return np.concatenate(parts, axis=1)
 
 
-def _byte_planes(records: np.ndarray) -> bytes:
+def byte_planes(records: np.ndarray) -> bytes:
     """All first bytes of a field, then all second bytes, and so on: small numbers leave zeros."""
     return records.view(np.uint8).reshape(len(records), -1, 8).transpose(0, 2, 1).tobytes()
 
 
-def _from_byte_planes(content: bytes, fields: int) -> np.ndarray:
+def from_byte_planes(content: bytes, fields: int) -> np.ndarray:
     planes = np.frombuffer(content, np.uint8).reshape(fields, 8, -1)
     return planes.transpose(0, 2, 1).copy().view(np.uint64).reshape(fields, -1)

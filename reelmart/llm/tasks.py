@@ -80,6 +80,20 @@ def list_array(values: np.ndarray | pa.Array, sizes: np.ndarray) -> pa.ListArray
     return pa.ListArray.from_arrays(np.r_[0, np.cumsum(sizes)].astype(np.int32), values)
 
 
+def binary_parts(values: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The bytes of all strings or byte strings in a row, and the offsets that divide them."""
+    values = values.cast(pa.binary()).fill_null(b"")
+    _, offsets, content = values.buffers()
+    offsets = np.frombuffer(offsets, np.int32, len(values) + 1, values.offset * 4)
+    return np.frombuffer(content or b"", np.uint8)[offsets[0] : offsets[-1]], offsets - offsets[0]
+
+
+def binary_array(content: np.ndarray, offsets: np.ndarray) -> pa.BinaryArray:
+    """The reverse of :func:`binary_parts`. The bytes are not copied."""
+    buffers = [None, pa.py_buffer(offsets.astype(np.int32)), pa.py_buffer(content)]
+    return pa.Array.from_buffers(pa.binary(), len(offsets) - 1, buffers)
+
+
 def _cuts(values: pa.Array, block_bytes: int) -> Iterator[slice]:
     """Ranges of rows of about equal size. None exceeds the limit by more than one value."""
     sizes = pc.binary_length(values).fill_null(0).to_numpy()
