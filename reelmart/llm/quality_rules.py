@@ -8,6 +8,7 @@ Everything is built from Spark's own functions, and no text is shuffled unless t
 languages than can be broadcast.
 """
 
+from collections.abc import Callable
 from dataclasses import dataclass
 from math import log
 
@@ -33,6 +34,8 @@ SYMBOLS = "#*$%&|<>"
 # The words that a language is known by are short, and made of letters.
 MAX_COMMON_WORD_CHARS = 5
 REPEAT_WINDOW = 3
+# Enough for the index of any word, since a text has fewer than 2**31 bytes.
+PLACE_BITS = 30
 
 
 @dataclass(frozen=True)
@@ -114,6 +117,7 @@ def apply_quality_rules(
         lookup(texts, profiles, "lang", "left", row_id="doc_id")
         .withColumn("spaced", _with_plain_spaces(F.col("text")))
         .withColumn("words", F.array_remove(F.split("spaced", " "), ""))
+        .withColumn("window_keys", _window_keys(words))
         .withColumns(
             {
                 "n_words": n_words,
@@ -121,7 +125,7 @@ def apply_quality_rules(
                 "word_chars": F.length(F.array_join(words, "")).cast("long"),
                 "n_symbols": _count_of(F.col("text"), SYMBOLS),
                 "n_dup_lines": _duplicate_lines(F.col("text")),
-                "n_repeat_words": _repeated_words(words),
+                "n_repeat_words": _repeated_words(words, F.col("window_keys")),
                 "class_counts": _class_counts(F.col("spaced")),
                 "word_counts": _with_rest(_word_counts(words, F.col("common_words")), n_words),
             }
@@ -233,17 +237,39 @@ def _duplicate_lines(text: Column) -> Column:
     return array_sum(neighbours(F.sort_array(lines), lambda a, b: (a == b).cast("int")))
 
 
-def _repeated_words(words: Column) -> Column:
-    """Windows are sorted by a 64-bit hash, which brings equal ones together in n log n steps."""
+def _window_keys(words: Column) -> Column:
+    """For each word, a hash of the window from there and its place, in one number and sorted.
 
-    def window(_: Column, place: Column) -> Column:
-        key = F.xxhash64(*(words[place + step] for step in range(REPEAT_WINDOW)))
-        return F.struct(key.alias("key"), place.alias("place"))
+    Numbers sort many times faster than texts, and leave only a few windows to be compared.
+    """
+
+    def of_windows(hashes: Column) -> Column:
+        windows = hashes
+        for step in range(1, REPEAT_WINDOW):
+            later = F.slice(hashes, step + 1, F.size(hashes))
+            windows = F.zip_with(windows, later, lambda start, word: F.xxhash64(start, word))
+        return windows
+
+    hashed = let(F.transform(words, lambda word: F.xxhash64(word)), of_windows)
+    keys = F.transform(hashed, lambda key, place: F.shiftleft(key, PLACE_BITS).bitwiseOR(place))
+    return F.sort_array(keys)
+
+
+def _repeated_words(words: Column, window_keys: Column) -> Column:
+    """The words in windows that occur twice. Windows cut short by the end equal no other."""
+
+    def twins(ordered: Column, alike: Callable[[Column, Column], Column]) -> Column:
+        later = F.slice(ordered, 2, F.size(ordered))
+        pairs = F.zip_with(ordered, later, lambda a, b: F.when(alike(a, b), F.array(a, b)))
+        return F.flatten(F.array_compact(pairs))
 
-    def places_if_equal(a: Column, b: Column) -> Column:
-        return F.when(a["key"] == b["key"], F.array(a["place"], b["place"]))
+    def spelled_out(key: Column) -> Column:
+        place = key.bitwiseAND(2**PLACE_BITS - 1).cast("int")
+        window = F.concat_ws(" ", *(F.get(words, place + step) for step in range(REPEAT_WINDOW)))
+        return F.struct(window.alias("window"), place.alias("place"))
 
-    firsts = F.slice(words, 1, F.greatest(F.size(words) - REPEAT_WINDOW + 1, F.lit(0)))
-    twins = neighbours(F.sort_array(F.transform(firsts, window)), places_if_equal)
-    places = F.array_append(F.sort_array(F.flatten(F.array_compact(twins))), F.size(words))
+    suspects = twins(window_keys, lambda a, b: F.shiftright(a.bitwiseXOR(b), PLACE_BITS) == 0)
+    windows = F.sort_array(F.transform(F.array_distinct(suspects), spelled_out))
+    repeated = let(windows, lambda ordered: twins(ordered, lambda a, b: a["window"] == b["window"]))
+    places = F.array_append(F.sort_array(repeated["place"]), F.size(words))
     return array_sum(neighbours(places, lambda a, b: F.least(b - a, F.lit(REPEAT_WINDOW))))
