@@ -9,18 +9,11 @@ from reelmart.functions.numbers import clamp
 from reelmart.models.ratings import DAMPING, HIGHEST_RATING, LOWEST_RATING
 from reelmart.models.splits import TRAIN
 from reelmart.operators.joins import lookup, measured
+from reelmart.runtime.scratch import materialize
 
-# Each feature, with the step that it is rounded to for fitting. Entries that are then alike are
-# counted, so the regression iterates over a bounded grid however long the diary is.
-FEATURE_STEPS = {
-    "own_stars": 0.1,
-    "unrated": 1.0,
-    "member_likes": 0.1,
-    "member_stars": 0.25,
-    "film_likes": 0.1,
-    "film_stars": 0.25,
-}
-FITTING_STEPS = 10
+FEATURES = ["own_stars", "unrated", "member_likes", "member_stars", "film_likes", "film_stars"]
+# The fit ends when a step improves it by less than this share.
+TOLERANCE = 1e-6
 RIDGE_PENALTY = 0.001
 
 
@@ -79,14 +72,10 @@ def _mean_of_others(own: Column, total: Column, count: Column) -> Column:
 
 
 def _fit_probability(training: DataFrame) -> Column:
-    """Fit a logistic regression, and return it as an expression over the features."""
-    cell = ((F.rint(F.col(name) / step) * step).alias(name) for name, step in FEATURE_STEPS.items())
-    grid = training.groupBy("label", *cell).count()
-    vectors = VectorAssembler(inputCols=list(FEATURE_STEPS), outputCol="features").transform(grid)
-    regression = LogisticRegression(
-        weightCol="count", maxIter=FITTING_STEPS, regParam=RIDGE_PENALTY
-    )
-    model = regression.fit(vectors)
-    weights = zip(FEATURE_STEPS, model.coefficients.toArray().tolist(), strict=True)
+    """Fit a logistic regression to all rows, and return it as an expression over the features."""
+    examples = materialize(training.select("label", *FEATURES), "like-features")
+    vectors = VectorAssembler(inputCols=FEATURES, outputCol="features").transform(examples)
+    model = LogisticRegression(tol=TOLERANCE, regParam=RIDGE_PENALTY).fit(vectors)
+    weights = zip(FEATURES, model.coefficients.toArray().tolist(), strict=True)
     log_odds = model.intercept + sum(F.col(name) * weight for name, weight in weights)
     return 1 / (1 + F.exp(-log_odds))

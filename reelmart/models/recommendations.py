@@ -6,11 +6,11 @@ leads to has its share alone, so the exact top of the list lies among the films
 to and the most popular that the member has not logged. Nothing else needs a score.
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelmart.operators.joins import lookup, stack
-from reelmart.operators.ranking import number_rows, top_per_group
+from reelmart.operators.ranking import number_rows, number_within_groups, top_per_group
 from reelmart.runtime.scratch import materialize
 
 # Two films are neighbours if they are at most this many places apart in a member's diary.
@@ -20,8 +20,6 @@ NEIGHBOURHOOD = 3
 MIN_SUPPORT = 2
 MIN_CONFIDENCE = 0.02
 UNSEEN_NEIGHBOURS = 20
-# A longer diary is dealt into strands of about this many films, which are read in parallel.
-STRAND_LENGTH = 10_000
 
 
 def recommend_films(diary: DataFrame, count: int = 10) -> DataFrame:
@@ -57,21 +55,26 @@ def recommend_films(diary: DataFrame, count: int = 10) -> DataFrame:
     return best.select("user_id", "position", "film_id", "score")
 
 
-def _rules(histories: DataFrame) -> DataFrame:
-    """The ``confidence`` with which each film leads to a ``neighbour``."""
-    strand = F.pmod(F.hash("entry"), F.ceil(F.col("length") / STRAND_LENGTH))
-    in_diary = Window.partitionBy("user_id", strand).orderBy("entry")
-    following = (F.lead("rank", step).over(in_diary) for step in range(1, NEIGHBOURHOOD + 1))
-    both_ways = F.expr("stack(2, earlier, later, later, earlier) AS (rank, neighbour)")
-    sightings = (
-        histories.select(F.col("rank").alias("earlier"), F.array(*following).alias("following"))
-        .select("earlier", F.explode("following").alias("later"))
-        .dropna()
-        .select(both_ways)
+def neighbouring_films(histories: DataFrame) -> DataFrame:
+    """The ``support`` of each ``rank`` and ``neighbour``: the diaries that hold them close by.
+
+    Neighbours find each other by their places, so no diary has to fit into one task.
+    """
+    diaries = histories.select("user_id", "entry", "rank")
+    placed = number_within_groups(diaries, ["user_id"], ["entry"], "place")
+    ahead = F.explode(F.sequence(F.col("place") + 1, F.col("place") + NEIGHBOURHOOD))
+    earlier = placed.select("user_id", F.col("rank").alias("earlier"), ahead.alias("place"))
+    return (
+        earlier.join(placed, ["user_id", "place"])
+        .selectExpr("stack(2, earlier, rank, rank, earlier) AS (rank, neighbour)")
         .groupBy("rank", "neighbour")
         .agg(F.count("*").alias("support"))
     )
-    sightings = materialize(sightings, "neighbours")
+
+
+def _rules(histories: DataFrame) -> DataFrame:
+    """The ``confidence`` with which each film leads to a ``neighbour``."""
+    sightings = materialize(neighbouring_films(histories), "neighbours")
     totals = sightings.groupBy("rank").agg(F.sum("support").alias("total"))
     confidence = (F.col("support") / (F.col("total") + UNSEEN_NEIGHBOURS)).alias("confidence")
     rules = (

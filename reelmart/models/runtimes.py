@@ -1,62 +1,79 @@
-"""Estimating a film's runtime from its genres and language."""
+"""Estimating a film's runtime from its genres and language.
 
-from pyspark.ml import Pipeline
-from pyspark.ml.feature import CountVectorizer, Normalizer, VectorAssembler
-from pyspark.ml.regression import LinearRegression
-from pyspark.sql import DataFrame
+A runtime is the overall mean, plus the effect of the film's language, plus the mean effect of its
+genres. The effects are rows of a table, so there may be any number of genres and languages.
+"""
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelmart.functions.numbers import clamp
 from reelmart.models.splits import TRAIN
+from reelmart.operators.joins import JoinStrategy, lookup
 from reelmart.runtime.scratch import materialize
 
-# Genre ids are folded into this many features, which also bounds each film's list of them.
-GENRE_FEATURES = 509
-LANGUAGE_FEATURES = 256
-# Shared among the training films, so that a small catalogue is held closer to its mean.
-RIDGE_PENALTY = 1500
+# Effects are pulled toward zero as if each had this many more films, all of them average.
+DAMPING = 5
+# Languages and genres move at once. Each goes only this share of its way, or they would overshoot.
+STEP = 0.8
 # Training runtimes are limited to these quantiles, so that a typing error cannot tilt the fit.
 OUTLIER_QUANTILES = [0.01, 0.99]
 
 
-def predict_runtimes(films: DataFrame, film_genres: DataFrame) -> DataFrame:
-    """A ``predicted_runtime`` for every film, learned from those whose ``split`` is train.
+def predict_runtimes(films: DataFrame, film_genres: DataFrame, sweeps: int = 5) -> DataFrame:
+    """A ``predicted_runtime`` for every film, learned from those whose ``split`` is train."""
+    training = films.where(F.col("split") == TRAIN)
+    described = films.select("film_id", "split", "runtime")
+    limits = training.agg(F.percentile_approx("runtime", OUTLIER_QUANTILES)).first()[0]
+    if limits is None:
+        return described.withColumn("predicted_runtime", F.lit(None).cast("double"))
+
+    minutes = clamp(F.col("runtime"), *limits)
+    mean = training.agg(F.avg(minutes)).first()[0]
+    targets = training.select("film_id", (minutes - mean).alias("target"))
+    traits = materialize(_traits(films, film_genres), "film-traits")
+    effects = _fit_effects(traits, targets, sweeps)
+    predicted = F.greatest(mean + F.col("explained"), F.lit(0.0)).alias("predicted_runtime")
+    explained = _explained(lookup(traits, effects, "trait", "left"))
+    return described.join(explained, "film_id").select(*described.columns, predicted)
+
 
-    The model is a ridge regression, solved from one pass over the films.
+def _traits(films: DataFrame, film_genres: DataFrame) -> DataFrame:
+    """Each film's language and genres. The ``weight`` of its genres adds up to 1.
+
+    Having no language, or no genre, is a trait like any other.
     """
-    genre = F.pmod("genre_id", F.lit(GENRE_FEATURES)).cast("string")
-    genres = film_genres.groupBy("film_id").agg(F.collect_set(genre).alias("genres"))
-    language = F.coalesce(F.lower(F.trim("original_language")), F.lit(""))
-    described = films.join(genres, "film_id", "left").select(
-        "film_id",
-        "split",
-        "runtime",
-        F.coalesce("genres", F.array(F.lit("none"))).alias("genres"),
-        F.array(language).alias("language"),
-    )
-    described = materialize(described, "film-features")
-    training = described.where(F.col("split") == TRAIN)
-
-    size, limits = training.agg(
-        F.count("*"), F.percentile_approx("runtime", OUTLIER_QUANTILES)
-    ).first()
-    if size == 0:
-        predicted, minutes = described, F.lit(None).cast("double")
-    else:
-        label = clamp(F.col("runtime"), *limits)
-        model = _regression(RIDGE_PENALTY / size).fit(training.withColumn("label", label))
-        predicted, minutes = model.transform(described), F.greatest("prediction", F.lit(0.0))
-    return predicted.select("film_id", "split", "runtime", minutes.alias("predicted_runtime"))
-
-
-def _regression(penalty: float) -> Pipeline:
-    """Genres enter both as flags and as shares: a sole genre says more than one among five."""
-    return Pipeline(
-        stages=[
-            CountVectorizer(inputCol="genres", outputCol="flags"),
-            Normalizer(inputCol="flags", outputCol="shares", p=1.0),
-            CountVectorizer(inputCol="language", outputCol="spoken", vocabSize=LANGUAGE_FEATURES),
-            VectorAssembler(inputCols=["flags", "shares", "spoken"], outputCol="features"),
-            LinearRegression(solver="normal", regParam=penalty),
-        ]
+
+    def trait(kind: str, value: Column) -> Column:
+        return F.concat_ws(":", F.lit(kind), value).alias("trait")
+
+    weights = film_genres.groupBy("film_id").agg((1 / F.count("*")).alias("weight"))
+    linked = lookup(film_genres, weights, "film_id")
+    unlinked = films.join(weights, "film_id", "left_anti")
+    language = F.lower(F.trim("original_language"))
+    return (
+        linked.select("film_id", trait("genre", F.col("genre_id")), "weight")
+        .union(unlinked.select("film_id", F.lit("genre"), F.lit(1.0)))
+        .union(films.select("film_id", trait("language", language), F.lit(1.0)))
     )
+
+
+def _fit_effects(traits: DataFrame, targets: DataFrame, sweeps: int) -> DataFrame:
+    """Ridge regression by sweeps, each moving every effect by its films' mean residual."""
+    effects = traits.select("trait", F.lit(0.0).alias("effect")).distinct()
+    effects = materialize(effects, "effects")
+    by_trait = JoinStrategy.choose(traits, effects, "trait")
+    by_film = JoinStrategy.choose(traits, targets, "film_id")
+    effect, residual = F.max("effect"), F.col("target") - F.col("explained")
+    pull = F.sum(F.col("weight") * residual) - DAMPING * effect
+    moved = (effect + STEP * pull / (F.sum("weight") + DAMPING)).alias("effect")
+    for _ in range(sweeps):
+        valued = by_trait.join(traits, effects)
+        compared = by_film.join(valued, targets.join(_explained(valued), "film_id"))
+        effects = materialize(compared.groupBy("trait").agg(moved), "effects")
+    return effects
+
+
+def _explained(valued_traits: DataFrame) -> DataFrame:
+    total = F.zeroifnull(F.sum(F.col("weight") * F.col("effect")))
+    return valued_traits.groupBy("film_id").agg(total.alias("explained"))

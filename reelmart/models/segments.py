@@ -1,16 +1,25 @@
-"""Clustering members by the genres that they log."""
+"""Clustering members by the genres that they log.
 
-from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame
+This is k-means on rows of member, genre and share. Profiles are never laid out as vectors, and
+the means are a table with a row per genre, so there may be any number of genres.
+"""
+
+from dataclasses import dataclass
+from itertools import combinations
+
+import numpy as np
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reelmart.operators.joins import lookup
+from reelmart.operators.joins import JoinStrategy, lookup
 from reelmart.runtime.scratch import materialize
 
-# The commonest genres get an axis each for clustering. Any others share those axes by hash.
-MAX_AXES = 256
-FITTING_STEPS = 20
+# From one seed per segment, k-means often splits one taste and lumps two others together. So it
+# starts with more, and after a few steps merges the clusters that are most alike.
+SEEDS_PER_SEGMENT = 5
+STEPS_BEFORE_MERGING = 3
+# It ends when a step takes less than this share off the sum of squared distances.
+TOLERANCE = 0.002
 
 
 def taste_segments(diary: DataFrame, film_genres: DataFrame, segments: int = 6) -> DataFrame:
@@ -21,52 +30,115 @@ def taste_segments(diary: DataFrame, film_genres: DataFrame, segments: int = 6)
     logged = diary.select("user_id", "film_id").dropna().distinct()
     linked = lookup(logged, film_genres, "film_id", skew_of=diary)
     links = materialize(linked.groupBy("user_id", "genre_id").count(), "genre-links")
-    members = materialize(_cluster(links, segments), "segments")
-    distances = _distances_to_means(links, members)
-    return members.join(distances, "user_id")
-
-
-def _cluster(links: DataFrame, segments: int) -> DataFrame:
-    totals = links.groupBy("genre_id").agg(F.sum("count").alias("total"))
-    commonest = totals.orderBy(F.desc("total"), "genre_id").take(MAX_AXES)
-    genre_links = F.sum("count").alias("genre_links")
-    if not commonest:
-        return links.groupBy("user_id").agg(genre_links, F.lit(0).alias("segment"))
-
-    own_axis = F.array_position(F.lit([row.genre_id for row in commonest]), F.col("genre_id")) - 1
-    shared_axis = F.pmod(F.hash("genre_id"), F.lit(len(commonest)))
-    shares = [
-        F.zeroifnull(F.sum(F.when(F.col("axis") == axis, F.col("count")))) / F.sum("count")
-        for axis in range(len(commonest))
-    ]
-    profiles = (
-        links.withColumn("axis", F.when(own_axis >= 0, own_axis).otherwise(shared_axis))
-        .groupBy("user_id")
-        .agg(genre_links, array_to_vector(F.array(*shares)).alias("features"))
+    members = links.groupBy("user_id").agg(F.sum("count").alias("genre_links"))
+    if links.isEmpty():
+        return members.withColumns({"segment": F.lit(0), "distance": F.lit(0.0)})
+
+    profiles = _Profiles(links, members)
+    clusters = profiles.clusters(profiles.seeds(segments * SEEDS_PER_SEGMENT))
+    for _ in range(STEPS_BEFORE_MERGING):
+        clusters = profiles.step(clusters)
+    clusters = profiles.clusters(clusters.merged_into(segments))
+    while len((moved := profiles.step(clusters)).labels) == len(clusters.labels):
+        gain, clusters = moved.explained - clusters.explained, moved
+        if gain <= TOLERANCE * abs(profiles.squared_length - clusters.explained):
+            break
+
+    segment = (F.array_position(F.lit(clusters.labels), F.col("label")) - 1).cast("int")
+    distance = F.sqrt(F.greatest(F.col("squared_distances")[segment], F.lit(0.0)))
+    return (
+        profiles.distances(clusters)
+        .join(clusters.members, "user_id")
+        .select("user_id", "genre_links", segment.alias("segment"), distance.alias("distance"))
     )
-    profiles = materialize(profiles, "taste-profiles")
-    clustering = KMeans(k=segments, maxIter=FITTING_STEPS, seed=0, predictionCol="segment")
-    return clustering.fit(profiles).transform(profiles).drop("features")
 
 
-def _distances_to_means(links: DataFrame, members: DataFrame) -> DataFrame:
-    """Exact distances over all genres, from the genres that each member has.
+@dataclass(frozen=True)
+class _Clusters:
+    """Members with a ``label``. All arrays are in the order of the ``labels`` that are in use.
 
-    The genres that a member lacks contribute what is left of the mean's squared length.
+    Attributes:
+        means: Each genre with its share in the clusters' mean profiles.
+        products: The dot product of every two mean profiles.
     """
-    shares = lookup(links, members, "user_id").select(
-        "user_id", "segment", "genre_id", (F.col("count") / F.col("genre_links")).alias("share")
-    )
-    sizes = members.groupBy("segment").agg(F.count("*").alias("size"))
-    sums = shares.groupBy("segment", "genre_id").agg(F.sum("share").alias("sum"))
-    means = lookup(sums, sizes, "segment").withColumn("mean", F.col("sum") / F.col("size"))
-    means = materialize(means.select("segment", "genre_id", "mean"), "segment-means")
-    lengths = means.groupBy("segment").agg(F.sum(F.col("mean") ** 2).alias("squared_length"))
-
-    logged_part = F.sum((F.col("share") - F.col("mean")) ** 2)
-    lacking_part = F.greatest(F.max("squared_length") - F.sum(F.col("mean") ** 2), F.lit(0.0))
-    return (
-        lookup(shares, lookup(means, lengths, "segment"), ["segment", "genre_id"])
-        .groupBy("user_id")
-        .agg(F.sqrt(logged_part + lacking_part).alias("distance"))
-    )
+
+    members: DataFrame
+    labels: list[int]
+    sizes: np.ndarray
+    means: DataFrame
+    products: np.ndarray
+
+    @property
+    def explained(self) -> float:
+        """What the means take off the sum of the profiles' squared lengths."""
+        return float(self.sizes @ self.products.diagonal())
+
+    def merged_into(self, count: int) -> DataFrame:
+        """The members relabelled by Ward's rule: merge the two clusters that it costs least to."""
+
+        def cost(pair: tuple[int, int]) -> float:
+            one, other = (self.sizes * (groups == group) for group in pair)
+            gap = one / one.sum() - other / other.sum()
+            return gap @ self.products @ gap / (1 / one.sum() + 1 / other.sum())
+
+        groups = np.arange(len(self.labels))
+        while len(remaining := np.unique(groups)) > count:
+            kept, absorbed = min(combinations(remaining, 2), key=cost)
+            groups[groups == absorbed] = kept
+        relabel = F.map_from_arrays(F.lit(self.labels), F.lit(groups.tolist()))
+        return self.members.withColumn("label", relabel[F.col("label")])
+
+
+class _Profiles:
+    """The members' shares of genres, and the passes that k-means makes over them."""
+
+    def __init__(self, links: DataFrame, members: DataFrame) -> None:
+        self._by_member = JoinStrategy.choose(links, members, "user_id")
+        share = F.col("count") / F.col("genre_links")
+        shares = self._by_member.join(links, members).withColumn("share", share)
+        self._shares = materialize(shares, "taste-profiles")
+        self.squared_length = self._shares.agg(F.sum(F.col("share") ** 2)).first()[0]
+
+    def seeds(self, count: int) -> DataFrame:
+        """Up to ``count`` members with different profiles, each with a label of their own."""
+        lot = F.bit_xor(F.xxhash64("genre_id", "share")).alias("lot")
+        drawn = self._shares.groupBy("user_id").agg(lot).groupBy("lot").min("user_id")
+        chosen = F.lit([user_id for _, user_id in drawn.orderBy("lot").take(count)])
+        numbered = F.posexplode(chosen.cast("array<bigint>")).alias("label", "user_id")
+        return self._shares.sparkSession.range(1, numPartitions=1).select(numbered)
+
+    def clusters(self, members: DataFrame) -> _Clusters:
+        sizes = dict(sorted(members.groupBy("label").count().collect()))
+        parts = [F.when(F.col("label") == label, F.col("share") / n) for label, n in sizes.items()]
+        by_genre = self._by_member.join(self._shares, members).groupBy("genre_id")
+        means = materialize(by_genre.agg(_sums(parts).alias("means")), "taste-means")
+        each = means.select("means", F.posexplode("means").alias("index", "share"))
+        products = sorted(each.groupBy("index").agg(_dot_products(len(sizes))).collect())
+        matrix = np.array([row for _, row in products])
+        return _Clusters(members, list(sizes), np.array(list(sizes.values())), means, matrix)
+
+    def distances(self, clusters: _Clusters) -> DataFrame:
+        """Each member's ``squared_distances`` to all means."""
+        with_means = lookup(self._shares, clusters.means, "genre_id", "left", row_id="user_id")
+        sums = with_means.groupBy("user_id", "genre_links").agg(
+            F.sum(F.col("share") ** 2).alias("own"),
+            _dot_products(len(clusters.labels)).alias("products"),
+        )
+        lengths = F.lit(clusters.products.diagonal().tolist())
+        squared = F.zip_with("products", lengths, lambda dot, mean: F.col("own") - 2 * dot + mean)
+        return sums.withColumn("squared_distances", squared)
+
+    def step(self, clusters: _Clusters) -> _Clusters:
+        """Move every member to the nearest mean. Rounding keeps equal profiles together."""
+        rounded = F.col("squared_distances").cast("array<float>")
+        nearest = F.array_position(rounded, F.array_min(rounded)).cast("int")
+        members = self.distances(clusters).select("user_id", nearest.alias("label"))
+        return self.clusters(materialize(members, "taste-clusters"))
+
+
+def _dot_products(count: int) -> Column:
+    return _sums([F.col("share") * F.col("means")[index] for index in range(count)])
+
+
+def _sums(values: list[Column]) -> Column:
+    return F.array(*(F.zeroifnull(F.sum(value)) for value in values))

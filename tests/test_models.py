@@ -7,7 +7,9 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from reelmart.models.recommendations import recommend_films
+from reelmart.models.recommendations import neighbouring_films, recommend_films
+from reelmart.models.runtimes import predict_runtimes
+from reelmart.models.segments import taste_segments
 from reelmart.queries import learning
 from tests.messy_site import messy_site
 from tests.support import duck, frame, records, rows_of, write_extracts
@@ -32,6 +34,22 @@ def test_runtimes_beat_the_median(spark, source_dir):
     assert (test.runtime - test.predicted_runtime).abs().mean() < 0.8 * baseline
 
 
+def test_any_two_genres_and_the_rarest_of_many_languages_are_told_apart(spark):
+    languages = [number % 299 for number in range(17_940)] + [299] * 50
+    genres = [510 if film % 2 else 1 for film in range(len(languages))]
+    films = [
+        (film, "train", f"l{language}", 80 + 40 * (genre == 510) + 30 * (language == 299))
+        for film, (language, genre) in enumerate(zip(languages, genres, strict=True))
+    ]
+    predicted = predict_runtimes(
+        frame(spark, "film_id int, split string, original_language string, runtime int", films),
+        frame(spark, "film_id int, genre_id int", enumerate(genres)),
+    )
+    means = dict(predicted.groupBy("runtime").avg("predicted_runtime").collect())
+    assert (means[80], means[120]) == pytest.approx((80, 120), abs=1)
+    assert means[110] > 90
+
+
 def test_likes_rank_liked_entries_above_the_others(spark, source_dir):
     entries = learning.learned_liked_imputation(spark, source_dir).toPandas()
     assert len(entries) == len(fetch(source_dir, "FROM log_entries"))
@@ -82,6 +100,25 @@ def test_segments_are_tight_and_their_distances_exact(spark, source_dir):
     assert (own**2).sum() < 0.85 * ((profiles - profiles.mean()) ** 2).to_numpy().sum()
 
 
+def test_six_tastes_are_found_among_more_than_a_thousand_genres(spark):
+    draw = np.random.default_rng(0)
+    diary = [
+        (member, member % 6 * 220 + film)
+        for member in range(600)
+        for film in draw.choice(220, 28, replace=False).tolist()
+    ]
+    genres = spark.range(1320).selectExpr("id AS film_id", "id AS genre_id")
+    members = taste_segments(frame(spark, "user_id long, film_id long", diary), genres).toPandas()
+    assert len(set(zip(members.user_id % 6, members.segment, strict=True))) == 6
+    assert (members.distance**2).mean() < 0.9 * (1 / 28 - 1 / 1320)
+
+
+def test_neighbours_are_exact_in_a_diary_of_any_length(spark):
+    diary = spark.range(10_001).selectExpr("1 AS user_id", "id * 7 AS entry", "id AS rank")
+    apart = neighbouring_films(diary).selectExpr("abs(rank - neighbour) AS places")
+    assert rows_of(apart.groupBy("places").count()) == [(1, 20_000), (2, 19_998), (3, 19_996)]
+
+
 def test_recommendations_are_new_personal_and_as_good_as_the_chart(spark, source_dir):
     picks = learning.film_recommendations(spark, source_dir).toPandas().sort_values("position")
     diary = fetch(source_dir, "FROM log_entries").dropna(subset=["user_id", "film_id"])
