@@ -31,7 +31,9 @@ def calendar_attributes(day: Column) -> dict[str, Column]:
 
 def year_month(day: Column) -> Column:
     """The month as yyyy-mm, at a fraction of the cost of ``date_format`` for each row."""
-    return F.concat(F.lpad(F.year(day), 4, "0"), F.lit("-"), F.lpad(F.month(day), 2, "0"))
+    year = F.year(day)
+    digits = F.when(year.between(0, 999), F.lpad(year, 4, "0")).otherwise(year.cast("string"))
+    return F.concat(digits, F.lit("-"), F.lpad(F.month(day), 2, "0"))
 
 
 def hour_start(moment: Column) -> Column:
