@@ -4,12 +4,13 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelmart.functions.conditions import first_that_applies
-from reelmart.operators.joins import flag_known
-from reelmart.plans.calendar import on_calendar, watched_days
+from reelmart.operators.joins import flag_known, lookup
+from reelmart.plans.calendar import watched_days
 from reelmart.plans.cast import SLOTS, acting_credits
-from reelmart.plans.facts import with_fact_tests
+from reelmart.plans.facts import ENTRY_ID, with_fact_tests
 from reelmart.plans.films import genre_links
 from reelmart.reports.measures import entries, total, viewers
+from reelmart.runtime.scratch import materialize
 from reelmart.sources.site import FILMS, LOG_ENTRIES, MEMBERS, STUDIOS
 from reelmart.sources.table import Source
 
@@ -18,7 +19,7 @@ IN_SNAPSHOT = "in_snapshot"
 
 def load_attrition(source: Source) -> DataFrame:
     """For each year of entry, how many entries reach the snapshot and what stops the others."""
-    diary = source.read(LOG_ENTRIES).drop("review_id", "rating", "rewatch", "liked")
+    diary = source.read(LOG_ENTRIES)
     entry_fault = first_that_applies(
         {
             "no_member": ~F.col("has_member"),
@@ -63,22 +64,24 @@ def orphan_films(facts: DataFrame, source: Source) -> DataFrame:
 def calendar_gaps(source: Source) -> DataFrame:
     """The runs of days missing inside the calendar, and the diary entries that fall into them.
 
-    The missing days are listed, so that entries find their gap by equality. Like the calendar,
-    that list has at most one row per day.
+    Each day in the diary finds its gap by the calendar day before it. Missing days are never
+    listed, so the one sorted task sees just one row for each day that occurs in either table.
     """
-    next_day = F.lead("date").over(Window.orderBy("date"))
-    gaps = (
-        watched_days(source)
-        .select(
-            F.date_add("date", 1).alias("gap_start"),
-            F.date_sub(next_day, 1).alias("gap_end"),
-            (F.datediff(next_day, "date") - 1).alias("days"),
-        )
-        .where(F.col("days") > 0)
+    diary = source.read(LOG_ENTRIES)
+    marked = watched_days(source).select(F.col("date").alias("watched_date"), "date")
+    logged = diary.select("watched_date").dropna().distinct()
+    so_far = Window.orderBy("watched_date").rowsBetween(Window.unboundedPreceding, -1)
+    gap_start = F.date_add(F.max("date").over(so_far), 1)
+    days = marked.join(logged, "watched_date", "full").withColumn("gap_start", gap_start)
+    days = materialize(days.dropna(subset=["gap_start"]), "days")
+
+    gaps = days.where(F.col("date") > F.col("gap_start")).select(
+        "gap_start",
+        F.date_sub("date", 1).alias("gap_end"),
+        F.datediff("date", "gap_start").alias("days"),
     )
-    missing = gaps.select("gap_start", F.explode(F.sequence("gap_start", "gap_end")).alias("date"))
     losses = (
-        on_calendar(source.read(LOG_ENTRIES), missing)
+        lookup(diary, days.where(F.isnull("date")).drop("date"), "watched_date", row_id=ENTRY_ID)
         .groupBy("gap_start")
         .agg(F.count("*").alias("lost_entries"), viewers())
     )

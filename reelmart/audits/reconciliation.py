@@ -10,7 +10,8 @@ from reelmart.functions.conditions import first_that_applies
 from reelmart.operators.joins import stack_labelled
 from reelmart.operators.profile import column_differences
 from reelmart.plans.dimensions import Dimension
-from reelmart.plans.inbox import ENTRY_ID, compare_latest_versions
+from reelmart.plans.facts import ENTRY_ID
+from reelmart.plans.inbox import compare_latest_versions
 from reelmart.sources.table import Source
 
 

@@ -10,7 +10,7 @@ from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
-from reelmart.plans.tables import DIM_DATE, DIM_MEMBER, FACT_SNAPSHOT, WAREHOUSE_TABLES
+from reelmart.plans.tables import WAREHOUSE_TABLES
 from reelmart.registry import QUERIES, REPORTS
 from reelmart.reports.star import StoredStar
 from reelmart.runtime.session import build_session
@@ -18,8 +18,12 @@ from reelmart.sources.database import Database
 from reelmart.sources.extracts import AsOf, Extracts, extract_once
 from reelmart.sources.site import LOG_ENTRIES, WAREHOUSE_SOURCES
 from reelmart.sources.store import TableStore
+from reelmart.sources.table import Source
 from reelmart.streaming.delivery import catch_up, read_arrivals
-from reelmart.streaming.loads import fact_stream
+from reelmart.streaming.loads import diary_stream
+from reelmart.warehouse.corrections import correct_warehouse
+from reelmart.warehouse.history import MEMBER_HISTORY, record_member_versions
+from reelmart.warehouse.landing import publish_tables
 from reelmart.warehouse.run import run_warehouse
 
 TABLES = {table.name: table for table in WAREHOUSE_TABLES}
@@ -28,7 +32,7 @@ OPTIONS = {
     "report": {"choices": REPORTS},
     "query": {"choices": QUERIES, "metavar": "query", "help": "a name from the queries command"},
     "table": {"choices": TABLES},
-    "--source": {"required": True, "help": "a folder of Parquet extracts; for run, or a JDBC URL"},
+    "--source": {"required": True, "help": "a folder of Parquet extracts or, to load, a JDBC URL"},
     "--staging": {"required": True, "help": "where the uncleaned tables are kept"},
     "--warehouse": {"required": True, "help": "where the star schema is kept"},
     "--export": {"required": True, "help": "where the CSV folder goes"},
@@ -45,31 +49,37 @@ OPTIONS = {
 def run(options: Namespace) -> None:
     """Load or refresh the warehouse and its CSV export."""
     spark, run_date = build_session(), options.run_date or date.today()
-    if options.source.startswith("jdbc:"):
-        database = _database(spark, options.source, options.jdbc_properties)
-        source = extract_once(database, WAREHOUSE_SOURCES)
-    else:
-        source = Extracts(spark, options.source).verified(WAREHOUSE_SOURCES)
+    source = _source(spark, options)
     visible = AsOf(source, run_date) if options.backfill else source
-    staging, warehouse = TableStore(spark, options.staging), TableStore(spark, options.warehouse)
-    print(json.dumps(run_warehouse(visible, staging, warehouse, options.export, run_date)))
+    print(json.dumps(run_warehouse(visible, *_stores(spark, options), options.export, run_date)))
+
+
+def correct(options: Namespace) -> None:
+    """Carry edited and deleted members and films through the warehouse and its export."""
+    spark, run_date = build_session(), options.run_date or date.today()
+    source, stores = _source(spark, options), _stores(spark, options)
+    print(json.dumps(correct_warehouse(source, *stores, options.export, run_date)))
+
+
+def history(options: Namespace) -> None:
+    """Record the members' changes since the last extract as versions, dated the run date."""
+    spark, run_date = build_session(), options.run_date or date.today()
+    source, warehouse = _source(spark, options), TableStore(spark, options.warehouse)
+    print(json.dumps({MEMBER_HISTORY.name: record_member_versions(source, warehouse, run_date)}))
 
 
 def stream(options: Namespace) -> None:
-    """Add the diary entries that have arrived since the last call to the fact table."""
-    spark = build_session()
-    warehouse = TableStore(spark, options.warehouse)
+    """Add the diary entries that have arrived since the last call to the warehouse."""
+    spark, run_date = build_session(), options.run_date or date.today()
     entries = read_arrivals(spark, LOG_ENTRIES, options.arrivals)
-    writer = fact_stream(entries, warehouse, warehouse.read(DIM_MEMBER), warehouse.read(DIM_DATE))
-    catch_up(writer, options.checkpoint)
+    catch_up(diary_stream(entries, *_stores(spark, options), run_date), options.checkpoint)
 
 
 def publish(options: Namespace) -> None:
-    """Add the snapshot's new rows to a table of the same name in a relational database."""
+    """Add the warehouse's new rows to tables of the same names in a relational database."""
     spark = build_session()
-    snapshot = TableStore(spark, options.warehouse).read(FACT_SNAPSHOT)
     database = _database(spark, options.database, options.jdbc_properties)
-    print(json.dumps({FACT_SNAPSHOT.name: database.insert_absent(FACT_SNAPSHOT, snapshot)}))
+    print(json.dumps(publish_tables(TableStore(spark, options.warehouse), database)))
 
 
 def compact(options: Namespace) -> None:
@@ -81,8 +91,7 @@ def compact(options: Namespace) -> None:
 
 def report(options: Namespace) -> None:
     """Compute a report from a stored warehouse."""
-    spark = build_session()
-    star = StoredStar(TableStore(spark, options.staging), TableStore(spark, options.warehouse))
+    star = StoredStar(*_stores(build_session(), options))
     _deliver(REPORTS[options.report](star), options.output)
 
 
@@ -98,7 +107,9 @@ def queries(_: Namespace) -> None:
 
 COMMANDS = {
     run: "--source --staging --warehouse --export --run-date --backfill --jdbc-properties",
-    stream: "--arrivals --warehouse --checkpoint",
+    correct: "--source --staging --warehouse --export --run-date --jdbc-properties",
+    history: "--source --warehouse --run-date --jdbc-properties",
+    stream: "--arrivals --staging --warehouse --checkpoint --run-date",
     publish: "--warehouse --database --jdbc-properties",
     compact: "table --warehouse",
     report: "report --staging --warehouse --output",
@@ -122,6 +133,17 @@ def main(arguments: Sequence[str] | None = None) -> None:
     options.command(options)
 
 
+def _source(spark: SparkSession, options: Namespace) -> Source:
+    if options.source.startswith("jdbc:"):
+        database = _database(spark, options.source, options.jdbc_properties)
+        return extract_once(database, WAREHOUSE_SOURCES)
+    return Extracts(spark, options.source).verified(WAREHOUSE_SOURCES)
+
+
+def _stores(spark: SparkSession, options: Namespace) -> tuple[TableStore, TableStore]:
+    return TableStore(spark, options.staging), TableStore(spark, options.warehouse)
+
+
 def _database(spark: SparkSession, url: str, properties: Path | None) -> Database:
     return Database(spark, url, json.loads(properties.read_text()) if properties else {})
 

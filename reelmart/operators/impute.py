@@ -40,9 +40,9 @@ class FillRules:
         )
         return {**measured["mode"], **measured["median"], **self.constant}
 
-    def apply(self, rows: DataFrame) -> DataFrame:
-        """Fill the rows from their own statistics."""
-        return fill_nulls(rows, self.fill_values(rows))
+    def apply(self, rows: DataFrame, among: DataFrame | None = None) -> DataFrame:
+        """Fill the rows from their own statistics, or from those of a table they are among."""
+        return fill_nulls(rows, self.fill_values(rows if among is None else among))
 
 
 def modes(rows: DataFrame, columns: Sequence[str]) -> dict[str, Any]:

@@ -30,8 +30,8 @@ class JoinStrategy:
 
     A table within the session's broadcast limit is broadcast. Beyond it both sides are
     shuffled: the rows of each hot key are salted over several tasks, and only the table rows of
-    those keys are repeated. The salt is a hash of the row, so a retried task sends every row to
-    the same place; exact copies should be counted before they are joined.
+    those keys are repeated. The salt is a hash of the row's id, so a retried task sends every row
+    to the same place; exact copies should be counted before they are joined.
 
     Attributes:
         hint: Spark's join hint for the table.
@@ -108,11 +108,17 @@ def measured(table: DataFrame) -> DataFrame:
 
 
 def flag_known(
-    rows: DataFrame, parent: DataFrame, key: str, flag: str, *, skew_of: DataFrame | None = None
+    rows: DataFrame,
+    parent: DataFrame,
+    key: str,
+    flag: str,
+    *,
+    skew_of: DataFrame | None = None,
+    row_id: str | None = None,
 ) -> DataFrame:
     """Add a column that tells whether the row's key is among the parent's unique keys."""
     known = parent.select(key, F.lit(True).alias(flag))
-    return lookup(rows, known, key, "left", skew_of=skew_of).fillna({flag: False})
+    return lookup(rows, known, key, "left", skew_of=skew_of, row_id=row_id).fillna({flag: False})
 
 
 def narrow_to_batch(table: DataFrame, batch: DataFrame, key: Sequence[str]) -> DataFrame:

@@ -66,6 +66,11 @@ def harmonize_cast(filled: DataFrame) -> DataFrame:
     return harmonize_first_seen(filled, SLOTS, order="cast_id", exempt=UNKNOWN)
 
 
-def clean_cast(staged: DataFrame) -> DataFrame:
-    """The pairs with every name and gender filled, and one gender for each name."""
-    return harmonize_cast(fill_cast(staged))
+def clean_cast(staged: DataFrame, among: DataFrame | None = None) -> DataFrame:
+    """The pairs with every name and gender filled, and one gender for each name.
+
+    If they are ``among`` further pairs, all of those have a say in the genders.
+    """
+    if among is None or among is staged:
+        return harmonize_cast(fill_cast(staged))
+    return clean_cast(among).join(staged.select("cast_id"), "cast_id", "left_semi")

@@ -25,13 +25,14 @@ class Dimension:
     Attributes:
         table: The table in the warehouse.
         stage: Builds the uncleaned rows from the source.
-        clean: Fills staged rows from their own statistics.
+        clean: Fills staged rows from their own statistics, or from those of all the staged rows
+            that they are ``among``.
         derived: Columns that follow from the others and the run date, and are set on every run.
     """
 
     table: Table
     stage: Callable[[Source], DataFrame]
-    clean: Callable[[DataFrame], DataFrame]
+    clean: Callable[..., DataFrame]
     derived: Mapping[str, Callable[[date], Column]] = field(default_factory=dict)
 
     @property
@@ -72,6 +73,6 @@ CAST = Dimension(
     {"women_led": lambda _: women_led(F.col("actor1_gender"), F.col("actor2_gender"))},
 )
 ENTRY_FLAGS = Dimension(DIM_WATCHED, stage_flags, FLAG_FILLS.apply)
-CALENDAR = Dimension(DIM_DATE, stage_calendar, clean=lambda days: days)
+CALENDAR = Dimension(DIM_DATE, stage_calendar, clean=lambda days, among=None: days)
 
 DIMENSIONS = (MEMBER, FILM, CAST, ENTRY_FLAGS, CALENDAR)

@@ -9,6 +9,7 @@ from reelmart.plans.calendar import on_calendar
 from reelmart.sources.site import LOG_ENTRIES
 from reelmart.sources.table import Source
 
+ENTRY_ID = "diary_entry_id"
 # All that a fact takes from its diary entry.
 FACT_COLUMNS = ("diary_entry_id", "user_id", "film_id", "watched_date", "rating")
 FLAGS = ("rewatch", "liked")
@@ -29,14 +30,15 @@ def of_known_members(
     entries: DataFrame, members: DataFrame, skew_of: DataFrame | None = None
 ) -> DataFrame:
     """The entries whose member exists."""
-    return lookup(entries, members.select("user_id"), "user_id", "left_semi", skew_of=skew_of)
+    known = members.select("user_id")
+    return lookup(entries, known, "user_id", "left_semi", skew_of=skew_of, row_id=ENTRY_ID)
 
 
 def with_fact_tests(entries: DataFrame, members: DataFrame, calendar: DataFrame) -> DataFrame:
     """Add the two tests that an entry must pass to qualify: ``has_member`` and ``has_date``."""
     days = calendar.select("date", F.lit(True).alias("has_date"))
-    tested = on_calendar(flag_known(entries, members, "user_id", "has_member"), days, "left")
-    return tested.fillna({"has_date": False})
+    tested = flag_known(entries, members, "user_id", "has_member", row_id=ENTRY_ID)
+    return on_calendar(tested, days, "left").fillna({"has_date": False})
 
 
 def qualifying_entries(

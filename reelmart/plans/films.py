@@ -28,7 +28,7 @@ FILM_FILLS = FillRules(
 def films_with_studio(source: Source, how: str = "inner") -> DataFrame:
     """Films with their ``studio_name``. A left join keeps those without a known studio."""
     studios = source.read(STUDIOS).select("studio_id", F.col("name").alias("studio_name"))
-    return lookup(source.read(FILMS).drop("poster", "overview"), studios, "studio_id", how)
+    return lookup(source.read(FILMS), studios, "studio_id", how, row_id="film_id")
 
 
 def genre_links(source: Source) -> DataFrame:

@@ -4,22 +4,23 @@ Delivery is at least once, so rows with one ``arrival_id`` are copies of one ins
 inserts for one entry, the later has the higher ``arrival_id``.
 """
 
+from functools import partial
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelmart.functions.conditions import all_that_apply, first_that_applies
 from reelmart.functions.dates import is_unreadable_day, parse_day
+from reelmart.operators.changes import INSERTED
 from reelmart.operators.joins import flag_known, lookup, measured, narrow_to_batch
 from reelmart.operators.ranking import first_per_key, last_per_key
-from reelmart.plans.facts import FLAGS
+from reelmart.plans.facts import ENTRY_ID, FLAGS
 from reelmart.runtime.scratch import materialize
 from reelmart.sources.site import LOG_ENTRIES
 
-ENTRY_ID = "diary_entry_id"
 DAY_COLUMNS = ("date", "watched_date")
 # The columns of a stored entry that a later insert can change.
 EDITABLE = ("user_id", "film_id", "rating", *FLAGS)
-INSERTED = "inserted"
 
 
 def sent_flag(name: str, omitted: Column | None = None) -> Column:
@@ -47,10 +48,9 @@ def judge_inserts(
     It is the first that applies of ``null_key``, ``bad_date``, ``unknown_member``,
     ``unknown_film``, ``stored_key`` and ``repeated_key``, or else ``inserted``.
     """
-    rows = flag_known(inserts, members, "user_id", "has_member", skew_of=skew_of)
-    rows = flag_known(rows, films, "film_id", "has_film", skew_of=skew_of)
-    stored = narrow_to_batch(diary, inserts, [ENTRY_ID])
-    rows = flag_known(rows, stored, ENTRY_ID, "is_stored", skew_of=skew_of)
+    flag = partial(flag_known, skew_of=skew_of, row_id="arrival_id")
+    rows = flag(flag(inserts, members, "user_id", "has_member"), films, "film_id", "has_film")
+    rows = flag(rows, narrow_to_batch(diary, inserts, [ENTRY_ID]), ENTRY_ID, "is_stored")
     unreadable = is_unreadable_day(F.col("date")) | is_unreadable_day(F.col("watched_date"))
     fault = first_that_applies(
         {

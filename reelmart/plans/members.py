@@ -24,7 +24,7 @@ MEMBER_FILLS = FillRules(
 def named_subscriptions(source: Source) -> DataFrame:
     """Every subscription with the name of its plan, null if the plan is unknown."""
     plans = source.read(SUBSCRIPTION_PLANS).select("plan_id", "plan_name")
-    return lookup(source.read(SUBSCRIPTIONS), plans, "plan_id", "left")
+    return lookup(source.read(SUBSCRIPTIONS), plans, "plan_id", "left", row_id="subscription_id")
 
 
 def stage_members(source: Source) -> DataFrame:

@@ -105,12 +105,5 @@ FACT_SNAPSHOT = Table(
     ),
 )
 
-WAREHOUSE_TABLES = (
-    DIM_MEMBER,
-    DIM_FILM,
-    DIM_CAST_CREW,
-    DIM_WATCHED,
-    DIM_DATE,
-    FACT_TABLE,
-    FACT_SNAPSHOT,
-)
+STAR_TABLES = (DIM_MEMBER, DIM_FILM, DIM_CAST_CREW, DIM_WATCHED, DIM_DATE, FACT_TABLE)
+WAREHOUSE_TABLES = (*STAR_TABLES, FACT_SNAPSHOT)

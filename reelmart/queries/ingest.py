@@ -8,11 +8,13 @@ from pyspark.sql import functions as F
 from reelmart.audits.reconciliation import skipped_edits
 from reelmart.functions.dates import day_spelling, parse_day
 from reelmart.operators import ranking
-from reelmart.operators.joins import stack
-from reelmart.plans.inbox import EDITABLE, ENTRY_ID, INSERTED, as_diary_rows
+from reelmart.operators.changes import INSERTED
+from reelmart.operators.joins import stack, stack_labelled
+from reelmart.plans.facts import ENTRY_ID
+from reelmart.plans.inbox import EDITABLE, as_diary_rows
 from reelmart.queries.workspace import scratch_store
 from reelmart.sources.extracts import Extracts
-from reelmart.sources.site import FILMS, LOG_ENTRIES, LOG_INBOX, MEMBERS, WATCHED
+from reelmart.sources.site import FILMS, LOG_ENTRIES, LOG_INBOX, MEMBERS, SOURCE_INSERTS, WATCHED
 from reelmart.sources.store import LOAD_NUMBER
 from reelmart.warehouse.inbox import (
     QUARANTINE,
@@ -21,7 +23,8 @@ from reelmart.warehouse.inbox import (
     ingest_inbox,
     insert_new_entries,
 )
-from reelmart.warehouse.landing import copy_table
+from reelmart.warehouse.landing import copy_table, land_extracts
+from reelmart.warehouse.uploads import UPLOAD_RECEIPTS, UPLOAD_TARGETS, apply_uploads
 
 
 def inbox_validated_ingest(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -34,6 +37,20 @@ def inbox_validated_ingest(spark: SparkSession, source_dir: str) -> DataFrame:
     return stack([store.read(QUARANTINE).select("arrival_id", ENTRY_ID, "outcome"), inserted])
 
 
+def checked_insert(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Apply the bulk uploads to copies of their tables, and return what became of each row."""
+    source, store = Extracts(spark, source_dir), scratch_store(spark, "site")
+    land_extracts(source, store, [*UPLOAD_TARGETS, FILMS])
+    apply_uploads(store, source.read(SOURCE_INSERTS))
+    flags = {
+        table.name: store.read(table).select(F.col(*table.key).alias("stored_id"), *table.defaults)
+        for table in UPLOAD_TARGETS
+    }
+    receipts, values = store.read(UPLOAD_RECEIPTS), stack_labelled(flags, "table_name")
+    accepted = receipts.where("stored").join(values, ["table_name", "stored_id"])
+    return stack([receipts.where("NOT stored"), accepted])
+
+
 def insert_if_absent(spark: SparkSession, source_dir: str) -> DataFrame:
     """Merge the inbox into a copy of the diary, twice. Stored rows win, then the first insert."""
     source, store = Extracts(spark, source_dir), scratch_store(spark, "diary")

@@ -45,6 +45,13 @@ def check_foreign_key(spark: SparkSession, source_dir: str) -> DataFrame:
     return keys.orphans(Extracts(spark, source_dir), [*site.WAREHOUSE_SOURCES, site.LOG_INBOX])
 
 
+def review_key_audit(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The diary entries that name a review which does not exist, and how many name the same."""
+    broken = keys.orphaned_rows(Extracts(spark, source_dir), site.LOG_ENTRIES, "review_id")
+    affected = F.col("row_count").alias("entries_affected")
+    return broken.select("diary_entry_id", "review_id", "user_id", "film_id", affected)
+
+
 def check_not_null(spark: SparkSession, source_dir: str) -> DataFrame:
     """The diary entries that lack a value which the fact or the snapshot requires."""
     diary = Extracts(spark, source_dir).read(site.LOG_ENTRIES)

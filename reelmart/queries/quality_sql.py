@@ -222,3 +222,9 @@ SELECT user_id, is_subscribed, count(subscription_id) AS subscription_count,
 FROM members LEFT JOIN booked USING (user_id)
 GROUP BY user_id, is_subscribed
 HAVING problem IS NOT NULL"""
+
+MISSING_REVIEWS = """
+SELECT diary_entry_id, review_id, user_id, film_id,
+       count(*) OVER (PARTITION BY review_id) AS entries_affected
+FROM log_entries ANTI JOIN reviews USING (review_id)
+WHERE review_id IS NOT NULL"""

@@ -103,3 +103,45 @@ FROM fact"""
 
 MEMBER_ACCOUNTS = """
 SELECT user_id, email, dob, gender, country, state, joined_date, is_subscribed FROM members"""
+
+STAR_ROWS = f"""{star_sql.STAR}
+SELECT 'dim_member' AS table_name, user_id::VARCHAR AS row_key, * FROM dim_member
+UNION ALL BY NAME SELECT 'dim_film' AS table_name, film_id::VARCHAR AS row_key, * FROM dim_film
+UNION ALL BY NAME
+SELECT 'dim_cast_crew' AS table_name, cast_id::VARCHAR AS row_key, * FROM dim_cast_crew
+UNION ALL BY NAME
+SELECT 'dim_watched' AS table_name, diary_entry_id::VARCHAR AS row_key, * FROM clean_flags
+UNION ALL BY NAME SELECT 'dim_date' AS table_name, date::VARCHAR AS row_key, * FROM dim_date
+UNION ALL BY NAME
+SELECT 'fact_table' AS table_name, diary_entry_id::VARCHAR AS row_key, diary_entry_id, user_id,
+       film_id, cast_id, date_id, watched_date AS date, rating
+FROM fact"""
+
+CORRECTED_SNAPSHOT = f"""{star_sql.STAR},
+restaged_member AS ({star_sql.staged_members("members_later", "subscriptions")}),
+later_member AS ({star_sql.cleaned_members("restaged_member")}),
+restaged_film AS ({star_sql.staged_films("films_later")}),
+later_film AS ({star_sql.cleaned_films("restaged_film")}),
+later_cast AS (FROM clean_cast),
+later_flags AS (FROM clean_flags),
+later_snapshot AS ({star_sql.snapshot("log_entries", "later", "2025-02-28")}),
+same AS (FROM later_snapshot INTERSECT FROM fact_snapshot)
+SELECT *, CASE WHEN diary_entry_id IN (SELECT diary_entry_id FROM same) THEN 'unchanged'
+               WHEN diary_entry_id IN (SELECT diary_entry_id FROM fact_snapshot) THEN 'updated'
+               ELSE 'inserted' END AS action
+FROM later_snapshot
+UNION ALL
+SELECT *, 'deleted' FROM fact_snapshot ANTI JOIN later_snapshot USING (diary_entry_id)"""
+
+MEMBER_VERSIONS = f"""
+WITH earlier AS ({star_sql.staged_members("members", "subscriptions")}),
+later AS ({star_sql.staged_members("members_later", "subscriptions")}),
+versions AS (
+    SELECT *, DATE '2025-02-28' AS valid_from, NULL::DATE AS valid_to
+    FROM (FROM earlier INTERSECT FROM later)
+    UNION ALL SELECT *, DATE '2025-02-28', DATE '2025-03-31' FROM (FROM earlier EXCEPT FROM later)
+    UNION ALL SELECT *, DATE '2025-03-31', NULL FROM (FROM later EXCEPT FROM earlier))
+SELECT row_number() OVER (ORDER BY valid_from, user_id) AS member_key, user_id,
+       (row_number() OVER (PARTITION BY user_id ORDER BY valid_from))::INT AS version,
+       * EXCLUDE (user_id), valid_to IS NULL AS is_current
+FROM versions"""

@@ -55,6 +55,14 @@ def cleaned_members(staged: str) -> str:
     FROM {staged}"""
 
 
+def staged_films(films: str) -> str:
+    return f"""
+    SELECT film_id, f.name, original_language, director, runtime,
+           year(release_date)::INT AS release_year, top250pos, popularity,
+           studios.name AS studio_name, genre_name
+    FROM {films} f JOIN studios USING (studio_id) JOIN genre_list USING (film_id)"""
+
+
 def cleaned_films(staged: str) -> str:
     return f"""
     SELECT film_id, coalesce(name, 'Unknown') AS name,
@@ -124,11 +132,7 @@ dim_member AS (SELECT *, {age_group(2025)} AS age_group FROM clean_member),
 genre_list AS (
     SELECT film_id, list(trim(genre_name, '"') ORDER BY genre_id) AS genre_name
     FROM film_genres JOIN genres USING (genre_id) GROUP BY film_id),
-staged_film AS (
-    SELECT film_id, films.name, original_language, director, runtime,
-           year(release_date)::INT AS release_year, top250pos, popularity,
-           studios.name AS studio_name, genre_name
-    FROM films JOIN studios USING (studio_id) JOIN genre_list USING (film_id)),
+staged_film AS ({staged_films("films")}),
 clean_film AS ({cleaned_films("staged_film")}),
 dim_film AS (
     SELECT film_id, name, original_language, director, runtime,

@@ -300,7 +300,8 @@ def snapshot_rows(spark: SparkSession, source_dir: str) -> DataFrame:
     builds = {each.name: partial(each.build, source, RUN_DATE) for each in DIMENSIONS}
     tables = run_together(spark, builds)
     rows = _fact_rows(source, tables[CALENDAR.name])
-    return widen_facts(rows, Frames(tables), RUN_DATE, skew_of=source.read(LOG_ENTRIES))
+    dated = calendar.on_calendar(source.read(LOG_ENTRIES), tables[CALENDAR.name])
+    return widen_facts(rows, Frames(tables), RUN_DATE, skew_of=dated)
 
 
 def _staged(spark: SparkSession, source_dir: str, dimension: Dimension) -> DataFrame:

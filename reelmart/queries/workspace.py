@@ -20,6 +20,8 @@ from reelmart.warehouse.run import run_warehouse
 RUN_DATE = date(2025, 2, 28)
 END_OF_2022 = date(2022, 12, 31)
 END_OF_2023 = date(2023, 12, 31)
+# The day on which members and films were extracted again.
+LATER_EXTRACT_DATE = date(2025, 3, 31)
 
 
 @dataclass(frozen=True)

@@ -11,7 +11,7 @@ from reelmart.operators.joins import lookup, measured
 from reelmart.plans.calendar import on_calendar, watched_days
 from reelmart.plans.cast import clean_cast, stage_cast
 from reelmart.plans.dimensions import CAST, FILM, MEMBER
-from reelmart.plans.facts import FACT_COLUMNS, FLAG_FILLS, FLAGS
+from reelmart.plans.facts import ENTRY_ID, FACT_COLUMNS, FLAG_FILLS, FLAGS
 from reelmart.plans.films import FILM_FILLS, stage_films
 from reelmart.plans.members import MEMBER_FILLS, stage_members
 from reelmart.plans.tables import DIM_DATE, DIM_WATCHED, FACT_TABLE
@@ -60,7 +60,7 @@ class Star(ABC):
 
     def attach(self, facts: DataFrame, table: DataFrame, key: str) -> DataFrame:
         """Join facts to a table by ``user_id`` or ``film_id``, however hot a member or film is."""
-        return lookup(facts, measured(table), key, skew_of=self._entry_scan)
+        return lookup(facts, measured(table), key, skew_of=self._entry_scan, row_id=ENTRY_ID)
 
 
 class StoredStar(Star):
@@ -90,7 +90,7 @@ class StoredStar(Star):
 
     def _entries(self, with_flags: bool) -> DataFrame:
         days = self._warehouse.read(DIM_DATE).select("date_id", F.col("date").alias("watched_date"))
-        facts = self._entry_scan.join(F.broadcast(days), "date_id").select(*FACT_COLUMNS)
+        facts = lookup(self._entry_scan, days, "date_id", row_id=ENTRY_ID).select(*FACT_COLUMNS)
         if with_flags:
             return facts.join(self._warehouse.read(DIM_WATCHED), "diary_entry_id")
         return facts

@@ -14,6 +14,7 @@ from reelmart.reports.measures import (
     with_overall_row,
 )
 from reelmart.reports.star import Star
+from reelmart.runtime.scratch import materialize
 from reelmart.sources.table import Table
 
 # How the periods of each grain are written.
@@ -43,7 +44,7 @@ def calendar_rollup(star: Star) -> DataFrame:
     A member or film is counted on its first day within a period. That makes distinct counts add
     up from days to years, so the facts are not copied for every grain.
     """
-    facts = star.facts()
+    facts = materialize(star.facts().drop("diary_entry_id"), "facts")
     periods = [
         F.struct(
             F.lit(grain).alias("grain"),

@@ -1,7 +1,8 @@
 """Working space in the cluster's shared checkpoint folder, which outlives any executor."""
 
 import tempfile
-from contextlib import AbstractContextManager
+from collections.abc import Iterator
+from contextlib import AbstractContextManager, contextmanager
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -30,10 +31,19 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
     This cuts the lineage for good, lets later steps read single columns, and gives Spark the
     true size of the rows for its choice of join.
     """
-    spark = rows.sparkSession
-    location = scratch_folder(spark, label)
+    return _written(rows, scratch_folder(rows.sparkSession, label))
+
+
+@contextmanager
+def passing_table(rows: DataFrame, label: str) -> Iterator[DataFrame]:
+    """Like :func:`materialize`, but only for the length of a ``with`` block."""
+    with passing_folder(rows.sparkSession, label) as location:
+        yield _written(rows, location)
+
+
+def _written(rows: DataFrame, location: str) -> DataFrame:
     write_parquet(rows, location)
-    return spark.read.schema(rows.schema).parquet(location)
+    return rows.sparkSession.read.schema(rows.schema).parquet(location)
 
 
 def _new_name(label: str) -> str:

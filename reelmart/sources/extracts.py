@@ -57,6 +57,17 @@ class Frames:
         return table.conform(self.frames[table.name])
 
 
+@dataclass(frozen=True)
+class Substituted:
+    """A source in which some tables, by name, are read from others that have the same columns."""
+
+    source: Source
+    substitutes: Mapping[str, Table]
+
+    def read(self, table: Table) -> DataFrame:
+        return self.source.read(self.substitutes.get(table.name, table))
+
+
 def extract_once(source: Source, tables: Iterable[Table]) -> Frames:
     """Copy tables to scratch space, so that a live database is read once and stays as read."""
     return Frames({table.name: materialize(source.read(table), table.name) for table in tables})

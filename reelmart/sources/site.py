@@ -1,5 +1,7 @@
 """The operational tables of the film-diary site, which the warehouse is built from."""
 
+from dataclasses import replace
+
 from reelmart.sources.table import DECIMAL, Table
 
 MEMBERS = Table(
@@ -203,6 +205,25 @@ LOG_INBOX = Table(
     parents={"user_id": MEMBERS, "film_id": FILMS},
 )
 
+# Bulk uploads for members, reviews and the diary, unchecked. Each row uses its target's columns.
+SOURCE_INSERTS = Table(
+    "source_inserts",
+    {
+        "insert_id": "bigint",
+        "table_name": "string",
+        "batch_date": "date",
+        **MEMBERS.columns,
+        **REVIEWS.types_of("review_id", "review", "like_count"),
+        **LOG_ENTRIES.types_of("diary_entry_id", "film_id", "date", "watched_date", "rating"),
+        "flags": "struct<spoiler:boolean,rewatch:boolean,liked:boolean>",
+    },
+    key=("insert_id",),
+    required=("table_name", "batch_date"),
+)
+
+# Members and films as extracted a second time, with edits and without those deleted meanwhile.
+LATER_EXTRACTS = {each.name: replace(each, name=f"{each.name}_later") for each in (MEMBERS, FILMS)}
+
 WAREHOUSE_SOURCES = (
     MEMBERS,
     SUBSCRIPTIONS,

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from reelmart.operators.constraints import MISSING_VALUE, ConstraintError, guard_required
 from reelmart.operators.key_sets import count_rows_and_keys, without_stored_keys
 from reelmart.runtime.files import Folder, write_parquet
+from reelmart.runtime.scratch import passing_table
 from reelmart.sources.table import Table
 
 MANIFESTS = "_manifests"
@@ -110,8 +111,9 @@ class TableStore:
     def insert_absent(self, table: Table, rows: DataFrame, then: Transform | None = None) -> int:
         """Append the rows whose key is not stored, and return their number. Stored rows win.
 
-        ``then`` completes the new rows only, which spares a rerun the work on all the others.
-        Exact copies count as one row. The table is created if need be.
+        ``then`` completes the new rows only, which spares a rerun the work on all the others. It
+        gets them written down, so it knows how few they are, and is not called if a rerun finds
+        none. Exact copies count as one row. The table is created if need be.
 
         Raises:
             ConstraintError: Different rows share a new key, or a required value is null.
@@ -119,26 +121,36 @@ class TableStore:
         """
         with self.transaction():
             self.create(table)
-            if self._listing(table.name).paths:
-                rows = without_stored_keys(rows, self.read(table), table.key)
-            return self._load(table, then(rows) if then else rows)
+            if not self._listing(table.name).paths:
+                return self._load(table, then(rows) if then else rows)
+            absent = without_stored_keys(rows, self.read(table), table.key)
+            if not then:
+                return self._load(table, absent)
+            with passing_table(absent, "absent") as new:
+                if not new.isEmpty():
+                    return self._load(table, then(new))
+            self._amend(table, loads=self._listing(table.name).loads + 1)
+            return 0
 
     def upsert(self, table: Table, rows: DataFrame) -> int:
-        """Store the rows in place of any with the same key, and return their number."""
+        """Store the rows in place of any with the same key, and return their number.
+
+        Files are written in ranges of the key, so a batch of nearby keys rewrites few of them.
+        """
         with self.transaction():
             self.create(table)
             earlier = self._listing(table.name).paths
-            row_count = self._load(table, rows)
+            row_count = self._load(table, _in_key_ranges(rows, table))
             if row_count and earlier:
                 keys = self._scan(table.name, self._listing(table.name).paths[-1:])
-                self._rewrite_files(
-                    table,
-                    earlier,
-                    holding=lambda stored: stored.join(keys, list(table.key), "left_semi"),
-                    change=lambda stored: stored.join(keys, list(table.key), "left_anti"),
-                )
+                self._remove_keys(table, keys, earlier)
             return row_count
 
+    def delete(self, table: Table, keys: DataFrame) -> None:
+        """Take the rows with these keys out of the table. ``keys`` is read twice."""
+        with self.transaction():
+            self._remove_keys(table, keys, self._listing(table.name).paths)
+
     def update_column(self, table: Table, column: str, value: Column) -> None:
         """Set a column of every stored row. Files that are right already stay as they are."""
         if column in table.key:
@@ -157,8 +169,8 @@ class TableStore:
         Sorted files also let a later batch skip those outside its range of keys.
         """
         with self.transaction():
-            ranges = self.read(table, with_load_number=True).repartitionByRange(*table.key)
-            self._amend(table, paths=[self._write(table, ranges.sortWithinPartitions(*table.key))])
+            ranges = _in_key_ranges(self.read(table, with_load_number=True), table)
+            self._amend(table, paths=[self._write(table, ranges)])
 
     def claim_batch(self, stream_id: str, batch_id: int) -> bool:
         """Record a stream's batch as stored; False if it was before.
@@ -185,6 +197,15 @@ class TableStore:
         self._amend(table, paths=paths, loads=listing.loads + 1)
         return row_count
 
+    def _remove_keys(self, table: Table, keys: DataFrame, among: Sequence[str]) -> None:
+        key = list(table.key)
+        self._rewrite_files(
+            table,
+            among,
+            holding=lambda stored: stored.join(keys, key, "left_semi"),
+            change=lambda stored: _in_key_ranges(stored.join(keys, key, "left_anti"), table),
+        )
+
     def _rewrite_files(
         self, table: Table, among: Sequence[str], holding: Transform, change: Transform
     ) -> None:
@@ -252,5 +273,9 @@ class TableStore:
         self._version = version
 
 
+def _in_key_ranges(rows: DataFrame, table: Table) -> DataFrame:
+    return rows.repartitionByRange(*table.key).sortWithinPartitions(*table.key)
+
+
 def _manifest(version: int) -> str:
     return f"{MANIFESTS}/{version:012d}.json"

@@ -11,11 +11,20 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from reelmart.operators.impute import fill_nulls
 from reelmart.operators.joins import narrow_to_batch
 from reelmart.plans.calendar import distinct_days, on_calendar
-from reelmart.plans.inbox import ENTRY_ID, earliest_versions
-from reelmart.plans.tables import DIM_DATE, FACT_REJECTS, FACT_SNAPSHOT, FACT_TABLE
-from reelmart.sources.site import LOG_INBOX
+from reelmart.plans.facts import ENTRY_ID, FACT_COLUMNS, FLAG_FILLS, FLAGS
+from reelmart.plans.inbox import earliest_versions
+from reelmart.plans.tables import (
+    DIM_DATE,
+    DIM_MEMBER,
+    DIM_WATCHED,
+    FACT_REJECTS,
+    FACT_SNAPSHOT,
+    FACT_TABLE,
+)
+from reelmart.sources.site import LOG_ENTRIES, LOG_INBOX
 from reelmart.sources.store import TableStore
 from reelmart.sources.table import Table
 from reelmart.streaming.delivery import once_per_batch
@@ -47,14 +56,33 @@ def fact_stream(
 
 
 def snapshot_stream(entries: DataFrame, warehouse: TableStore, run_date: date) -> DataStreamWriter:
-    """Widen arriving diary entries with the stored dimensions and append them to the snapshot."""
-
-    def append(batch: DataFrame) -> None:
-        dated = on_calendar(batch, warehouse.read(DIM_DATE).select("date", "date_id"))
-        extend_snapshot(warehouse, dated, run_date, skew_of=batch)
+    """Widen arriving diary entries with the stored dimensions and append them to the snapshot.
 
+    The dimensions stay as they are. An entry that has no stored flags brings its own.
+    """
+    fills = _flag_fills(warehouse)
     warehouse.create(FACT_SNAPSHOT)
-    return once_per_batch(entries, warehouse, append)
+    return once_per_batch(
+        entries, warehouse, lambda batch: _append_to_snapshot(warehouse, batch, run_date, fills)
+    )
+
+
+def diary_stream(
+    entries: DataFrame, staging: TableStore, warehouse: TableStore, run_date: date
+) -> DataStreamWriter:
+    """Give arriving diary entries their flags, fact and snapshot row, all in one change.
+
+    So every report counts the same entries at any time. Rejects go to staging, as in the whole job.
+    """
+    fills = _flag_fills(warehouse)
+
+    def load(batch: DataFrame) -> None:
+        warehouse.insert_absent(DIM_WATCHED, fill_nulls(batch, fills))
+        members, calendar = warehouse.read(DIM_MEMBER), warehouse.read(DIM_DATE)
+        load_facts(warehouse, batch, members, calendar, rejects=staging)
+        _append_to_snapshot(warehouse, batch, run_date, fills)
+
+    return once_per_batch(entries, warehouse, load)
 
 
 def first_insert_stream(inbox: DataFrame, store: TableStore) -> DataStreamWriter:
@@ -72,3 +100,17 @@ def first_insert_stream(inbox: DataFrame, store: TableStore) -> DataStreamWriter
 
     store.create(FIRST_INSERTS)
     return once_per_batch(inbox, store, merge)
+
+
+def _flag_fills(warehouse: TableStore) -> dict[str, bool]:
+    """The modes of the stored flags when a stream starts, or the defaults if there are none."""
+    modes = FLAG_FILLS.fill_values(warehouse.read(DIM_WATCHED))
+    return {**LOG_ENTRIES.defaults, **{n: mode for n, mode in modes.items() if mode is not None}}
+
+
+def _append_to_snapshot(
+    warehouse: TableStore, entries: DataFrame, run_date: date, flag_fills: dict[str, bool]
+) -> None:
+    days = warehouse.read(DIM_DATE).select("date", "date_id")
+    dated = on_calendar(entries.select(*FACT_COLUMNS, *FLAGS), days)
+    extend_snapshot(warehouse, dated, run_date, flag_fills)

@@ -28,7 +28,7 @@ def stage_dimensions(
             return extend_calendar(staging, watched_days(source))
         return staging.insert_absent(dimension.staging_table, dimension.stage(source))
 
-    return _as_one_change(staging, dimensions, stage)
+    return as_one_change(staging, dimensions, stage)
 
 
 def load_dimensions(
@@ -36,15 +36,17 @@ def load_dimensions(
 ) -> dict[str, int]:
     """Clean the staged rows and add the new keys to the warehouse. Derived columns start null.
 
-    Fill values come from all rows staged so far, which hold no earlier fills. Stored rows keep
-    the fills of their own day. Returns the rows added to each table.
+    Fill values come from all rows staged so far, which hold no earlier fills. They are measured
+    only if a key is new, and stored rows keep the fills of their own day. Returns the rows added
+    to each table.
     """
 
     def load(dimension: Dimension) -> int:
-        cleaned = dimension.clean(staging.read(dimension.table))
-        return warehouse.insert_absent(dimension.table, cleaned)
+        staged = staging.read(dimension.table)
+        clean = partial(dimension.clean, among=staged)
+        return warehouse.insert_absent(dimension.table, staged, then=clean)
 
-    return _as_one_change(warehouse, dimensions, load)
+    return as_one_change(warehouse, dimensions, load)
 
 
 def enrich_dimensions(
@@ -57,7 +59,7 @@ def enrich_dimensions(
             warehouse.add_column(dimension.table, column)
             warehouse.update_column(dimension.table, column, value)
 
-    _as_one_change(warehouse, dimensions, enrich)
+    as_one_change(warehouse, dimensions, enrich)
 
 
 def refresh_dimensions(
@@ -85,7 +87,7 @@ def extend_calendar(store: TableStore, days: DataFrame) -> int:
         return store.insert_absent(DIM_DATE, days, then=partial(number_days, after=highest))
 
 
-def _as_one_change(
+def as_one_change(
     store: TableStore, dimensions: Sequence[Dimension], step: Callable[[Dimension], T]
 ) -> dict[str, T]:
     """Run a step on the dimensions side by side, and publish them together or not at all."""

@@ -5,10 +5,10 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from reelmart.operators.changes import INSERTED, UPDATED
 from reelmart.operators.joins import narrow_to_batch
+from reelmart.plans.facts import ENTRY_ID
 from reelmart.plans.inbox import (
-    ENTRY_ID,
-    INSERTED,
     as_diary_rows,
     compare_latest_versions,
     earliest_versions,
@@ -62,7 +62,7 @@ def apply_edits(store: TableStore, diary: Table, inbox: DataFrame) -> int:
     with store.transaction():
         store.create(diary)
         is_new = F.isnull("stored")
-        action = F.when(is_new, INSERTED).otherwise("updated").alias("action")
+        action = F.when(is_new, INSERTED).otherwise(UPDATED).alias("action")
         changes = (
             compare_latest_versions(inbox, store.read(diary))
             .where(is_new | (F.size("changed_columns") > 0))

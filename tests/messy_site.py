@@ -9,6 +9,7 @@ from decimal import Decimal
 from random import Random
 
 from reelmart.plans.cast import ACTING_ROLES
+from reelmart.sources.site import FILMS, LATER_EXTRACTS, MEMBERS
 from reelmart.sources.table import Table
 from tests.support import EXTRACTED_TABLES
 
@@ -61,13 +62,26 @@ DAYS_AS_TEXT = [
 
 def messy_site(seed: int) -> dict[str, list[dict]]:
     random = Random(seed)
-    site = {table.name: _rows(table, random) for table in EXTRACTED_TABLES}
+    site = {table.name: _rows(table, random) for table in EXTRACTED_TABLES if table.name in SIZES}
     site["log_inbox"] += random.choices(site["log_inbox"], k=60)
     for rows in site.values():
         random.shuffle(rows)
+    site["reviews"] = [{"review_id": 1}, {"review_id": 4, "review": ""}]
+    for table in (MEMBERS, FILMS):
+        site[LATER_EXTRACTS[table.name].name] = _edited(table, site[table.name], random)
     return site
 
 
+def _edited(table: Table, rows: list[dict], random: Random) -> list[dict]:
+    """Three rows are gone, half have a column drawn anew, and one that others name has come."""
+    (key,) = table.key
+    later = [dict(row) for row in rows[3:]]
+    for row in later[::2]:
+        column = random.choice([column for column in table.columns if column != key])
+        row[column] = random.choice([None, _value(table, column, random)])
+    return [*later, {**rows[3], key: -1}]
+
+
 def _rows(table: Table, random: Random) -> list[dict]:
     key = table.key or ("arrival_id",)
     rows = {}

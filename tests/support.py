@@ -11,9 +11,21 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from reelmart.sources.site import LOG_INBOX, WAREHOUSE_SOURCES
-
-EXTRACTED_TABLES = (*WAREHOUSE_SOURCES, LOG_INBOX)
+from reelmart.sources.site import (
+    LATER_EXTRACTS,
+    LOG_INBOX,
+    REVIEWS,
+    SOURCE_INSERTS,
+    WAREHOUSE_SOURCES,
+)
+
+EXTRACTED_TABLES = (
+    *WAREHOUSE_SOURCES,
+    LOG_INBOX,
+    REVIEWS,
+    SOURCE_INSERTS,
+    *LATER_EXTRACTS.values(),
+)
 
 
 def records(columns: str, *rows: Sequence) -> list[dict]:

@@ -6,9 +6,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from reelmart.cli import main
-from reelmart.plans.tables import FACT_SNAPSHOT
+from reelmart.plans.tables import DIM_DATE, FACT_SNAPSHOT
 from reelmart.queries import loads_sql, quality_sql, refreshes_sql
 from reelmart.registry import QUERIES, REPORTS
+from reelmart.reports.star import StoredStar
 from reelmart.sources.csv_export import read_csv_export
 from reelmart.sources.database import embedded_database
 from reelmart.sources.extracts import Extracts
@@ -49,27 +50,43 @@ def test_a_backfill_and_a_refresh_run_from_a_database(spark, messy_dir, tmp_path
 
 
 @pytest.mark.usefixtures("stores")
-def test_publishing_twice_leaves_one_copy_of_the_snapshot(spark, messy_dir, folder):
+def test_publishing_twice_leaves_one_copy_of_each_table(spark, messy_dir, folder):
     with embedded_database(spark) as database:
         for _ in range(2):
             main(["publish", "--warehouse", f"{folder}/warehouse", "--database", database.url])
         assert_matches_sql(database.read(FACT_SNAPSHOT), loads_sql.SNAPSHOT, messy_dir)
+        assert_matches_sql(database.read(DIM_DATE), loads_sql.CALENDAR, messy_dir)
 
 
 @pytest.mark.usefixtures("stores")
-def test_streamed_entries_become_facts_and_survive_compaction(spark, messy_dir, folder, tmp_path):
+def test_correcting_and_recording_an_unchanged_source(messy_dir, folder, tmp_path, capsys):
+    copytree(folder, tmp_path, dirs_exist_ok=True)
+    inputs = ["--source", messy_dir, "--run-date=2025-02-28", f"--warehouse={tmp_path}/warehouse"]
+    main(["correct", *inputs, f"--staging={tmp_path}/staging", f"--export={tmp_path}/export"])
+    main(["history", *inputs])
+    printed = capsys.readouterr().out.splitlines()
+    assert printed == ['{"dim_member": 0, "dim_film": 0}', '{"dim_member_history": 40}']
+
+
+@pytest.mark.usefixtures("stores")
+def test_streamed_entries_reach_all_reports_and_are_compacted(spark, messy_dir, folder, tmp_path):
     location = str(copytree(folder / "warehouse", tmp_path / "warehouse"))
     warehouse = TableStore(spark, location)
-    loaded = warehouse.read("fact_table").count()
+    loaded, widened = warehouse.read("fact_table").count(), warehouse.read(FACT_SNAPSHOT).count()
     entries = Extracts(spark, messy_dir).read(LOG_ENTRIES)
     again = entries.withColumn("diary_entry_id", F.col("diary_entry_id") + 10_000)
     again.write.parquet(f"{tmp_path}/arrivals")
 
     folders = [f"--{name}={tmp_path}/{name}" for name in ("arrivals", "warehouse", "checkpoint")]
-    main(["stream", *folders])
+    main(["stream", *folders, f"--staging={tmp_path}/staging"])
     main(["compact", "fact_table", "--warehouse", location])
     assert warehouse.read("fact_table").count() == 2 * loaded
     assert len(warehouse.read("fact_table").inputFiles()) == 1
+    assert warehouse.read(FACT_SNAPSHOT).count() == 2 * widened
+    staging = TableStore(spark, f"{tmp_path}/staging")
+    assert StoredStar(staging, warehouse).facts(with_flags=True).count() == 2 * loaded
+    assert staging.table_names() == ["fact_rejects"]
+    assert "fact_rejects" not in warehouse.table_names()
 
 
 @pytest.mark.parametrize("name", REPORTS)

@@ -3,7 +3,8 @@
 from dataclasses import replace
 from datetime import date
 
-from reelmart.plans.inbox import EDITABLE, ENTRY_ID
+from reelmart.plans.facts import ENTRY_ID
+from reelmart.plans.inbox import EDITABLE
 from reelmart.sources.site import LOG_ENTRIES, LOG_INBOX
 from reelmart.warehouse.inbox import QUARANTINE, apply_edits, ingest_inbox
 from tests.support import frame, records, rows_of

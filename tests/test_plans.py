@@ -1,11 +1,14 @@
 """The shape of the physical plans, where a regression would only show at scale."""
 
 import re
+from datetime import date
+from posixpath import dirname
 
 import pytest
 
 from reelmart.queries import cleaning, ingest, quality, reporting, steps
 from tests.messy_site import messy_site
+from tests.small_site import YEAR_END
 from tests.support import physical_plan, rows_of, write_extracts
 
 
@@ -60,3 +63,19 @@ def test_the_order_of_the_source_rows_changes_nothing(spark, tmp_path):
     snapshot = rows_of(steps.snapshot_rows(spark, forward))
     assert snapshot
     assert rows_of(steps.snapshot_rows(spark, backward)) == snapshot
+
+
+@pytest.mark.usefixtures("no_broadcast")
+def test_the_calendar_rollup_reads_its_facts_from_one_stored_table(spark, data_dir):
+    rollup = reporting.calendar_rollup(spark, str(data_dir / "sf0.001"))
+    (folder,) = {dirname(file) for file in rollup.inputFiles()}
+    assert "reelmart-facts" in folder
+
+
+def test_a_far_future_mark_is_one_gap_and_no_list_of_days(spark, tmp_path):
+    marks = [{"watched_id": 9, "date": date.max}, {"watched_id": 8, "date": YEAR_END}]
+    entries = [{"diary_entry_id": 1, "user_id": 1, "watched_date": date(5000, 1, 1)}]
+    site = write_extracts(tmp_path, {"watched": marks, "log_entries": entries})
+    gaps = quality.calendar_gaps(spark, site)
+    assert "sequence(" not in physical_plan(gaps)
+    assert rows_of(gaps) == [(date(2024, 12, 31), date(9999, 12, 30), 2_912_808, 1, 1)]

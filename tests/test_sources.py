@@ -1,5 +1,6 @@
-"""Extracts, CSV exports, databases and checked inserts."""
+"""Extracts, CSV exports and databases."""
 
+from dataclasses import replace
 from datetime import date
 from decimal import Decimal
 from itertools import product
@@ -7,14 +8,16 @@ from pathlib import Path
 
 import pytest
 from py4j.protocol import Py4JJavaError
+from pyspark.sql import functions as F
 
 from reelmart.operators.constraints import ConstraintError
+from reelmart.runtime.files import Folder
 from reelmart.sources.csv_export import export_csv, read_csv_export
 from reelmart.sources.database import Database, embedded_database
 from reelmart.sources.extracts import AsOf, Extracts
-from reelmart.sources.site import FILM_GENRES, GENRES, MEMBERS, REVIEWS
+from reelmart.sources.site import GENRES, MEMBERS
 from reelmart.sources.table import Table
-from reelmart.warehouse.landing import insert_checked, land_extracts
+from reelmart.warehouse.landing import land_extracts
 from tests.small_site import SMALL_SITE
 from tests.support import frame, rows_of, write_extracts
 
@@ -73,6 +76,19 @@ def test_an_export_replaces_the_last_one_unless_it_fails(spark, tmp_path):
     assert rows_of(read_csv_export(spark, TEXTS, str(tmp_path)), "id") == [(5,)]
 
 
+def test_the_last_export_is_put_back_if_the_new_one_cannot_move_in(spark, tmp_path, monkeypatch):
+    def move(folder, name, target, real_move=Folder.move):
+        if name.startswith("_unfinished"):
+            raise OSError("the rename fails")
+        real_move(folder, name, target)
+
+    export_csv(spark.range(1), TEXTS, str(tmp_path))
+    monkeypatch.setattr(Folder, "move", move)
+    with pytest.raises(OSError, match="rename"):
+        export_csv(spark.range(5, 9), TEXTS, str(tmp_path))
+    assert rows_of(read_csv_export(spark, TEXTS, str(tmp_path)), "id") == [(0,)]
+
+
 def test_a_database_keeps_values_and_skips_known_keys(spark):
     rows = [
         (-1, " Zoë \U0001f3ac ", date(1899, 12, 31), False, Decimal("0.000001")),
@@ -99,18 +115,28 @@ def test_a_database_load_survives_a_task_that_commits_twice(spark):
         assert rows_of(database.read(ACCOUNTS), "id") == [(0,), (1,), (2,)]
 
 
-def test_a_checked_insert_generates_ids_and_applies_defaults(spark, store):
-    insert_checked(store, REVIEWS, frame(spark, "review_id int, review string", [(7, "a")]))
-    insert_checked(store, REVIEWS, frame(spark, "review string", [("c",), ("b",)]))
-    stored = rows_of(store.read(REVIEWS), "review_id", "review", "spoiler")
-    assert stored == [(7, "a", False), (8, "b", False), (9, "c", False)]
-
-
-def test_a_checked_insert_refuses_repeated_values_and_orphans(spark, store):
-    insert_checked(store, GENRES, frame(spark, GENRES.ddl, [(1, "Noir"), (2, None), (3, None)]))
-    with pytest.raises(ConstraintError, match="genre_name repeats"):
-        insert_checked(store, GENRES, frame(spark, GENRES.ddl, [(4, "Noir"), (5, "Western")]))
-    with pytest.raises(ConstraintError, match="genre_id is not in genres"):
-        insert_checked(store, FILM_GENRES, frame(spark, FILM_GENRES.ddl, [(1, 1), (1, 5)]))
-    assert store.table_names() == ["genres"]
-    assert store.read(GENRES).count() == 3
+@pytest.mark.parametrize(
+    ("kind", "keys"),
+    [
+        ("date", [date(year, 10, 4) for year in (1, 1500, 1582, 1900, 2024, 9999)]),
+        ("string", ["", " a", "O'Hara", "o'hara", "x" * 1000, "\u00e9"]),
+    ],
+)
+def test_a_table_keyed_by_a_day_or_a_text_loads_twice_and_is_read_in_ranges(spark, kind, keys):
+    table = Table("keyed", {"key": kind, "number": "int"}, key=("key",))
+    rows = [(key, number) for number, key in enumerate(keys)]
+    with embedded_database(spark) as embedded:
+        database = replace(embedded, connections=3)
+        assert database.insert_absent(table, frame(spark, table.ddl, rows[::2])) == 3
+        assert database.insert_absent(table, frame(spark, table.ddl, rows)) == 3
+        assert rows_of(database.read(table)) == rows
+        ranges = database.read(table).groupBy(F.spark_partition_id()).count()
+        assert rows_of(ranges, "count") == [(2,), (2,), (2,)]
+
+
+def test_a_day_that_a_database_would_shift_is_refused(spark):
+    rows = frame(spark, "id int, born date", [(1, date(2000, 1, 1)), (2, date(1582, 10, 10))])
+    with embedded_database(spark) as database:
+        with pytest.raises(ConstraintError, match="day"):
+            database.insert_absent(ACCOUNTS, rows)
+        assert database.read(ACCOUNTS).isEmpty()

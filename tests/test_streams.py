@@ -9,10 +9,14 @@ from pyspark.errors import StreamingQueryException
 
 from reelmart.queries.loads_sql import CALENDAR
 from reelmart.queries.streams import stream_calendar_upkeep
+from reelmart.queries.workspace import Workspace
+from reelmart.sources.extracts import Extracts
 from reelmart.sources.site import LOG_ENTRIES, LOG_INBOX, WATCHED
 from reelmart.streaming import loads, totals
 from reelmart.streaming.delivery import catch_up, read_arrivals
-from tests.support import assert_matches_sql, frame, records, rows_of
+from reelmart.warehouse.dimensions import refresh_dimensions
+from tests.small_site import SMALL_SITE
+from tests.support import assert_matches_sql, frame, records, rows_of, write_extracts
 
 DAY = date(2024, 3, 9)
 
@@ -90,6 +94,36 @@ def test_totals_survive_a_death_just_before_or_after_publishing(
     assert rows_of(totals.read_film_totals(store)) == [(5, date(2024, 3, 1), 3, 3, 0, 2.0)]
 
 
+def test_a_new_entry_reaches_the_snapshot_once_with_its_own_flags_filled(spark, deliver, tmp_path):
+    source = Extracts(spark, write_extracts(tmp_path / "site", SMALL_SITE))
+    space = Workspace.empty(spark)
+    refresh_dimensions(source, space.staging, space.warehouse, DAY)
+    known = {**SMALL_SITE["log_entries"][0], "liked": False}
+    unflagged = {**known, "diary_entry_id": 900, "rewatch": None, "liked": None}
+    flagged = {**known, "diary_entry_id": 901, "rewatch": True}
+    for batch in ([known, unflagged], [unflagged, flagged]):
+        deliver(LOG_ENTRIES, lambda rows: loads.snapshot_stream(rows, space.warehouse, DAY), batch)
+    snapshot = rows_of(space.warehouse.read("fact_snapshot"), "diary_entry_id", "rewatch", "liked")
+    assert snapshot == [(100, False, True), (900, False, True), (901, True, False)]
+    assert space.warehouse.read("dim_watched").count() == len(SMALL_SITE["log_entries"])
+
+
+def test_one_month_of_increments_leaves_most_files_of_totals_in_place(spark, store, settings):
+    settings({"spark.sql.shuffle.partitions": "16", "spark.sql.adaptive.enabled": "false"})
+    counts = (f"1 AS {name}" for name in ("entries", "rated", "liked_entries", "rating_sum"))
+    month = "add_months(DATE '2015-01-01', int(id % 100)) AS month_start"
+    increments = spark.range(20_000).selectExpr("id DIV 100 AS film_id", month, *counts)
+    store.create(totals.FILM_MONTH_TOTALS)
+    totals.add_to_totals(store, totals.FILM_MONTH_TOTALS, increments)
+    files = set(store.read(totals.FILM_MONTH_TOTALS).inputFiles())
+    for _ in range(2):
+        late = increments.where("month_start = '2020-03-01'")
+        totals.add_to_totals(store, totals.FILM_MONTH_TOTALS, late)
+    stored = store.read(totals.FILM_MONTH_TOTALS)
+    assert len(files) == 16 and len(files & set(stored.inputFiles())) >= 14
+    assert rows_of(stored.groupBy("entries").count()) == [(1, 19_800), (3, 200)]
+
+
 def test_an_earlier_insert_that_comes_late_takes_over_whole(store, deliver):
     for batch, holder in [((5, 50), (5, 50)), ((9, 90), (5, 50)), ((2, None), (2, None))]:
         deliver(LOG_INBOX, lambda rows: loads.first_insert_stream(rows, store), inserts(batch))

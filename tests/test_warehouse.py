@@ -3,10 +3,13 @@
 from dataclasses import replace
 from datetime import date
 from decimal import Decimal
+from random import Random
 
 import pytest
 from pyspark.sql import functions as F
 
+from reelmart.functions.dates import year_month
+from reelmart.operators import impute
 from reelmart.operators.constraints import ConstraintError
 from reelmart.plans.dimensions import FILM, MEMBER
 from reelmart.plans.tables import FACT_SNAPSHOT, FACT_TABLE, WAREHOUSE_TABLES
@@ -106,10 +109,31 @@ def test_staging_stays_uncleaned(built):
     assert rows_of(staged.where("user_id = 4"), "gender", "plan_name") == [(None, None)]
 
 
-def test_a_second_run_adds_nothing(source, built):
+def test_a_second_run_adds_nothing_and_measures_no_fills(source, built, monkeypatch):
+    for statistic in ("column_modes", "column_medians"):
+        monkeypatch.delattr(impute, statistic)
     assert run_on(source, built) == {table.name: 0 for table in WAREHOUSE_TABLES}
 
 
+def test_a_refresh_joins_only_the_flags_of_the_facts_that_wait(spark, tmp_path, monkeypatch):
+    entry = SMALL_SITE["log_entries"][0]
+    ids = Random(0).sample(range(1000, 2**40), 20_000)
+    diary = [*SMALL_SITE["log_entries"], *({**entry, "diary_entry_id": each} for each in ids)]
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "20k")
+    source = Extracts(session, write_extracts(tmp_path, {**SMALL_SITE, "log_entries": diary}))
+    space, joined = Workspace.empty(session), []
+    run_on(source, space)
+
+    def counting_hint(flags):
+        joined.append(flags.count())
+        return "merge"
+
+    monkeypatch.setattr("reelmart.plans.snapshot.shuffle_hint", counting_hint)
+    run_on(source, space)
+    assert joined == [2]
+
+
 def test_a_later_run_adds_late_entries_moves_age_groups_and_ignores_edits(spark, source, tmp_path):
     space = Workspace.empty(spark)
     run_on(source, space)
@@ -179,3 +203,11 @@ def test_a_strict_load_stores_nothing_of_a_batch_with_a_missing_film(source, sto
         ("2024", 1, 1, 0, 1, False),
     ]
     assert rows_of(store.read(FACT_TABLE), "diary_entry_id") == [(102,), (103,), (104,), (105,)]
+
+
+def test_a_mistyped_year_is_a_batch_of_its_own(source, store):
+    day = F.when(F.isnull("film_id"), F.make_date(F.lit(20240), F.lit(3), F.lit(1)))
+    entries = source.read(LOG_ENTRIES).withColumn("date", day.otherwise(date(2024, 3, 1)))
+    tables = source.read(MEMBERS), stored_calendar(store, source)
+    report = load_facts_strictly(store, entries, *tables, year_month(F.col("date")))
+    assert rows_of(report, "batch", "loaded") == [("2024-03", 6), ("20240-03", 0)]
