@@ -3,6 +3,8 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from reelmart.llm.storage import stored
+from reelmart.operators.joins import fits_broadcast, shuffle_hint
 from reelmart.operators.key_sets import count_rows_and_keys
 
 # A word is a run of anything but the six ASCII white space characters.
@@ -45,6 +47,16 @@ def document_texts(docs: DataFrame) -> DataFrame:
     return one_row_per_document(texts)
 
 
+def join_by_id(docs: DataFrame, findings: DataFrame, how: str) -> DataFrame:
+    """Join documents to at most one row each. The texts are not shuffled if those rows are few.
+
+    The rows are written down first, so that the choice rests on their true size.
+    """
+    findings = stored(findings, "findings")
+    hint = "broadcast" if fits_broadcast(findings) else shuffle_hint(findings)
+    return docs.join(findings.hint(hint), "doc_id", how)
+
+
 def text_bytes(docs: DataFrame) -> int:
     """The size of all texts together."""
     return docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
-from reelmart.llm.corpus import document_texts
+from reelmart.llm.corpus import document_texts, join_by_id
 from reelmart.llm.line_runs import LINES, LineRuns
 from reelmart.llm.storage import stored
 from reelmart.llm.tasks import map_blocks
@@ -83,7 +83,7 @@ def _line_hashes(texts: DataFrame, min_chars: int) -> DataFrame:
 
 def _keep_owned(texts: DataFrame, owners: DataFrame, min_chars: int) -> DataFrame:
     owned = owners.groupBy("doc_id").agg(F.collect_list("line_hash").alias("owned"))
-    informed = texts.join(owned.hint("shuffle_hash"), "doc_id", "left")
+    informed = join_by_id(texts, owned, "left")
     schema = "doc_id long, n_lines long, n_dropped long, text string"
     return map_blocks(informed, partial(_filter_block, min_chars=min_chars), schema)
 

@@ -15,9 +15,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from reelmart.llm.arrays import ODD, ODD_INVERSE, extend_hash, places_in_runs, runs
-from reelmart.llm.corpus import document_texts, text_bytes
+from reelmart.llm.corpus import document_texts, join_by_id, text_bytes
 from reelmart.llm.shards import PACKED_BLOCK_BYTES, PACKETS, Shards, as_records, by_key, unpack
-from reelmart.llm.storage import stored
 from reelmart.llm.tasks import list_array, map_blocks
 from reelmart.llm.words import Words
 
@@ -56,9 +55,8 @@ def remove_repeated_passages(
     marks = shards.route(windows.groupBy("shard").applyInArrow(mark, PACKETS), 3)
     removals = marks.groupBy("shard").applyInArrow(_removals, f"doc_id long, removed {INTERVALS}")
 
-    marked = texts.join(stored(removals, "removals").hint("shuffle_hash"), "doc_id", "left")
     schema = f"doc_id long, n_words long, removed {INTERVALS}, n_removed long, text string"
-    return map_blocks(marked, _cut_block, schema)
+    return map_blocks(join_by_id(texts, removals, "left"), _cut_block, schema)
 
 
 def _send_windows(block: pa.RecordBatch, window: int, shards: Shards) -> pa.RecordBatch:
