@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelmart.llm import queries
-from reelmart.llm.corpus import one_row_per_document
+from reelmart.llm.corpus import join_by_id, one_row_per_document
 from reelmart.llm.exact_dedup import exact_duplicates
 from reelmart.llm.merging import CompiledEncoder
 from reelmart.llm.near_dedup import near_duplicates
@@ -73,6 +73,5 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def _without_rejected(docs: DataFrame, verdicts: DataFrame) -> DataFrame:
-    """The rejected ids are written down first, so that Spark knows whether they are few."""
-    rejected = stored(verdicts.where(~F.col("kept")).select("doc_id"), "rejected")
-    return one_row_per_document(docs).join(rejected, "doc_id", "left_anti")
+    rejected = verdicts.where(~F.col("kept")).select("doc_id")
+    return join_by_id(one_row_per_document(docs), rejected, "left_anti")
