@@ -33,6 +33,24 @@ def distinct(values: np.ndarray) -> np.ndarray:
     return np.concatenate([values[:1], values[1:][values[1:] != values[:-1]]])
 
 
+def ranked(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct hashes in order, and each hash's index among them.
+
+    Sorting values is several times faster than sorting indexes. So each hash carries its index
+    in place of its lowest bits, which leaves next to nothing for the exact second sort.
+    """
+    bits = len(hashes).bit_length()
+    tagged = hashes >> bits << bits | np.arange(len(hashes), dtype=np.uint64)
+    order = (np.sort(tagged) & (2**bits - 1)).view(np.int64)
+    nearly_sorted = hashes[order]
+    exact = np.argsort(nearly_sorted, kind="stable")
+    in_order = nearly_sorted[exact]
+    starts, lengths = runs(in_order)
+    ranks = np.empty_like(order)
+    ranks[order[exact]] = np.repeat(np.arange(len(starts)), lengths)
+    return in_order[starts], ranks
+
+
 def run_starts(lengths: np.ndarray) -> np.ndarray:
     """Where each run begins, when runs of these lengths follow each other."""
     return np.cumsum(lengths) - lengths

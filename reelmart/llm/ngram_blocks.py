@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
-from reelmart.llm.arrays import extend_hash, places_in_runs
+from reelmart.llm.arrays import extend_hash, places_in_runs, ranked
 from reelmart.llm.shards import (
     PACKED_BLOCK_BYTES,
     PACKETS,
@@ -77,8 +77,7 @@ class Block:
             # A text follows the boundary token of the one before, and the first that of the last.
             tokens = slice(None) if length == 2 else np.flatnonzero(places >= length - 2)
             contexts = np.roll(ending_here, 1)[tokens]
-            extended = extend_hash(hashes[contexts], words[tokens])
-            longer, grams = np.unique(extended, return_inverse=True)
+            longer, grams = ranked(extend_hash(hashes[contexts], words[tokens]))
             ending_here = np.zeros_like(ending_here)
             ending_here[tokens] = grams + len(hashes)
             hashes = np.concatenate([hashes, longer])
@@ -187,8 +186,7 @@ class _Lookup:
 
 def _tokenize(texts: pa.RecordBatch) -> pa.RecordBatch:
     words = Words.of(pc.ascii_lower(texts["text"]))
-    hashes = np.append(words.vocabulary_hashes(), BOUNDARY)
-    vocabulary, ranks = np.unique(hashes, return_inverse=True)
+    vocabulary, ranks = ranked(np.append(words.vocabulary_hashes(), BOUNDARY))
     tokens = np.insert(ranks[words.codes], np.cumsum(words.counts), ranks[-1])
     return pa.record_batch(
         {

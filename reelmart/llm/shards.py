@@ -108,7 +108,8 @@ def unpack(packets: pa.Table, fields: int) -> np.ndarray:
 
 def byte_planes(records: np.ndarray) -> bytes:
     """All first bytes of a field, then all second bytes, and so on: small numbers leave zeros."""
-    return records.view(np.uint8).reshape(len(records), -1, 8).transpose(0, 2, 1).tobytes()
+    planes = records.view(np.uint8).reshape(len(records), -1, 8).transpose(0, 2, 1)
+    return np.ascontiguousarray(planes).tobytes()
 
 
 def from_byte_planes(content: bytes, fields: int) -> np.ndarray:

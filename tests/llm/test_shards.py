@@ -6,6 +6,7 @@ import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
+from reelmart.llm.arrays import ranked
 from reelmart.llm.shards import PACKETS, RECORDS_PER_SHARD, Shards, by_key, pack, unpack
 from reelmart.llm.tasks import ship_package, text_blocks
 from reelmart.llm.words import Words
@@ -32,6 +33,13 @@ def test_every_record_ends_in_the_shard_of_its_key(spark, shards):
     assert np.array_equal(by_key(unpack(arrived, 2)), by_key(np.concatenate(blocks, axis=1)))
 
 
+@given(st.lists(UNSIGNED | st.integers(0, 9)))
+def test_ranks_are_exact_even_for_hashes_that_differ_only_in_their_last_bits(values):
+    hashes = np.array(values, np.uint64)
+    for found, expected in zip(ranked(hashes), np.unique(hashes, return_inverse=True)):
+        assert np.array_equal(found, expected)
+
+
 @pytest.mark.parametrize("count", [0, 10**6, 10**9, 10**13])
 def test_shards_stay_small_on_any_corpus(count):
     assert count / 2 ** Shards.holding(count).bits <= RECORDS_PER_SHARD
