@@ -5,6 +5,7 @@ import zipfile
 from collections.abc import Callable, Iterator
 from itertools import pairwise
 from pathlib import Path
+from threading import Lock
 
 import numpy as np
 import pyarrow as pa
@@ -19,21 +20,17 @@ from reelmart.runtime.scratch import scratch_folder
 # The arrays made from a block take some twenty times its size.
 BLOCK_BYTES = 2 * 2**20
 ARCHIVE = "reelmart-sources.zip"
+_SHIPPING = Lock()
 
 
 def ship_package(spark: SparkSession) -> None:
     """Let the executors import this library where it is not installed. Done once."""
     context = spark.sparkContext
-    if any(path.endswith(ARCHIVE) for path in context.listFiles):
-        return
-    root = Path(reelmart.__file__).parent
-    content = io.BytesIO()
-    with zipfile.ZipFile(content, "w") as archive:
-        for source in root.rglob("*.py"):
-            archive.writestr(source.relative_to(root.parent).as_posix(), source.read_bytes())
-    folder = Folder(spark, scratch_folder(spark, "sources"))
-    folder.write_bytes(ARCHIVE, content.getvalue())
-    context.addPyFile(folder.path(ARCHIVE))
+    with _SHIPPING:
+        if not any(path.endswith(ARCHIVE) for path in context.listFiles):
+            folder = Folder(spark, scratch_folder(spark, "sources"))
+            folder.write_bytes(ARCHIVE, _zipped_sources())
+            context.addPyFile(folder.path(ARCHIVE))
 
 
 def map_blocks(
@@ -94,6 +91,14 @@ def binary_array(content: np.ndarray, offsets: np.ndarray) -> pa.BinaryArray:
     return pa.Array.from_buffers(pa.binary(), len(offsets) - 1, buffers)
 
 
+def _zipped_sources() -> bytes:
+    root, content = Path(reelmart.__file__).parent, io.BytesIO()
+    with zipfile.ZipFile(content, "w") as archive:
+        for source in root.rglob("*.py"):
+            archive.writestr(source.relative_to(root.parent).as_posix(), source.read_bytes())
+    return content.getvalue()
+
+
 def _cuts(values: pa.Array, block_bytes: int) -> Iterator[slice]:
     """Ranges of rows of about equal size. None exceeds the limit by more than one value."""
     sizes = pc.binary_length(values).fill_null(0).to_numpy()

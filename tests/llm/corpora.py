@@ -38,8 +38,8 @@ ODD_TEXTS = {
     1: " \t\r\n\x0b\x0c ",
     2: "one",
     3: "ONE",
-    4: "Größe und ÉLAN  漢字 \U0001f600 \x00 \x1c\x85 İ",
-    5: "größe und élan  漢字 \U0001f600 \x00 \x1c\x85 i",
+    4: "Größe\u00a0und ÉLAN\u2003 漢字 \U0001f600 \x00 \x1c\x85 İ",
+    5: "größe\u00a0und élan\u2003 漢字 \U0001f600 \x00 \x1c\x85 i",
     6: prose(2001, 80).replace(" ", " \n", 9),
     7: "again " * 90,
     8: "again " * 60 + "and again",

@@ -19,7 +19,7 @@ from tests.llm.corpora import by_id
 
 # Fragments that meet at every kind of cut. U+088F is a letter only in recent Unicode versions.
 FRAGMENTS = [
-    *"abst1²!' \n\t\x1c\x85  　࢏́é漢\U0001f600\x00",
+    *"abst1²!' \n\t\x1c\x85\u00a0\u2003\u3000\u088f\u0301é漢\U0001f600\x00",
     *("  ", "'s", "'re", "'LL", " the", "<|endoftext|>", "<|end", "oftext|>"),
 ]
 TEXTS = st.lists(st.lists(st.sampled_from(FRAGMENTS)).map("".join) | st.text(), min_size=1)

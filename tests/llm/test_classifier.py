@@ -53,7 +53,8 @@ def test_odd_rows_and_labels(spark, odd_docs):
 
 
 def test_no_rows_to_learn_from_or_to_score(spark, odd_docs):
-    score = train_classifier(odd_docs, spark.createDataFrame([], LABELS)).score(spark, F.col("text"))
+    model = train_classifier(odd_docs, spark.createDataFrame([], LABELS))
+    score = model.score(spark, F.col("text"))
     assert {row[0] for row in odd_docs.select(score).collect()} == {0.5}
     assert odd_docs.limit(0).select(score).collect() == []
 

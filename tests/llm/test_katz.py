@@ -20,7 +20,7 @@ def ngrams(text, order):
 
 
 def plain_model(texts, order):
-    counts = Counter(g[cut:] for text in texts for g in ngrams(text, order) for cut in range(len(g)))
+    counts = Counter(g[i:] for text in texts for g in ngrams(text, order) for i in range(len(g)))
     frequency = Counter((len(gram), count) for gram, count in counts.items())
     followers = defaultdict(list)
     for gram in counts:

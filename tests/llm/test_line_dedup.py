@@ -22,7 +22,7 @@ def brute_force(texts):
 
 
 def pages(count):
-    return {n: f"shared footer\nline number {n * 7 % 31}\nline number {n}\n--" for n in range(count)}
+    return {n: f"same footer\nline number {n * 7 % 31}\nline number {n}\n--" for n in range(count)}
 
 
 def test_odd_rows(odd_docs):

@@ -57,7 +57,8 @@ def test_a_similarity_of_exactly_three_quarters_links_and_less_does_not(spark):
     def run_of(letter, shingle_count):
         return " ".join(f"{letter}{n}" for n in range(shingle_count + 4))
 
-    docs = documents(spark, [run_of("a", 400), run_of("a", 300), run_of("b", 400), run_of("b", 299)])
+    texts = [run_of("a", 400), run_of("a", 300), run_of("b", 400), run_of("b", 299)]
+    docs = documents(spark, texts)
     assert by_id(near_duplicates(docs), "component_id") == {0: (0,), 1: (0,), 2: (2,), 3: (3,)}
 
 
@@ -93,4 +94,5 @@ def test_components_do_not_depend_on_how_they_are_computed(spark, links_per_task
     nodes = random.Random(1).sample(range(-500, 500), 120)
     links = [(a, b) for n, (a, b) in enumerate(zip(nodes, nodes[1:])) if n % 40 != 20]
     frame = spark.createDataFrame(links, "doc_id long, other_id long")
-    assert dict(label_components(frame, links_per_task).collect()) == smallest_reachable(nodes, links)
+    labels = label_components(frame, links_per_task)
+    assert dict(labels.collect()) == smallest_reachable(nodes, links)

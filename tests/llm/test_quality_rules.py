@@ -62,7 +62,8 @@ def test_the_distance(spark):
 
 
 def test_a_profile_counts_classes_and_common_words(spark):
-    profile = language_profiles(in_language(spark, ["The b a\nthe é 42, x!"]), common_words=2).first()
+    docs = in_language(spark, ["The b a\nthe é 42, x!"])
+    profile = language_profiles(docs, common_words=2).first()
     assert profile.common_words == ["the", "a"]
     assert profile.word_histogram == [2, 1, 4]
     assert profile.class_histogram == [6, 8, 1, 1, 2, 1, 1]

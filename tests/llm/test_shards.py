@@ -13,7 +13,7 @@ from reelmart.llm.words import Words
 from tests.llm.corpora import words
 
 UNSIGNED = st.integers(0, 2**64 - 1)
-TEXTS = st.lists(st.none() | st.text("ab \n\x0b\x1c é", max_size=30), min_size=1, max_size=6)
+TEXTS = st.lists(st.none() | st.text("ab \n\x0b\x1c\u00a0é", max_size=30), min_size=1, max_size=6)
 
 
 @given(st.lists(st.tuples(UNSIGNED, UNSIGNED)), st.integers(1, 20))

@@ -12,7 +12,7 @@ def brute_force(texts, window):
     for doc_id in sorted(texts):
         own = words(texts[doc_id])
         windows = list(zip(*(own[step:] for step in range(window))))
-        covered = {p + step for p, w in enumerate(windows) if w in earlier for step in range(window)}
+        covered = {p + i for p, w in enumerate(windows) if w in earlier for i in range(window)}
         kept = [word for place, word in enumerate(own) if place not in covered]
         results[doc_id] = len(own), len(covered), kept
         earlier.update(windows)
