@@ -62,8 +62,7 @@ class ByteLevelBpe:
         A special token's spelling gives its id. Null and empty texts have no ids. Every row is
         encoded, repeated or not and whatever its other columns hold.
         """
-        valid = F.make_valid_utf8(F.coalesce(text, F.lit("")))
-        return block_function(spark, self.encode_block, "binary")(valid)
+        return block_function(spark, self.encode_block, "binary")(_valid(text))
 
     def decode(self, spark: SparkSession, ids: Column) -> Column:
         """The text of ids, with special tokens spelled out.
@@ -72,6 +71,14 @@ class ByteLevelBpe:
         """
         return block_function(spark, self.decode_block, "string")(ids)
 
+    def round_trip(self, spark: SparkSession, text: Column) -> Column:
+        """The ``ids`` of a text and the ``text`` that they decode to.
+
+        Unlike :meth:`encode` followed by :meth:`decode`, this takes one Python worker per task.
+        """
+        result_type = "struct<ids: binary, text: string>"
+        return block_function(spark, self._round_trip_block, result_type)(_valid(text))
+
     def encode_block(self, texts: pa.Array) -> pa.Array:
         pieces, text_bounds = split_pieces(texts, self.specials)
         coded = pieces.dictionary_encode()
@@ -87,6 +94,10 @@ class ByteLevelBpe:
         texts = binary_array(spelled, token_offsets[offsets // ID_BYTES]).to_pylist()
         return pa.array([text.decode(errors="replace") for text in texts], pa.string())
 
+    def _round_trip_block(self, texts: pa.Array) -> pa.Array:
+        ids = self.encode_block(texts)
+        return pa.StructArray.from_arrays([ids, self.decode_block(ids)], ["ids", "text"])
+
     @cached_property
     def _memo(self) -> "_Memo":
         return _Memo(self.encoder(self.tokens, self.merges), self.specials)
@@ -123,6 +134,10 @@ class _Memo(dict):
         return packed
 
 
+def _valid(text: Column) -> Column:
+    return F.make_valid_utf8(F.coalesce(text, F.lit("")))
+
+
 def _is_plain_byte_level(config: dict) -> bool:
     model, splitter = config["model"], config["pre_tokenizer"] or {}
     variations = ("dropout", "continuing_subword_prefix", "end_of_word_suffix", "ignore_merges")

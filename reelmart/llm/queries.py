@@ -132,17 +132,12 @@ def secret_findings(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def token_round_trip(spark: SparkSession, source_dir: str) -> DataFrame:
     """Each document's number of tokens, and digests of its ids and of the text they decode to."""
-    tokenizer, ids = read_tokenizer(spark), F.col("ids")
-    encoded = tokenizer.encode(spark, F.col("text")).alias("ids")
-    return (
-        read_documents(spark, source_dir)
-        .select("doc_id", encoded)
-        .select(
-            "doc_id",
-            id_count(ids).alias("n_tokens"),
-            F.sha2(ids, 256).alias("ids_sha256"),
-            F.sha2(tokenizer.decode(spark, ids), 256).alias("decoded_sha256"),
-        )
+    trip = read_tokenizer(spark).round_trip(spark, F.col("text"))
+    return read_documents(spark, source_dir).select(
+        "doc_id",
+        id_count(trip["ids"]).alias("n_tokens"),
+        F.sha2(trip["ids"], 256).alias("ids_sha256"),
+        F.sha2(trip["text"], 256).alias("decoded_sha256"),
     )
 
 
