@@ -29,6 +29,7 @@ CHARACTER_CLASSES = (
     r"\p{N}",
     r""".,;:?'"\p{Pd}\p{Ps}\p{Pe}\p{Pi}\p{Pf}""",
 )
+OTHER_SPACES = r"\x09-\x0D"
 # The signs that markup and spam leave behind.
 SYMBOLS = "#*$%&|<>"
 # The words that a language is known by are short, and made of letters.
@@ -66,13 +67,13 @@ def language_profiles(docs: DataFrame, common_words: int = 24) -> DataFrame:
     the alphabet are taken. The last cell of the word histogram counts all other words.
     """
     texts = docs.select(_language().alias("lang"), text_or_empty().alias("text"))
-    spaced = texts.select("lang", _with_plain_spaces(F.col("text")).alias("text"))
-    cells = spaced.select("lang", F.posexplode(_class_counts(F.col("text"))).alias("cell", "count"))
+    class_counts = let(_unusual_characters(), _class_counts)
+    cells = texts.select("lang", F.posexplode(class_counts).alias("cell", "count"))
     in_order = F.array_sort(F.collect_list(F.struct("cell", "count")))
     sums = cells.groupBy("lang", "cell").agg(F.sum("count").alias("count"))
     classes = sums.groupBy("lang").agg(in_order["count"].alias("class_histogram"))
 
-    words = spaced.select("lang", F.explode(F.split("text", " ")).alias("word")).where("word != ''")
+    words = texts.select("lang", F.explode(_words()).alias("word"))
     short = F.when(F.length("word") <= MAX_COMMON_WORD_CHARS, F.lower("word")).alias("word")
     counts = stored(words.groupBy("lang", short).count(), "word-counts")
     lettered = counts.where(F.col("word").rlike(r"\A[\p{L}\p{M}]+\z"))
@@ -113,20 +114,19 @@ def apply_quality_rules(
     profiles = stored(language_profiles(docs) if profiles is None else profiles, "profiles")
     texts = docs.select("doc_id", _language().alias("lang"), text_or_empty().alias("text"))
     words, n_words = F.col("words"), F.size("words").cast("long")
+    unusual, n_chars = F.col("unusual"), array_sum(F.col("class_counts"))
     counted = (
         lookup(texts, profiles, "lang", "left", row_id="doc_id")
-        .withColumn("spaced", _with_plain_spaces(F.col("text")))
-        .withColumn("words", F.array_remove(F.split("spaced", " "), ""))
-        .withColumn("window_keys", _window_keys(words))
+        .withColumns({"words": _words(), "unusual": _unusual_characters()})
+        .withColumns({"window_keys": _window_keys(words), "class_counts": _class_counts(unusual)})
         .withColumns(
             {
                 "n_words": n_words,
-                "n_chars": F.length("text"),
-                "word_chars": F.length(F.array_join(words, "")).cast("long"),
-                "n_symbols": _count_of(F.col("text"), SYMBOLS),
+                "n_chars": n_chars,
+                "word_chars": n_chars - F.col("class_counts")[0],
+                "n_symbols": _count_of(unusual, SYMBOLS),
                 "n_dup_lines": _duplicate_lines(F.col("text")),
                 "n_repeat_words": _repeated_words(words, F.col("window_keys")),
-                "class_counts": _class_counts(F.col("spaced")),
                 "word_counts": _with_rest(_word_counts(words, F.col("common_words")), n_words),
             }
         )
@@ -188,27 +188,28 @@ def _language() -> Column:
     return F.coalesce(F.col("lang"), F.lit(""))
 
 
-def _with_plain_spaces(text: Column) -> Column:
-    return F.regexp_replace(text, r"[\x09-\x0D]", " ")
+def _words() -> Column:
+    """Splitting at a plain space needs no regular expression, and is several times faster."""
+    return F.array_remove(F.split(F.regexp_replace("text", f"[{OTHER_SPACES}]", " "), " "), "")
 
 
-def _count_of(text: Column, characters: str) -> Column:
-    return F.length(F.regexp_replace(text, f"[^{characters}]++", "")).cast("long")
+def _unusual_characters() -> Column:
+    """The text without spaces and a to z, which often leaves little for further searches."""
+    return F.regexp_replace("text", "[a-z ]+", "")
 
 
-def _class_counts(spaced: Column) -> Column:
-    """Spaces, a to z, the ``CHARACTER_CLASSES`` and the rest.
-
-    The first two make up most of many texts, so the others are counted in what they leave.
-    """
+def _count_of(text: Column, characters: str) -> Column:
+    return F.length(F.regexp_replace(text, f"[^{characters}]++", "")).cast("long")
 
-    def count(remainder: Column) -> Column:
-        visible = F.length(F.replace(spaced, F.lit(" ")))
-        plain = let(visible, lambda n: F.array(F.length(spaced) - n, n - F.length(remainder)))
-        others = F.array(*(_count_of(remainder, characters) for characters in CHARACTER_CLASSES))
-        return F.concat(plain, _with_rest(others, F.length(remainder)))
 
-    return let(F.regexp_replace(spaced, "[a-z ]+", ""), count)
+def _class_counts(unusual: Column) -> Column:
+    """White space, a to z, the ``CHARACTER_CLASSES`` and the rest."""
+    spaces = F.octet_length("text") - F.octet_length(F.replace("text", F.lit(" ")))
+    other_spaces = _count_of(unusual, OTHER_SPACES)
+    usual = F.octet_length("text") - F.octet_length(unusual)
+    plain = let(spaces, lambda count: F.array(count + other_spaces, usual - count))
+    others = F.array(*(_count_of(unusual, characters) for characters in CHARACTER_CLASSES))
+    return F.concat(plain, _with_rest(others, F.length(unusual) - other_spaces))
 
 
 def _word_counts(words: Column, common: Column) -> Column:
@@ -243,16 +244,14 @@ def _window_keys(words: Column) -> Column:
     Numbers sort many times faster than texts, and leave only a few windows to be compared.
     """
 
-    def of_windows(hashes: Column) -> Column:
-        windows = hashes
-        for step in range(1, REPEAT_WINDOW):
-            later = F.slice(hashes, step + 1, F.size(hashes))
-            windows = F.zip_with(windows, later, lambda start, word: F.xxhash64(start, word))
-        return windows
+    def keyed(hashes: Column) -> Column:
+        def key(first: Column, place: Column) -> Column:
+            others = (F.get(hashes, place + step) for step in range(1, REPEAT_WINDOW))
+            return F.shiftleft(F.xxhash64(first, *others), PLACE_BITS).bitwiseOR(place)
+
+        return F.transform(hashes, key)
 
-    hashed = let(F.transform(words, lambda word: F.xxhash64(word)), of_windows)
-    keys = F.transform(hashed, lambda key, place: F.shiftleft(key, PLACE_BITS).bitwiseOR(place))
-    return F.sort_array(keys)
+    return F.sort_array(let(F.transform(words, lambda word: F.xxhash64(word)), keyed))
 
 
 def _repeated_words(words: Column, window_keys: Column) -> Column:
