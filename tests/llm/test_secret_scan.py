@@ -49,9 +49,10 @@ def test_no_rows(odd_docs):
 
 
 def test_matches_that_touch_overlap_and_fail(spark):
-    fragments = [*"= :\"'\né\U0001f600\u212a", "token", "API_KEY", "toKen=", "abc", "AKIA", "Z" * 15]
+    fragments = [*"= :\"'\né\U0001f600\u212a", "token", "API_KEY", "toKen=", "abc"]
+    fragments += ["AKIA", "Z" * 15, HEX[1:], ACCESS]
     draw = random.Random(0)
-    texts = {n: "".join(draw.choices([*fragments, HEX[1:], ACCESS], k=40)) for n in range(400)}
+    texts = {n: "".join(draw.choices(fragments, k=40)) for n in range(400)}
     assert_strong_spans(documents(spark, texts), texts)
 
 
