@@ -1,14 +1,15 @@
 """The calendar dimension: the days on which a film was marked as watched.
 
 However many marks there are, the calendar has one row per day, 36,525 for a century. It is the
-one table that is numbered in a single task and broadcast without measuring it.
+one table that is numbered in a single task.
 """
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelmart.functions.dates import calendar_attributes
-from reelmart.sources.site import WATCHED
+from reelmart.operators.joins import lookup, measured
+from reelmart.sources.site import LOG_ENTRIES, WATCHED
 from reelmart.sources.table import Source
 
 
@@ -36,5 +37,5 @@ def stage_calendar(source: Source) -> DataFrame:
 
 def on_calendar(entries: DataFrame, calendar: DataFrame, how: str = "inner") -> DataFrame:
     """Join diary entries to the calendar row of their ``watched_date``."""
-    days = calendar.withColumnRenamed("date", "watched_date")
-    return entries.join(F.broadcast(days), "watched_date", how)
+    days = measured(calendar.withColumnRenamed("date", "watched_date"))
+    return lookup(entries, days, "watched_date", how, row_id=LOG_ENTRIES.key[0])

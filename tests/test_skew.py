@@ -61,5 +61,5 @@ def test_salted_jobs_match_their_sql(spark, skewed_dir, salted_keys, query, hot_
 
 def test_a_salt_reads_no_column_but_the_row_id(spark, skewed_dir, salted_keys):
     plan = physical_plan(reporting.weekly_activity_trend(spark, skewed_dir))
-    assert salted_keys == {"user_id"}
+    assert salted_keys == {"user_id", "watched_date"}
     assert "rating" not in plan
