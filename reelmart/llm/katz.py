@@ -127,7 +127,7 @@ def train_katz(docs: DataFrame, order: int = 2, location: str | None = None) ->
             counts = _write_counts(blocks, shards, folder.path(COUNTS))
             summary = Summary(shards.bits, blocks.token_count, _frequencies(counts, order))
             weigh = partial(_context_shares, summary)
-            tables = [counts.select("shard", "payload")]
+            tables = [counts.drop("frequencies")]
             shares = blocks.look_up(tables, shards, weigh, PACKETS, contexts_location)
         by_shard = shards.route(shares, 3).groupBy("shard")
         backoffs = by_shard.applyInArrow(lambda packets: _backoffs(packets, shards), PACKETS)

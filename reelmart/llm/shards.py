@@ -18,7 +18,8 @@ from pyspark.sql import functions as F
 
 from reelmart.llm.arrays import runs
 
-PACKETS = "shard long, payload binary"
+# ``lot`` is the sum of the keys, which unlike the payload does not depend on the records' order.
+PACKETS = "shard long, lot long, payload binary"
 # A task holds one shard at a time, so the number of shards grows with the corpus.
 RECORDS_PER_SHARD = 1_200_000
 # The text that a task turns into packets at once. The larger, the better they compress.
@@ -68,7 +69,7 @@ class Shards:
 
 def packet_salt(parts: int) -> Column:
     """Deal packets evenly into parts, the same way when a task is retried."""
-    return F.pmod(F.xxhash64("payload"), F.lit(parts))
+    return F.pmod(F.xxhash64("lot"), F.lit(parts))
 
 
 def as_records(*fields: np.ndarray) -> np.ndarray:
@@ -91,7 +92,11 @@ def pack(records: np.ndarray, bits: int) -> pa.RecordBatch:
         part[0, 1:] = np.diff(part[0])
         payloads.append(compressor.compress(byte_planes(part)))
     return pa.record_batch(
-        {"shard": shards[starts].view(np.int64), "payload": pa.array(payloads, pa.binary())}
+        {
+            "shard": shards[starts].view(np.int64),
+            "lot": np.add.reduceat(records[0], starts).view(np.int64),
+            "payload": pa.array(payloads, pa.binary()),
+        }
     )
 
 

@@ -51,7 +51,9 @@ def remove_repeated_passages(
         return pa.table(shards.send(_repeats_by_document(unpack(packets, 4), window)))
 
     send_windows = partial(_send_windows, window=window, shards=shards)
-    windows = shards.route(map_blocks(texts, send_windows, PACKETS, PACKED_BLOCK_BYTES), 4)
+    # A task that is retried must form the same blocks, or it would settle other repeats itself.
+    in_order = texts.sortWithinPartitions("doc_id")
+    windows = shards.route(map_blocks(in_order, send_windows, PACKETS, PACKED_BLOCK_BYTES), 4)
     marks = shards.route(windows.groupBy("shard").applyInArrow(mark, PACKETS), 3)
     removals = marks.groupBy("shard").applyInArrow(_removals, f"doc_id long, removed {INTERVALS}")
 

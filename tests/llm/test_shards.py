@@ -22,6 +22,11 @@ def test_packing_loses_nothing(pairs, bits):
     assert np.array_equal(unpack(pa.table(pack(records, bits)), 2), records)
 
 
+def test_the_order_of_equal_keys_does_not_change_where_a_packet_goes():
+    one, other = (np.array([[5, 5, 9], order], np.uint64) for order in ([1, 2, 3], [2, 1, 3]))
+    assert pack(one, 3)["lot"] == pack(other, 3)["lot"]
+
+
 @pytest.mark.parametrize("shards", [Shards(3), Shards(5, bits_per_hop=2)])
 def test_every_record_ends_in_the_shard_of_its_key(spark, shards):
     blocks = np.random.default_rng(0).integers(0, 2**64, (4, 2, 500), np.uint64)
