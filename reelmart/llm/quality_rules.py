@@ -30,6 +30,7 @@ CHARACTER_CLASSES = (
     r""".,;:?'"\p{Pd}\p{Ps}\p{Pe}\p{Pi}\p{Pf}""",
 )
 OTHER_SPACES = r"\x09-\x0D"
+NO_LANGUAGE = ""
 # The signs that markup and spam leave behind.
 SYMBOLS = "#*$%&|<>"
 # The words that a language is known by are short, and made of letters.
@@ -107,9 +108,10 @@ def apply_quality_rules(
         that occur twice or more); ``base_failed``; ``kept``; and ``class_distance`` and
         ``word_distance``, which are null where a length guard or a missing profile suspends them.
 
-    A null text is empty, and fails for its length. A value exactly at a limit passes. Texts of
-    any length are read whole. Every row is judged, also a repeated one or one without an id.
-    Other columns are ignored, and no rows give no rows.
+    A null text is empty, and fails for its length. A text without a language is judged by its
+    characters only. A value exactly at a limit passes. Texts of any length are read whole. Every
+    row is judged, also a repeated one or one without an id. Other columns are ignored, and no
+    rows give no rows.
     """
     profiles = stored(language_profiles(docs) if profiles is None else profiles, "profiles")
     texts = docs.select("doc_id", _language().alias("lang"), text_or_empty().alias("text"))
@@ -150,6 +152,7 @@ def jensen_shannon_distance(left: Column, right: Column) -> Column:
 def _judged(counted: DataFrame, limits: Limits) -> DataFrame:
     n_words, n_chars = F.col("n_words"), F.col("n_chars")
     profiled = F.col("language_words") >= limits.min_language_words
+    named = F.col("lang") != NO_LANGUAGE
 
     def distance(kind: str, long_enough: Column) -> Column:
         histograms = F.col(f"{kind}_counts"), F.col(f"{kind}_histogram")
@@ -163,7 +166,7 @@ def _judged(counted: DataFrame, limits: Limits) -> DataFrame:
     measured = counted.withColumns(
         {
             "class_distance": distance("class", n_chars >= limits.min_class_chars),
-            "word_distance": distance("word", n_words >= limits.min_histogram_words),
+            "word_distance": distance("word", named & (n_words >= limits.min_histogram_words)),
         }
     )
     repetitive = 100 * F.col("n_repeat_words") > limits.max_repeat_percent * n_words
@@ -185,7 +188,7 @@ def _judged(counted: DataFrame, limits: Limits) -> DataFrame:
 
 
 def _language() -> Column:
-    return F.coalesce(F.col("lang"), F.lit(""))
+    return F.coalesce(F.col("lang"), F.lit(NO_LANGUAGE))
 
 
 def _words() -> Column:

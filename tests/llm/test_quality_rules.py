@@ -85,6 +85,13 @@ def test_unusual_texts_are_rejected_unless_too_short_to_tell(spark):
     assert set(by_id(unprofiled, "kept", "class_distance").values()) == {(True, None)}
 
 
+def test_texts_without_a_language_are_judged_by_their_characters_only(spark):
+    texts = [*(prose(n, 400) for n in range(20)), prose(20, 400).replace("e", "u")]
+    docs = in_language(spark, [*texts, prose(21, 400).upper()], lang=None)
+    verdicts = by_id(apply_quality_rules(docs), "kept", "word_distance")
+    assert (verdicts[20], verdicts[21]) == ((True, None), (False, None))
+
+
 def test_the_whole_table(spark, source_dir, source_texts):
     verdicts = quality_rule_verdicts(spark, source_dir)
     assert by_id(verdicts, *COLUMNS) == {i: measures(text) for i, text in source_texts.items()}
