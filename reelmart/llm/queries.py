@@ -39,15 +39,16 @@ def read_documents(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def read_tokenizer(spark: SparkSession, folder: str | None = None) -> ByteLevelBpe:
-    """The vocabulary in a folder, by default the one that ``TOKENIZER_DIR`` names."""
-    return ByteLevelBpe.read(spark, join(folder or os.environ["TOKENIZER_DIR"], VOCABULARY_FILE))
+    """The vocabulary in a folder, by default the local one that ``TOKENIZER_DIR`` names."""
+    folder = folder or f"file://{os.path.abspath(os.environ['TOKENIZER_DIR'])}"
+    return ByteLevelBpe.read(spark, join(folder, VOCABULARY_FILE))
 
 
-def sequence_layout(docs: DataFrame) -> DataFrame:
-    """Where each piece of the documents lies in the training sequences, and its ids' checksum."""
+def sequence_pieces(docs: DataFrame) -> DataFrame:
+    """The documents as pieces that fit a training sequence, each with its ids' checksum."""
     tokenizer = replace(read_tokenizer(docs.sparkSession), encoder=CompiledEncoder)
     pieces = token_pieces(docs, tokenizer, END_ID, SEQUENCE_TOKENS)
-    return pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), SEQUENCE_TOKENS)
+    return pieces.withColumn("ids_crc32", F.crc32("ids"))
 
 
 def quality_classifier(docs: DataFrame, source_dir: str) -> QualityClassifier:
@@ -102,7 +103,8 @@ def repeated_passage_removal(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def packed_sequences(spark: SparkSession, source_dir: str) -> DataFrame:
     """The layout of all documents in training sequences."""
-    return sequence_layout(read_documents(spark, source_dir))
+    pieces = sequence_pieces(read_documents(spark, source_dir))
+    return pack_pieces(pieces.drop("ids"), SEQUENCE_TOKENS)
 
 
 def repeated_line_removal(spark: SparkSession, source_dir: str) -> DataFrame:
