@@ -8,17 +8,14 @@ first stage judges every row by itself. From the second on, rows without a ``doc
 out, and of rows that share one, that with the greatest text stands for the document.
 """
 
-from dataclasses import replace
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelmart.llm import queries
 from reelmart.llm.corpus import join_by_id, one_row_per_document
 from reelmart.llm.exact_dedup import exact_duplicates
-from reelmart.llm.merging import CompiledEncoder
 from reelmart.llm.near_dedup import near_duplicates
-from reelmart.llm.packing import pack_pieces, token_pieces
+from reelmart.llm.packing import pack_pieces
 from reelmart.llm.secret_scan import redact_secrets
 from reelmart.llm.storage import stored
 
@@ -49,9 +46,7 @@ def hide_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Tokenise the documents, and return each piece's ``ids`` and its place in a sequence."""
-    tokenizer = replace(queries.read_tokenizer(spark), encoder=CompiledEncoder)
-    pieces = token_pieces(docs, tokenizer, queries.END_ID, queries.SEQUENCE_TOKENS)
-    placed = pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")), queries.SEQUENCE_TOKENS)
+    placed = pack_pieces(queries.sequence_pieces(docs), queries.SEQUENCE_TOKENS)
     return placed.select(*placed.drop("ids").columns, "ids")
 
 
