@@ -20,12 +20,15 @@ from xxhash import xxh3_128_digest
 
 from reelmart.llm.arrays import distinct
 from reelmart.llm.components import label_components
-from reelmart.llm.corpus import document_texts
+from reelmart.llm.corpus import document_texts, join_by_id
 from reelmart.llm.minhash import MinHash
 from reelmart.llm.storage import stored
 from reelmart.llm.tasks import list_array, map_blocks
 from reelmart.operators.joins import lookup
 
+# The documents on one side of a tile, field by field.
+Side = dict[str, np.ndarray]
+
 
 def near_duplicates(
     docs: DataFrame,
@@ -60,8 +63,8 @@ def near_duplicates(
     firsts = stored(firsts, "sets")
 
     memberships = _shared_buckets(firsts)
-    wanted = memberships.select("doc_id").distinct().hint("shuffle_hash")
-    candidates = search.candidates(texts.join(wanted, "doc_id", "left_semi"))
+    wanted = memberships.select("doc_id").distinct()
+    candidates = search.candidates(join_by_id(texts, wanted, "left_semi"))
     links = search.links_to_anchors(memberships, candidates)
     further = search.links_between(label_components(links), memberships, candidates)
     components = label_components(links.unionByName(further))
@@ -98,7 +101,8 @@ class _Search:
 
     def candidates(self, texts: DataFrame) -> DataFrame:
         """Signatures and full sets. They outweigh the texts, so only candidates get them."""
-        schema = "doc_id long, n_shingles long, signature array<long>, shingles array<long>"
+        arrays = "signature array<long>, bands array<int>, shingles array<long>"
+        schema = f"doc_id long, n_shingles long, {arrays}"
         return stored(map_blocks(texts, self._describe, schema), "candidates")
 
     def links_to_anchors(self, memberships: DataFrame, candidates: DataFrame) -> DataFrame:
@@ -152,6 +156,7 @@ class _Search:
             return F.coalesce(found, F.when(linked, other["doc_id"]))
 
         other_id = F.aggregate("members", F.lit(None).cast("long"), first_link)
+        # A filter before the write would be pushed into the join, and compare the sets twice.
         return stored(compared.select("doc_id", other_id.alias("other_id")), "links").dropna()
 
     @property
@@ -177,11 +182,13 @@ class _Search:
 
     def _describe(self, block: pa.RecordBatch) -> pa.RecordBatch:
         sets = self.minhash.shingle_sets(block["text"])
+        minima = self.minhash.minima(sets)
         return pa.record_batch(
             {
                 "doc_id": block["doc_id"],
                 "n_shingles": [len(shingles) for shingles in sets],
-                "signature": _as_lists(self.minhash.signatures(self.minhash.minima(sets))),
+                "signature": _as_lists(self.minhash.signatures(minima)),
+                "bands": _as_lists(self.minhash.band_keys(minima), np.int32),
                 "shingles": _as_lists(sets),
             }
         )
@@ -191,6 +198,7 @@ class _Search:
         labelled = candidates.drop("shingles").join(components, "doc_id", "left")
         labelled = labelled.withColumn("component_id", F.coalesce("component_id", "doc_id"))
         weights = labelled.groupBy("component_id").agg(F.sum("n_shingles").alias("weight"))
+        weights = stored(weights, "weights")
         weighed = lookup(labelled, weights, "component_id", skew_of=components, row_id="doc_id")
         part = F.pmod(F.xxhash64("doc_id"), F.ceil(F.col("weight") / self.slice_shingles))
         return stored(weighed.withColumn("slice", F.xxhash64("component_id", part)), "slices")
@@ -211,7 +219,7 @@ class _Search:
         down_column = F.transform(_indexes("rows"), lambda each: _place(each, column, False))
         outside = F.col("component_id") != F.col("largest")
         places = F.when(outside, F.concat(along_row, down_column)).otherwise(down_column)
-        member = F.struct("doc_id", "signature", "component_id", "weight", "slice")
+        member = F.struct("doc_id", "signature", "bands", "component_id", "weight", "slice")
         seated = members.select("bucket", member.alias("member"), F.inline(places))
         tiles = seated.groupBy("bucket", "row", "column").agg(
             F.collect_list(F.when(F.col("outsider"), F.col("member"))).alias("outsiders"),
@@ -222,30 +230,35 @@ class _Search:
     def _screen(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Which documents have to be compared in full with which slices."""
         for tiles in batches:
-            sides = zip(_tile_sides(tiles["outsiders"]), _tile_sides(tiles["everyone"]))
-            for left, right in sides:
-                doc_ids, slices = self._trials(left, right)
-                if len(doc_ids):
-                    yield pa.record_batch({"doc_id": doc_ids, "slice": slices})
-
-    def _trials(self, left: dict[str, np.ndarray], right: dict[str, np.ndarray]) -> np.ndarray:
-        """Of two documents that may be linked, that of the lighter component visits the other."""
+            buckets = tiles["bucket"].to_numpy().astype(np.int32)
+            sides = _tile_sides(tiles["outsiders"]), _tile_sides(tiles["everyone"])
+            for bucket, left, right in zip(buckets, *sides):
+                i, j = self._plausible_pairs(bucket, left, right)
+                if len(i):
+                    yield _visits(left, right, i, j)
+
+    def _plausible_pairs(self, bucket: int, left: Side, right: Side) -> np.ndarray:
+        """Indexes into the two sides. A pair counts only in the first bucket that it shares."""
         estimates = self.minhash.estimate_table(left["signature"], right["signature"])
         apart = left["component_id"][:, None] != right["component_id"]
-        i, j = np.nonzero(apart & (estimates >= self._least_estimate))
-        if not len(i):
-            return np.empty((2, 0), np.int64)
-        left_visits = np.where(
-            left["weight"][i] == right["weight"][j],
-            left["component_id"][i] > right["component_id"][j],
-            left["weight"][i] < right["weight"][j],
-        )
-        doc_ids = np.concatenate([left["doc_id"], right["doc_id"]])
-        slices, slice_of = np.unique(np.r_[left["slice"], right["slice"]], return_inverse=True)
-        j += len(left["doc_id"])
-        guests, hosts = np.where(left_visits, i, j), np.where(left_visits, j, i)
-        visits = distinct(guests * len(slices) + slice_of[hosts])
-        return np.stack([doc_ids[visits // len(slices)], slices[visits % len(slices)]])
+        i, j = pairs = np.array(np.nonzero(apart & (estimates >= self._least_estimate)))
+        first_band = (left["bands"][i] == right["bands"][j]).argmax(axis=1)
+        return pairs[:, left["bands"][i, first_band] == bucket]
+
+
+def _visits(left: Side, right: Side, i: np.ndarray, j: np.ndarray) -> pa.RecordBatch:
+    """Of each pair, the document of the lighter component visits the other one's slice."""
+    left_visits = np.where(
+        left["weight"][i] == right["weight"][j],
+        left["component_id"][i] > right["component_id"][j],
+        left["weight"][i] < right["weight"][j],
+    )
+    doc_ids = np.concatenate([left["doc_id"], right["doc_id"]])
+    slices, slice_of = np.unique(np.r_[left["slice"], right["slice"]], return_inverse=True)
+    j = j + len(left["doc_id"])
+    guests, hosts = np.where(left_visits, i, j), np.where(left_visits, j, i)
+    guests, visited = np.divmod(distinct(guests * len(slices) + slice_of[hosts]), len(slices))
+    return pa.record_batch({"doc_id": doc_ids[guests], "slice": slices[visited]})
 
 
 def _indexes(count: str) -> Column:
@@ -256,17 +269,18 @@ def _place(row: Column, column: Column, outsider: bool) -> Column:
     return F.struct(row.alias("row"), column.alias("column"), F.lit(outsider).alias("outsider"))
 
 
-def _as_lists(rows: np.ndarray | list[np.ndarray]) -> pa.ListArray:
-    return list_array(np.concatenate(rows).view(np.int64), np.array([len(row) for row in rows]))
+def _as_lists(rows: np.ndarray | list[np.ndarray], kind: type = np.int64) -> pa.ListArray:
+    """Hashes as lists of signed integers, cut to their low bits if ``kind`` is narrower."""
+    return list_array(np.concatenate(rows).astype(kind), np.array([len(row) for row in rows]))
 
 
-def _tile_sides(sides: pa.ListArray) -> Iterator[dict[str, np.ndarray]]:
-    """The members on one side of each tile, field by field."""
+def _tile_sides(sides: pa.ListArray) -> Iterator[Side]:
     members = sides.flatten()
     names = ("doc_id", "component_id", "weight", "slice")
     fields = {name: members.field(name).to_numpy() for name in names}
-    words = members.field("signature").flatten().to_numpy().view(np.uint64)
-    fields["signature"] = words.reshape(len(members), -1)
+    for name in ("signature", "bands"):
+        fields[name] = members.field(name).flatten().to_numpy().reshape(len(members), -1)
+    fields["signature"] = fields["signature"].view(np.uint64)
     end = 0
     for size in sides.value_lengths().to_pylist():
         end += size
