@@ -8,12 +8,14 @@ from reelmart.runtime.session import using_settings
 
 # By default shuffle files stay until the JVM happens to collect their plan as garbage.
 FREE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+# Rows reach Python in batches, of which both sides hold copies outside the JVM's heap.
+SMALL_BATCHES = {"spark.sql.execution.arrow.maxBytesPerBatch": "16m"}
 
 
 def append_to(rows: DataFrame, location: str) -> DataFrame:
     """Add rows to a Parquet folder, free the shuffles that made them, and scan the folder."""
     spark = rows.sparkSession
-    with using_settings(spark, FREE_SHUFFLES):
+    with using_settings(spark, FREE_SHUFFLES | SMALL_BATCHES):
         write_parquet(rows, location)
     return spark.read.schema(rows.schema).parquet(location)
 
