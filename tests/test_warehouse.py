@@ -115,23 +115,27 @@ def test_a_second_run_adds_nothing_and_measures_no_fills(source, built, monkeypa
     assert run_on(source, built) == {table.name: 0 for table in WAREHOUSE_TABLES}
 
 
-def test_a_refresh_joins_only_the_flags_of_the_facts_that_wait(spark, tmp_path, monkeypatch):
-    entry = SMALL_SITE["log_entries"][0]
-    ids = Random(0).sample(range(1000, 2**40), 20_000)
-    diary = [*SMALL_SITE["log_entries"], *({**entry, "diary_entry_id": each} for each in ids)]
-    session = spark.newSession()
+def test_a_refresh_joins_only_the_flags_of_new_snapshot_rows(spark, tmp_path, monkeypatch):
+    session, joined = spark.newSession(), []
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", "20k")
-    source = Extracts(session, write_extracts(tmp_path, {**SMALL_SITE, "log_entries": diary}))
-    space, joined = Workspace.empty(session), []
-    run_on(source, space)
+    space, entry = Workspace.empty(session), SMALL_SITE["log_entries"][0]
+    # Film 5 has no cast, so half of the facts never reach the snapshot.
+    ids = Random(0).sample(range(1000, 2**40), 20_000)
+    diary = [{**entry, "diary_entry_id": each, "film_id": (1, 5)[each % 2]} for each in ids]
+
+    def run_with(name, entries):
+        folder = write_extracts(tmp_path / name, {**SMALL_SITE, "log_entries": entries})
+        run_on(Extracts(session, folder), space)
 
     def counting_hint(flags):
         joined.append(flags.count())
         return "merge"
 
     monkeypatch.setattr("reelmart.plans.snapshot.shuffle_hint", counting_hint)
-    run_on(source, space)
-    assert joined == [2]
+    run_with("first", diary)
+    run_with("same", diary)
+    run_with("longer", [*diary, entry])
+    assert joined == [20_000, 0, 1]
 
 
 def test_a_later_run_adds_late_entries_moves_age_groups_and_ignores_edits(spark, source, tmp_path):
