@@ -6,6 +6,7 @@ foreign keys are checked against the batch itself and against what is stored.
 
 from collections.abc import Collection, Sequence
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -15,6 +16,7 @@ from reelmart.operators.constraints import ConstraintError, foreign_key_verdicts
 from reelmart.operators.joins import lookup, narrow_to_batch
 from reelmart.operators.ranking import assign_identity
 from reelmart.runtime.scratch import materialize
+from reelmart.runtime.session import run_together
 from reelmart.sources.site import LOG_ENTRIES, MEMBERS, REVIEWS, SOURCE_INSERTS
 from reelmart.sources.store import TableStore
 from reelmart.sources.table import Table
@@ -94,14 +96,16 @@ def _apply_batch(store: TableStore, table: Table, batch: DataFrame) -> None:
         for kind in (PRIMARY_KEY, UNIQUE, FOREIGN_KEY)
     }
     accepted = judged.where(any_of(by_kind.values())).isEmpty()
-    if accepted:
-        store.insert_absent(table, judged)
     outcome = {
         "problem": first_that_applies(by_kind),
         "stored": F.lit(accepted),
         "stored_id": F.col(*table.key) if accepted else F.lit(None),
     }
-    store.insert_absent(UPLOAD_RECEIPTS, judged.withColumns(outcome))
+    loads = [(UPLOAD_RECEIPTS, judged.withColumns(outcome))]
+    if accepted:
+        loads.append((table, judged))
+    inserts = {target.name: partial(store.insert_absent, target, rows) for target, rows in loads}
+    run_together(store.spark, inserts)
 
 
 def _with_ids(store: TableStore, table: Table, rows: DataFrame, order: list[str]) -> DataFrame:

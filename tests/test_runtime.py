@@ -7,8 +7,8 @@ from types import SimpleNamespace
 import pytest
 
 from reelmart.runtime.files import Folder
-from reelmart.runtime.scratch import CHECKPOINT_SETTING, materialize, scratch_folder
-from reelmart.runtime.session import run_together
+from reelmart.runtime.scratch import CHECKPOINT_SETTING, materialize, passing_table, scratch_folder
+from reelmart.runtime.session import run_together, using_settings
 
 
 def test_materialized_rows_lie_in_the_shared_checkpoint_folder(spark):
@@ -17,6 +17,16 @@ def test_materialized_rows_lie_in_the_shared_checkpoint_folder(spark):
     assert all(spark.conf.get(CHECKPOINT_SETTING) in file for file in files)
 
 
+def test_a_passing_table_and_changed_settings_end_with_their_block_even_if_it_fails(spark):
+    name = "spark.sql.shuffle.partitions"
+    with pytest.raises(InterruptedError), using_settings(spark, {name: "3"}):
+        with passing_table(spark.range(3), "numbers") as numbers:
+            file = Path(numbers.inputFiles()[0].removeprefix("file://"))
+            assert file.exists() and spark.conf.get(name) == "3"
+            raise InterruptedError
+    assert not file.parent.exists() and spark.conf.get(name) == "8"
+
+
 def test_a_cluster_without_a_shared_folder_is_refused():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match=CHECKPOINT_SETTING):

@@ -102,6 +102,14 @@ def test_upsert_rewrites_only_the_files_that_hold_a_changed_key(spark, store, no
     assert rows_of(before.select("text").distinct()) == [("old",)]
 
 
+def test_delete_rewrites_only_the_files_that_hold_a_deleted_key(spark, store):
+    store.insert_absent(NOTES, spark.range(0, 6, numPartitions=3).withColumn("text", F.lit("a")))
+    before = set(store.read(NOTES).inputFiles())
+    store.delete(NOTES, spark.range(5, 9))
+    assert rows_of(store.read(NOTES), "id") == [(0,), (1,), (2,), (3,), (4,)]
+    assert len(before & set(store.read(NOTES).inputFiles())) == 2
+
+
 def test_a_column_is_added_once_and_then_updated_in_every_row(store, notes):
     longer = NOTES.extended(length="int")
     store.insert_absent(NOTES, notes((1, "a"), (2, "bb")))
