@@ -23,7 +23,7 @@ from reelmart.runtime.files import Folder
 
 ID_BYTES = 4
 # Each worker remembers the ids of the pieces that it has met, up to about this much memory.
-MEMO_BYTES = 160 * 2**20
+MEMO_BYTES = 80 * 2**20
 MEMO_ENTRY_BYTES = 120
 
 PieceEncoder = Callable[[bytes], list[int]]

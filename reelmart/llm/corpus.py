@@ -47,14 +47,14 @@ def document_texts(docs: DataFrame) -> DataFrame:
     return one_row_per_document(texts)
 
 
-def join_by_id(docs: DataFrame, findings: DataFrame, how: str) -> DataFrame:
+def join_by_id(docs: DataFrame, findings: DataFrame, how: str, key: str = "doc_id") -> DataFrame:
     """Join documents to at most one row each. The texts are not shuffled if those rows are few.
 
     The rows are written down first, so that the choice rests on their true size.
     """
     findings = stored(findings, "findings")
     hint = "broadcast" if fits_broadcast(findings) else shuffle_hint(findings)
-    return docs.join(findings.hint(hint), "doc_id", how)
+    return docs.join(findings.hint(hint), key, how)
 
 
 def text_bytes(docs: DataFrame) -> int:

@@ -8,16 +8,16 @@ the open sequence that it fills best, and when too many are open, the fullest is
 from collections import defaultdict
 from collections.abc import Iterator
 from math import ceil
+from uuid import uuid4
 
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from reelmart.llm.bpe import ID_BYTES, ByteLevelBpe, id_bytes, id_count
-from reelmart.llm.corpus import document_texts
+from reelmart.llm.corpus import document_texts, join_by_id
 from reelmart.llm.storage import stored
 from reelmart.llm.tasks import ship_package
 
@@ -107,27 +107,30 @@ def pack_pieces(
     result does not depend on the layout of the rows. Every row is placed, also a repeated one.
     Other columns are carried along, except that any with the names of the new ones are replaced.
     """
-    pieces = stored(pieces.drop("sequence_id", "offset"), "pieces")
+    row = f"row_{uuid4().hex}"
+    numbered = pieces.drop("sequence_id", "offset").withColumn(row, F.monotonically_increasing_id())
+    pieces = stored(numbered, "pieces")
     piece_count = max(pieces.count(), 1)
     streams = ceil(piece_count / stream_pieces)
     stream = F.pmod(F.hash("doc_id", "piece"), F.lit(streams))
     turn = F.pmod(F.xxhash64("doc_id", "piece"), F.lit(ceil(piece_count / streams / open_bins)))
-    arriving = pieces.repartitionById(streams, stream).sortWithinPartitions(
-        turn, F.desc("length"), "doc_id", "piece"
+    arriving = (
+        pieces.select(row, "doc_id", "piece", "length")
+        .repartitionById(streams, stream)
+        .sortWithinPartitions(turn, F.desc("length"), "doc_id", "piece", row)
     )
 
     def pack_stream(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         bins = OpenBins(capacity, open_bins)
         first_id = TaskContext.get().partitionId() << SEQUENCE_BITS
         for batch in batches:
-            places = [bins.place(length) for length in batch["length"].to_pylist()]
-            numbers, offsets = np.array(places, np.int64).T
-            batch = batch.append_column("sequence_id", pa.array(first_id + numbers))
-            yield batch.append_column("offset", pa.array(offsets))
+            numbers, offsets = np.array([bins.place(n) for n in batch["length"].to_pylist()]).T
+            places = {"sequence_id": first_id + numbers, "offset": offsets}
+            yield pa.record_batch({row: batch[row], **places})
 
     ship_package(pieces.sparkSession)
-    schema = StructType(list(pieces.schema)).add("sequence_id", "long").add("offset", "long")
-    return arriving.mapInArrow(pack_stream, schema)
+    places = arriving.mapInArrow(pack_stream, f"{row} long, sequence_id long, offset long")
+    return join_by_id(pieces, places, "inner", key=row).drop(row)
 
 
 def assemble_sequences(placed: DataFrame) -> DataFrame:
