@@ -8,7 +8,6 @@ the open sequence that it fills best, and when too many are open, the fullest is
 from collections import defaultdict
 from collections.abc import Iterator
 from math import ceil
-from uuid import uuid4
 
 import numpy as np
 import pyarrow as pa
@@ -107,7 +106,8 @@ def pack_pieces(
     result does not depend on the layout of the rows. Every row is placed, also a repeated one.
     Other columns are carried along, except that any with the names of the new ones are replaced.
     """
-    row = f"row_{uuid4().hex}"
+    # Longer than any of the caller's names, so that it clashes with none.
+    row = f"{max(pieces.columns, key=len)}_row"
     numbered = pieces.drop("sequence_id", "offset").withColumn(row, F.monotonically_increasing_id())
     pieces = stored(numbered, "pieces")
     piece_count = max(pieces.count(), 1)
