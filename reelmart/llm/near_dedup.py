@@ -8,7 +8,6 @@
    compared in full. No candidate is capped, and no pair within a component is looked at.
 """
 
-from collections.abc import Iterator
 from dataclasses import dataclass
 from fractions import Fraction
 
@@ -18,17 +17,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
-from reelmart.llm.arrays import distinct
 from reelmart.llm.components import label_components
 from reelmart.llm.corpus import document_texts, join_by_id
 from reelmart.llm.minhash import MinHash
+from reelmart.llm.screening import Screen
 from reelmart.llm.storage import stored
 from reelmart.llm.tasks import list_array, map_blocks
 from reelmart.operators.joins import lookup
 
-# The documents on one side of a tile, field by field.
-Side = dict[str, np.ndarray]
-
 
 def near_duplicates(
     docs: DataFrame,
@@ -138,14 +134,21 @@ class _Search:
     ) -> DataFrame:
         """Every link from a document to another component that it shares a bucket with."""
         placed = self._sliced(candidates, components)
-        tiles = self._tiles(memberships.select("bucket", "doc_id").join(placed, "doc_id"))
-        screened = tiles.mapInArrow(self._screen, "doc_id long, slice long")
-        trials = stored(screened.distinct(), "trials")
-
+        members = memberships.select("bucket", "doc_id").join(placed, "doc_id")
+        screen = Screen(self.minhash, self._least_estimate, self.tile_documents)
+        undecided = screen.undecided(members)
+        if not (crowded := undecided.where("rows > 1")).isEmpty():
+            hopeless = self._loners(memberships, crowded, candidates)
+            members = members.join(hopeless, ["doc_id", "bucket"], "left_anti")
+            undecided = screen.undecided(members)
+        return self._confirmed(screen.trials(members, undecided), placed, candidates)
+
+    def _confirmed(self, trials: DataFrame, placed: DataFrame, candidates: DataFrame) -> DataFrame:
+        """For each trial, a link to the first member of the slice whose full set is similar."""
         tried = placed.join(trials.select("slice").distinct(), "slice", "left_semi")
         members = tried.select("doc_id", "slice").join(candidates, "doc_id")
-        member = F.struct("doc_id", "signature", "shingles")
-        slices = members.groupBy("slice").agg(F.collect_list(member).alias("members"))
+        listed = F.collect_list(F.struct("doc_id", "signature", "shingles")).alias("members")
+        slices = stored(members.groupBy("slice").agg(listed), "slice-members")
         guests = trials.join(candidates, "doc_id")
         compared = lookup(guests, slices, "slice", skew_of=trials, row_id="doc_id")
 
@@ -163,9 +166,13 @@ class _Search:
     def _least_estimate(self) -> float:
         return self.minhash.least_estimate(self.threshold)
 
+    @property
+    def _ratio(self) -> tuple[int, int]:
+        return Fraction(self.threshold).limit_denominator(10**6).as_integer_ratio()
+
     def _similar(self, left: Column, right: Column) -> Column:
         """The exact test, in integers and rearranged so that the sets are intersected once."""
-        share, whole = Fraction(self.threshold).limit_denominator(10**6).as_integer_ratio()
+        share, whole = self._ratio
         common = F.size(F.array_intersect(left, right)).cast("long")
         return (whole + share) * common >= share * (F.size(left).cast("long") + F.size(right))
 
@@ -203,85 +210,26 @@ class _Search:
         part = F.pmod(F.xxhash64("doc_id"), F.ceil(F.col("weight") / self.slice_shingles))
         return stored(weighed.withColumn("slice", F.xxhash64("component_id", part)), "slices")
 
-    def _tiles(self, members: DataFrame) -> DataFrame:
-        """Rows of ``outsiders`` and ``everyone`` that cover the undecided pairs of each bucket."""
-        shares = members.groupBy("bucket", "component_id").agg(F.count("*").alias("size"))
-        buckets = shares.groupBy("bucket").agg(
-            F.max_by("component_id", F.struct("size", "component_id")).alias("largest"),
-            F.ceil((F.sum("size") - F.max("size")) / self.tile_documents).alias("rows"),
-            F.ceil(F.sum("size") / self.tile_documents).alias("columns"),
-        )
-        undecided = stored(buckets.where("rows > 0"), "undecided")
-        members = lookup(members, undecided, "bucket", row_id="doc_id")
-
-        row, column = (F.pmod(F.xxhash64("doc_id"), F.col(side)) for side in ("rows", "columns"))
-        along_row = F.transform(_indexes("columns"), lambda each: _place(row, each, True))
-        down_column = F.transform(_indexes("rows"), lambda each: _place(each, column, False))
-        outside = F.col("component_id") != F.col("largest")
-        places = F.when(outside, F.concat(along_row, down_column)).otherwise(down_column)
-        member = F.struct("doc_id", "signature", "bands", "component_id", "weight", "slice")
-        seated = members.select("bucket", member.alias("member"), F.inline(places))
-        tiles = seated.groupBy("bucket", "row", "column").agg(
-            F.collect_list(F.when(F.col("outsider"), F.col("member"))).alias("outsiders"),
-            F.collect_list(F.when(~F.col("outsider"), F.col("member"))).alias("everyone"),
+    def _loners(self, seats: DataFrame, crowded: DataFrame, candidates: DataFrame) -> DataFrame:
+        """The seats in crowded buckets of those who share too few shingles with the whole crowd.
+
+        A common passage gathers any number of otherwise different documents in one bucket. This
+        rules them out exactly, at a cost that grows with their number and not with its square.
+        """
+        seats = stored(lookup(seats, crowded, "bucket", "left_semi", row_id="doc_id"), "crowd")
+        crowd = candidates.join(seats, "doc_id", "left_semi")
+        holders = (
+            crowd.select("doc_id", F.explode("shingles").alias("shingle"))
+            .groupBy("shingle")
+            .agg(F.count("*").alias("holders"), F.min("doc_id").alias("doc_id"))
         )
-        return tiles.where("size(outsiders) > 0 AND size(everyone) > 0")
-
-    def _screen(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Which documents have to be compared in full with which slices."""
-        for tiles in batches:
-            buckets = tiles["bucket"].to_numpy().astype(np.int32)
-            sides = _tile_sides(tiles["outsiders"]), _tile_sides(tiles["everyone"])
-            for bucket, left, right in zip(buckets, *sides):
-                i, j = self._plausible_pairs(bucket, left, right)
-                if len(i):
-                    yield _visits(left, right, i, j)
-
-    def _plausible_pairs(self, bucket: int, left: Side, right: Side) -> np.ndarray:
-        """Indexes into the two sides. A pair counts only in the first bucket that it shares."""
-        estimates = self.minhash.estimate_table(left["signature"], right["signature"])
-        apart = left["component_id"][:, None] != right["component_id"]
-        i, j = pairs = np.array(np.nonzero(apart & (estimates >= self._least_estimate)))
-        first_band = (left["bands"][i] == right["bands"][j]).argmax(axis=1)
-        return pairs[:, left["bands"][i, first_band] == bucket]
-
-
-def _visits(left: Side, right: Side, i: np.ndarray, j: np.ndarray) -> pa.RecordBatch:
-    """Of each pair, the document of the lighter component visits the other one's slice."""
-    left_visits = np.where(
-        left["weight"][i] == right["weight"][j],
-        left["component_id"][i] > right["component_id"][j],
-        left["weight"][i] < right["weight"][j],
-    )
-    doc_ids = np.concatenate([left["doc_id"], right["doc_id"]])
-    slices, slice_of = np.unique(np.r_[left["slice"], right["slice"]], return_inverse=True)
-    j = j + len(left["doc_id"])
-    guests, hosts = np.where(left_visits, i, j), np.where(left_visits, j, i)
-    guests, visited = np.divmod(distinct(guests * len(slices) + slice_of[hosts]), len(slices))
-    return pa.record_batch({"doc_id": doc_ids[guests], "slice": slices[visited]})
-
-
-def _indexes(count: str) -> Column:
-    return F.sequence(F.lit(0), F.col(count) - 1)
-
-
-def _place(row: Column, column: Column, outsider: bool) -> Column:
-    return F.struct(row.alias("row"), column.alias("column"), F.lit(outsider).alias("outsider"))
+        private = holders.where("holders = 1").groupBy("doc_id").count().join(candidates, "doc_id")
+        share, whole = self._ratio
+        size = F.col("n_shingles")
+        loners = private.where(whole * (size - F.col("count")) < share * size)
+        return stored(seats.join(loners, "doc_id", "left_semi"), "loners")
 
 
 def _as_lists(rows: np.ndarray | list[np.ndarray], kind: type = np.int64) -> pa.ListArray:
     """Hashes as lists of signed integers, cut to their low bits if ``kind`` is narrower."""
     return list_array(np.concatenate(rows).astype(kind), np.array([len(row) for row in rows]))
-
-
-def _tile_sides(sides: pa.ListArray) -> Iterator[Side]:
-    members = sides.flatten()
-    names = ("doc_id", "component_id", "weight", "slice")
-    fields = {name: members.field(name).to_numpy() for name in names}
-    for name in ("signature", "bands"):
-        fields[name] = members.field(name).flatten().to_numpy().reshape(len(members), -1)
-    fields["signature"] = fields["signature"].view(np.uint64)
-    end = 0
-    for size in sides.value_lengths().to_pylist():
-        end += size
-        yield {name: values[end - size : end] for name, values in fields.items()}

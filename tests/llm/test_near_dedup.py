@@ -11,6 +11,7 @@ from reelmart.llm.components import label_components
 from reelmart.llm.minhash import MinHash
 from reelmart.llm.near_dedup import near_duplicates
 from reelmart.llm.queries import near_duplicate_groups
+from reelmart.llm.screening import Screen
 from tests.llm.corpora import ODD_TEXTS, ascii_lower, by_id, documents, edited, prose, words
 
 COLUMNS = "n_shingles", "component_id", "kept"
@@ -73,6 +74,22 @@ def test_a_large_family_around_the_threshold_over_many_tiles(spark, no_broadcast
     assert by_id(result, *COLUMNS) == expected
 
 
+def test_a_common_passage_does_not_set_its_documents_against_each_other(spark, monkeypatch):
+    passage = prose(0, 100)
+    texts = {n: f"{passage} {prose(n, 50)}" for n in range(1, 300)}
+    texts |= {300: edited(texts[7], 0, 2), 301: passage, 302: f"{passage} {prose(302, 32)}"}
+    most_rows = []
+
+    def recording_trials(screen, members, undecided, trials=Screen.trials):
+        most_rows.append(undecided.agg(F.zeroifnull(F.max("rows"))).first()[0])
+        return trials(screen, members, undecided)
+
+    monkeypatch.setattr(Screen, "trials", recording_trials)
+    result = near_duplicates(documents(spark, texts), tile_documents=8)
+    assert by_id(result, *COLUMNS) == brute_force(texts)
+    assert max(most_rows) <= 1
+
+
 @pytest.mark.parametrize("bits", [1, 2, 4])
 def test_estimates_are_corrected_for_collisions(spark, bits):
     minhash = MinHash(bits=bits)
