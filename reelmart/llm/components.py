@@ -1,44 +1,51 @@
-"""Connected components of links between documents."""
+"""Connected components of links between documents.
 
-from collections.abc import Iterator
+Each task first merges the links that it happens to read into clusters, a bounded batch at a time.
+The links from a group of copies to its first document so collapse before any shuffle, and Spark
+contracts only what is left: the graph of the clusters that share a document.
+"""
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from reelmart.llm.storage import stored
 from reelmart.llm.tasks import ship_package
 from reelmart.operators.graph import connected_components
+from reelmart.operators.joins import lookup
 
-# One task labels this many links, 16 MB of them, faster than one distributed step would run.
-LINKS_PER_TASK = 1_000_000
 
-
-def label_components(links: DataFrame, links_per_task: int = LINKS_PER_TASK) -> DataFrame:
+def label_components(links: DataFrame) -> DataFrame:
     """Each linked ``doc_id`` with its ``component_id``, the smallest id that it can reach.
 
-    ``links`` is a stored table of ``doc_id`` and ``other_id``. Its size decides only how the
-    labels are computed: beyond ``links_per_task``, by contracting the graph in Spark.
+    ``links`` has a ``doc_id`` and an ``other_id``, never null. The result depends on neither
+    the direction, the repeats nor the layout of the links, and no links give no rows.
     """
-    if links.count() <= links_per_task:
-        ship_package(links.sparkSession)
-        labels = links.coalesce(1).mapInArrow(_label_in_memory, "doc_id long, component_id long")
-    else:
-        ends = links.selectExpr("explode(array(doc_id, other_id)) AS doc_id", "other_id AS hub")
-        labels = connected_components(ends.distinct(), "doc_id", "hub")
-    return stored(labels.select("doc_id", "component_id"), "components")
-
-
-def _label_in_memory(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    ends = [np.stack([batch["doc_id"], batch["other_id"]]) for batch in batches]
-    if not ends:
-        return
-    doc_ids, nodes = np.unique(np.concatenate(ends, axis=1), return_inverse=True)
-    left, right = nodes.reshape(2, -1)
+    ship_package(links.sparkSession)
+    merged = links.mapInArrow(lambda batches: map(_clusters, batches), "doc_id long, cluster long")
+    seats = stored(merged, "clusters")
+    spread = seats.groupBy("doc_id").agg(
+        F.min("cluster").alias("cluster"), F.max("cluster").alias("last_cluster")
+    )
+    documents = stored(spread, "linked")
+    bridges = documents.where("cluster != last_cluster").select("doc_id")
+    bridging = lookup(seats, bridges, "doc_id", "left_semi", row_id="cluster")
+    united = stored(connected_components(bridging, "cluster", "doc_id"), "united")
+
+    labelled = lookup(documents, united, "cluster", "left", row_id="doc_id")
+    component_id = F.coalesce("component_id", "cluster").alias("component_id")
+    return stored(labelled.select("doc_id", component_id), "components")
+
+
+def _clusters(links: pa.RecordBatch) -> pa.RecordBatch:
+    """Each document with the smallest id that these links alone lead it to."""
+    doc_ids, nodes = np.unique(np.stack([links["doc_id"], links["other_id"]]), return_inverse=True)
+    left, right = nodes.reshape(2, len(links))
     roots = np.arange(len(doc_ids))
     while (left != right).any():
         np.minimum.at(roots, np.maximum(left, right), np.minimum(left, right))
         while not np.array_equal(further := roots[roots], roots):
             roots = further
         left, right = roots[left], roots[right]
-    yield pa.record_batch({"doc_id": doc_ids, "component_id": doc_ids[roots]})
+    return pa.record_batch({"doc_id": doc_ids, "cluster": doc_ids[roots]})

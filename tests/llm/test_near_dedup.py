@@ -106,10 +106,16 @@ def test_estimates_are_corrected_for_collisions(spark, bits):
     assert spark.range(1).select(minhash.estimate(*columns)).first()[0] == table[0, 0]
 
 
-@pytest.mark.parametrize("links_per_task", [0, 1000])
-def test_components_do_not_depend_on_how_they_are_computed(spark, links_per_task):
+@pytest.mark.parametrize("links_per_batch", [1, 7, 1000])
+def test_components_do_not_depend_on_which_links_meet_in_a_batch(spark, settings, links_per_batch):
+    settings({"spark.sql.execution.arrow.maxRecordsPerBatch": str(links_per_batch)})
     nodes = random.Random(1).sample(range(-500, 500), 120)
     links = [(a, b) for n, (a, b) in enumerate(zip(nodes, nodes[1:])) if n % 40 != 20]
     frame = spark.createDataFrame(links, "doc_id long, other_id long")
-    labels = label_components(frame, links_per_task)
-    assert dict(labels.collect()) == smallest_reachable(nodes, links)
+    assert dict(label_components(frame).collect()) == smallest_reachable(nodes, links)
+
+
+def test_a_large_group_whose_hub_is_not_its_first_document(spark, no_broadcast):
+    hub = F.lit(15_000).cast("long").alias("other_id")
+    links = spark.range(0, 30_000, numPartitions=6).select(F.col("id").alias("doc_id"), hub)
+    assert label_components(links).groupBy("component_id").count().collect() == [(0, 30_000)]
