@@ -54,6 +54,10 @@ DETECTORS = (
         rf"(?i)(?<![a-z])(?:user(?:_?name)?|login|account|(?:client|key)_?id){IS}[\w.@-]+",
     ),
     Detector("passphrase", SECRET, rf"(?i)(?<![a-z])(?:pwd|pass(?:phrase)?|key|auth){IS}{VALUE}+"),
+    # The name and password that a connection URL carries before its host.
+    Detector("userinfo", SECRET, r"(?<=://)[^\s:/@]*+:[^\s/@]++(?=@)"),
+    # The credential in an HTTP request header.
+    Detector("header", SECRET, rf"(?i)authorization{IS}(?:bearer|basic|token)\x20+{VALUE}+"),
     # Forty characters of Base64 in both cases, as the secret half of an access key has.
     Detector(
         "key",

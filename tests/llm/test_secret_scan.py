@@ -70,6 +70,11 @@ def test_weak_parts_are_reported_only_beside_a_complement(spark):
         f"user=ann{' ' * 200}pwd=abc": ["user=ann", "pwd=abc"],
         f"user=ann{' ' * 201}pwd=abc": [],
         "user=ann\n\npassword=abcdef": ["password=abcdef"],
+        "see mysql://ann:abc@db.example/x": ["mysql://ann:abc@db.example/x", "ann:abc"],
+        "redis://:abc@db.example": ["redis://:abc@db.example", ":abc"],
+        "ssh://ann@db.example:22 and https://db.example:8080/@ann": [],
+        "Authorization: Bearer abc": [],
+        "Authorization: Basic YQ==\nHost: example": ["Authorization: Basic YQ==", "Host: example"],
     }
     found = by_id(scan_secrets(documents(spark, list(cases))), "spans")
     assert {t: [t[s.start : s.end] for s in found[n][0]] for n, t in enumerate(cases)} == cases
