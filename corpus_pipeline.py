@@ -8,6 +8,10 @@ first stage judges every row by itself. From the second on, rows without a ``doc
 out, and of rows that share one, that with the greatest text stands for the document.
 """
 
+from argparse import ArgumentParser
+from collections.abc import Sequence
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,9 +19,15 @@ from reelmart.llm import queries
 from reelmart.llm.corpus import join_by_id, one_row_per_document
 from reelmart.llm.exact_dedup import exact_duplicates
 from reelmart.llm.near_dedup import near_duplicates
-from reelmart.llm.packing import pack_pieces
+from reelmart.llm.packing import assemble_sequences, pack_pieces
 from reelmart.llm.secret_scan import redact_secrets
-from reelmart.llm.storage import stored
+from reelmart.llm.storage import stored_once
+from reelmart.runtime.files import Folder
+from reelmart.runtime.scratch import scratch_folder
+from reelmart.runtime.session import build_session
+
+# Names the folder of documents that the stored stages were computed from.
+SOURCE_NOTE = "source.txt"
 
 
 def drop_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -61,12 +71,41 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the ``documents`` of a folder."""
-    docs = queries.read_documents(spark, sf_dir)
+    return resume(spark, sf_dir, scratch_folder(spark, "pipeline"))
+
+
+def resume(spark: SparkSession, sf_dir: str, location: str) -> DataFrame:
+    """Like :func:`run`, but keep the stages' results under a location, and skip the finished ones.
+
+    A job that died is started again with the same arguments. Changed documents need a new location.
+
+    Raises:
+        ValueError: The location holds the stages of another folder.
+    """
+    docs, folder = queries.read_documents(spark, sf_dir), Folder(spark, location)
+    if not folder.exists(SOURCE_NOTE):
+        folder.write_text(SOURCE_NOTE, sf_dir)
+    if (source := folder.read_text(SOURCE_NOTE)) != sf_dir:
+        raise ValueError(f"{location} holds the stages of {source}, not of {sf_dir}")
     for name, stage in STAGES:
-        docs = stored(stage(spark, docs, sf_dir), name)
+        docs = stored_once(spark, folder.path(name), partial(stage, spark, docs, sf_dir))
     return docs
 
 
+def main(arguments: Sequence[str] | None = None) -> None:
+    parser = ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("--source", required=True, help="the folder of documents and labels")
+    parser.add_argument("--stages", required=True, help="where each stage's result is kept")
+    parser.add_argument("--output", required=True, help="a new Parquet folder for the sequences")
+    options = parser.parse_args(arguments)
+    pieces = resume(build_session(), options.source, options.stages)
+    assemble_sequences(pieces).write.parquet(options.output)
+
+
 def _without_rejected(docs: DataFrame, verdicts: DataFrame) -> DataFrame:
     rejected = verdicts.where(~F.col("kept")).select("doc_id")
     return join_by_id(one_row_per_document(docs), rejected, "left_anti")
+
+
+if __name__ == "__main__":
+    main()

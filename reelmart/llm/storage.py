@@ -1,8 +1,11 @@
 """Writing down the steps of a long job, so that neither lineage nor shuffle files pile up."""
 
-from pyspark.sql import DataFrame
+from collections.abc import Callable
+from uuid import uuid4
 
-from reelmart.runtime.files import write_parquet
+from pyspark.sql import DataFrame, SparkSession
+
+from reelmart.runtime.files import Folder, write_parquet
 from reelmart.runtime.scratch import scratch_folder
 from reelmart.runtime.session import using_settings
 
@@ -10,6 +13,8 @@ from reelmart.runtime.session import using_settings
 FREE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 # Rows reach Python in batches, of which both sides hold copies outside the JVM's heap.
 SMALL_BATCHES = {"spark.sql.execution.arrow.maxBytesPerBatch": "16m"}
+# Holds an empty file for each attempt that was written to its end.
+FINISHED = "finished"
 
 
 def append_to(rows: DataFrame, location: str) -> DataFrame:
@@ -23,3 +28,17 @@ def append_to(rows: DataFrame, location: str) -> DataFrame:
 def stored(rows: DataFrame, label: str) -> DataFrame:
     """The rows as a table in the cluster's shared checkpoint folder."""
     return append_to(rows, scratch_folder(rows.sparkSession, label))
+
+
+def stored_once(spark: SparkSession, location: str, compute: Callable[[], DataFrame]) -> DataFrame:
+    """The table that an earlier call finished under a location, or else the computed rows.
+
+    Each attempt writes to a folder of its own and is marked when it is whole. What a dead job
+    left is therefore never read, and no data is renamed, which an object store would copy.
+    """
+    folder = Folder(spark, location)
+    if not folder.entries(FINISHED):
+        attempt = uuid4().hex
+        append_to(compute(), folder.path(attempt))
+        folder.write_text(f"{FINISHED}/{attempt}", "")
+    return spark.read.parquet(folder.path(folder.entries(FINISHED)[0]))

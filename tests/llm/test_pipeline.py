@@ -61,3 +61,34 @@ def test_each_stage_on_odd_rows(spark, write_corpus, library_tokenizer):
 
 def test_empty_tables(spark, write_corpus):
     assert corpus_pipeline.run(spark, write_corpus(row_limit=0)).collect() == []
+
+
+def test_a_job_that_died_resumes_after_its_last_whole_stage(
+    spark, write_corpus, tmp_path, monkeypatch
+):
+    source, location, calls = write_corpus(row_limit=1000), str(tmp_path / "stages"), []
+
+    def keep_junk(spark, docs, sf_dir):
+        calls.append("keep_junk")
+        return docs.where(F.col("doc_id").isin(*JUNK)).repartition(4)
+
+    def die_once(spark, docs, sf_dir):
+        calls.append("die_once")
+        dying = (F.col("doc_id") == max(JUNK)) & (calls.count("die_once") == 1)
+        return docs.withColumn("text", F.when(dying, F.raise_error("lost")).otherwise(docs.text))
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [("first", keep_junk), ("second", die_once)])
+    with pytest.raises(Exception, match="lost"):
+        corpus_pipeline.resume(spark, source, location)
+    resumed = corpus_pipeline.resume(spark, source, location)
+    assert calls == ["keep_junk", "die_once", "die_once"]
+    assert by_id(resumed, "text") == {doc_id: (text,) for doc_id, text in JUNK.items()}
+
+
+def test_the_stages_of_another_source_are_refused(
+    spark, write_corpus, source_dir, tmp_path, monkeypatch
+):
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [])
+    corpus_pipeline.resume(spark, write_corpus(row_limit=0), str(tmp_path / "stages"))
+    with pytest.raises(ValueError, match="holds the stages of"):
+        corpus_pipeline.resume(spark, source_dir, str(tmp_path / "stages"))
