@@ -56,6 +56,12 @@ def test_a_report_that_needs_no_plan_name_reads_no_subscriptions(plan_of):
     assert "subscription" not in plan_of(reporting.audience_cube)
 
 
+def test_the_dashboard_totals_repeat_each_fact_only_for_its_member_and_its_film(plan_of):
+    plan = plan_of(reporting.dashboard_totals)
+    (projections,) = re.findall(r"Expand \[\[(.*?)\]\]", plan)
+    assert len(projections.split("], [")) == 2
+
+
 def test_the_order_of_the_source_rows_changes_nothing(spark, tmp_path):
     site = messy_site(seed=3)
     forward = write_extracts(tmp_path / "forward", site)
