@@ -103,6 +103,7 @@ FACT_SNAPSHOT = Table(
         *DIM_DATE.columns,
         "age",
     ),
+    clustered_by=("year",),
 )
 
 STAR_TABLES = (DIM_MEMBER, DIM_FILM, DIM_CAST_CREW, DIM_WATCHED, DIM_DATE, FACT_TABLE)

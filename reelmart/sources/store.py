@@ -140,7 +140,7 @@ class TableStore:
         with self.transaction():
             self.create(table)
             earlier = self._listing(table.name).paths
-            row_count = self._load(table, _in_key_ranges(rows, table))
+            row_count = self._load(table, _in_ranges(rows, table.key))
             if row_count and earlier:
                 keys = self._scan(table.name, self._listing(table.name).paths[-1:])
                 self._remove_keys(table, keys, earlier)
@@ -164,12 +164,14 @@ class TableStore:
             )
 
     def compact(self, table: Table) -> None:
-        """Rewrite the many small files that streams leave as a few, sorted by key.
+        """Rewrite the many small files that streams leave as a few sorted ones.
 
-        Sorted files also let a later batch skip those outside its range of keys.
+        They are in order of the table's ``clustered_by`` and then of its key. A filter on the
+        former, like a later batch of nearby keys, can then skip files by their statistics.
         """
         with self.transaction():
-            ranges = _in_key_ranges(self.read(table, with_load_number=True), table)
+            rows = self.read(table, with_load_number=True)
+            ranges = _in_ranges(rows, (*table.clustered_by, *table.key))
             self._amend(table, paths=[self._write(table, ranges)])
 
     def claim_batch(self, stream_id: str, batch_id: int) -> bool:
@@ -203,7 +205,7 @@ class TableStore:
             table,
             among,
             holding=lambda stored: stored.join(keys, key, "left_semi"),
-            change=lambda stored: _in_key_ranges(stored.join(keys, key, "left_anti"), table),
+            change=lambda stored: _in_ranges(stored.join(keys, key, "left_anti"), key),
         )
 
     def _rewrite_files(
@@ -273,8 +275,8 @@ class TableStore:
         self._version = version
 
 
-def _in_key_ranges(rows: DataFrame, table: Table) -> DataFrame:
-    return rows.repartitionByRange(*table.key).sortWithinPartitions(*table.key)
+def _in_ranges(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+    return rows.repartitionByRange(*columns).sortWithinPartitions(*columns)
 
 
 def _manifest(version: int) -> str:

@@ -24,6 +24,7 @@ class Table:
         defaults: The value that a column takes when a row omits it; otherwise null.
         identity: Whether a row that comes without its key gets a generated one.
         dated_by: The column that tells since when a row has existed.
+        clustered_by: The columns that readers filter on, which order a compacted table's files.
     """
 
     name: str
@@ -35,6 +36,7 @@ class Table:
     defaults: Mapping[str, Any] = field(default_factory=dict)
     identity: bool = False
     dated_by: str | None = None
+    clustered_by: tuple[str, ...] = ()
 
     @property
     def ddl(self) -> str:

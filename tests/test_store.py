@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from reelmart.operators.constraints import ConstraintError
 from reelmart.sources.store import TableStore
 from reelmart.sources.table import Table
-from tests.support import frame, rows_of
+from tests.support import frame, physical_plan, rows_of
 
 NOTES = Table(
     "notes",
@@ -146,6 +146,22 @@ def test_compaction_keeps_the_rows_and_frees_the_old_folders(store, notes):
     assert not any(folder in file for folder in store.unused_folders())
 
 
+def test_compaction_gathers_a_year_in_few_files_and_spreads_a_large_one(spark, store, settings):
+    settings({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    table = Table("viewings", {"id": "bigint", "year": "int"}, key=("id",), clustered_by=("year",))
+    year = F.when(F.col("id") % 3 == 0, 2024).otherwise(2010 + F.col("id") % 10)
+    store.insert_absent(table, spark.range(0, 3000, numPartitions=8).withColumn("year", year))
+    store.compact(table)
+
+    def files_of(year):
+        rows = store.read(table).where(F.col("year") == year)
+        assert f"EqualTo(year,{year})" in physical_plan(rows)
+        return rows.select(F.input_file_name()).distinct().count()
+
+    assert len(store.read(table).inputFiles()) == 8
+    assert files_of(2013) <= 2 < files_of(2024)
+
+
 def test_a_batch_is_claimed_once_and_only_if_its_transaction_ends_well(store, reopen):
     with pytest.raises(InterruptedError), store.transaction():
         store.claim_batch("stream", 0)
