@@ -1,5 +1,6 @@
 """Running NumPy and Arrow code in Spark tasks, on blocks of rows of a bounded size."""
 
+import ctypes
 import io
 import zipfile
 from collections.abc import Callable, Iterator
@@ -48,7 +49,8 @@ def text_blocks(
     batches: Iterator[pa.RecordBatch], block_bytes: int = BLOCK_BYTES
 ) -> Iterator[pa.RecordBatch]:
     """Cut a task's input into blocks of whole rows that hold about ``block_bytes`` of ``text``."""
-    return (batch[rows] for batch in batches for rows in _cuts(batch["text"], block_bytes))
+    yield from (batch[rows] for batch in batches for rows in _cuts(batch["text"], block_bytes))
+    _release_memory()
 
 
 def block_function(
@@ -67,6 +69,7 @@ def block_function(
         for values in arrays:
             for rows in _cuts(values, block_bytes):
                 yield shared.value(values[rows])
+        _release_memory()
 
     ship_package(spark)
     return F.arrow_udf(apply, result_type)
@@ -91,6 +94,13 @@ def binary_array(content: np.ndarray, offsets: np.ndarray) -> pa.BinaryArray:
     return pa.Array.from_buffers(pa.binary(), len(offsets) - 1, buffers)
 
 
+def _release_memory() -> None:
+    """Hand freed memory back to the system. A worker outlives its task, and would keep its peak."""
+    pa.default_memory_pool().release_unused()
+    if trim := getattr(ctypes.pythonapi, "malloc_trim", None):
+        trim(0)
+
+
 def _zipped_sources() -> bytes:
     root, content = Path(reelmart.__file__).parent, io.BytesIO()
     with zipfile.ZipFile(content, "w") as archive:
