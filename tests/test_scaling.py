@@ -6,8 +6,13 @@ from typing import NamedTuple
 import pytest
 from pyspark.sql import functions as F
 
+from reelmart.operators.distinct import count_gathered
+from reelmart.operators.joins import gather_keys
 from reelmart.operators.positions import FOUND, files_holding
+from reelmart.plans.tables import FACT_SNAPSHOT
 from reelmart.queries import refreshes
+from reelmart.queries.workspace import built_warehouse
+from reelmart.reports.dashboard import dashboard_panels
 from reelmart.runtime.scratch import materialize
 from reelmart.sources.table import Table
 from tests.small_site import SMALL_SITE
@@ -95,3 +100,23 @@ def test_only_the_corrected_snapshot_rows_are_shuffled_to_be_compared(spark, bus
     changes = refreshes.warehouse_apply_edits(spark, busy_dir)
     assert sum(each.rows for each in shuffles(changes)) < ENTRIES / 100
     assert_matches_sql(changes, EXPECTED[refreshes.warehouse_apply_edits], busy_dir)
+
+
+@pytest.fixture(scope="module")
+def warehouse(spark, busy_dir):
+    return built_warehouse(spark, busy_dir).warehouse
+
+
+def test_the_dashboard_shuffles_an_entry_once_and_not_once_for_each_bar(warehouse):
+    moved = shuffles(dashboard_panels(warehouse.read(FACT_SNAPSHOT)))
+    assert sum(each.rows for each in moved) < 1.1 * ENTRIES
+
+
+def test_a_hot_key_is_gathered_in_pieces_and_counted_once(spark):
+    key = F.expr("CASE id % 3 WHEN 0 THEN 7 WHEN 1 THEN id % 500 END").alias("key")
+    rows = spark.range(30_000).select("id", key, (F.col("id") % 4).alias("group"))
+    gathered = gather_keys(rows, ["key"], "id")
+    assert gathered.groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0] < 10_000
+    counted = count_gathered(gathered, ["group"], ["key"], "keys", F.count("*").alias("rows"))
+    expected = rows.groupBy("group").agg(F.count_distinct(F.struct("key")), F.count("*"))
+    assert rows_of(counted) == rows_of(expected)
