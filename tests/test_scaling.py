@@ -9,9 +9,10 @@ from pyspark.sql import functions as F
 from reelmart.operators.distinct import count_gathered
 from reelmart.operators.joins import gather_keys
 from reelmart.operators.positions import FOUND, files_holding
-from reelmart.plans.tables import FACT_SNAPSHOT
+from reelmart.plans.snapshot import widen_facts
+from reelmart.plans.tables import FACT_SNAPSHOT, FACT_TABLE
 from reelmart.queries import refreshes
-from reelmart.queries.workspace import built_warehouse
+from reelmart.queries.workspace import RUN_DATE, built_warehouse
 from reelmart.reports.dashboard import dashboard_panels
 from reelmart.runtime.scratch import materialize
 from reelmart.sources.table import Table
@@ -120,3 +121,10 @@ def test_a_hot_key_is_gathered_in_pieces_and_counted_once(spark):
     counted = count_gathered(gathered, ["group"], ["key"], "keys", F.count("*").alias("rows"))
     expected = rows.groupBy("group").agg(F.count_distinct(F.struct("key")), F.count("*"))
     assert rows_of(counted) == rows_of(expected)
+
+
+@pytest.mark.usefixtures("no_broadcast")
+def test_a_members_values_compress_when_their_facts_are_shuffled_by_film(warehouse):
+    moved = shuffles(widen_facts(warehouse.read(FACT_TABLE), warehouse, RUN_DATE))
+    *_, by_film, _by_day = sorted(each for each in moved if each.rows == ENTRIES)
+    assert by_film.size < 128 * ENTRIES
