@@ -128,3 +128,9 @@ def test_a_members_values_compress_when_their_facts_are_shuffled_by_film(warehou
     moved = shuffles(widen_facts(warehouse.read(FACT_TABLE), warehouse, RUN_DATE))
     *_, by_film, _by_day = sorted(each for each in moved if each.rows == ENTRIES)
     assert by_film.size < 128 * ENTRIES
+
+
+def test_the_two_largest_tables_are_stored_tightly_compressed(warehouse):
+    for table in (FACT_TABLE, FACT_SNAPSHOT):
+        codecs = {file.split(".")[-2] for file in warehouse.read(table).inputFiles()}
+        assert codecs == {"zstd"}
