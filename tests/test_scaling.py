@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from reelmart.operators.distinct import count_gathered
 from reelmart.operators.joins import gather_keys
+from reelmart.operators.key_sets import without_stored_keys
 from reelmart.operators.positions import FOUND, files_holding
 from reelmart.plans.snapshot import widen_facts
 from reelmart.plans.tables import FACT_SNAPSHOT, FACT_TABLE
@@ -134,3 +135,11 @@ def test_the_two_largest_tables_are_stored_tightly_compressed(warehouse):
     for table in (FACT_TABLE, FACT_SNAPSHOT):
         codecs = {file.split(".")[-2] for file in warehouse.read(table).inputFiles()}
         assert codecs == {"zstd"}
+
+
+@pytest.mark.usefixtures("no_broadcast")
+def test_a_rerun_adds_no_column_to_the_rows_whose_keys_it_checks(warehouse):
+    facts = warehouse.read(FACT_TABLE)
+    absent = without_stored_keys(facts, facts.where("diary_entry_id != 5"), FACT_TABLE.key)
+    assert max(each.columns for each in shuffles(absent)) == len(facts.columns)
+    assert rows_of(absent, "diary_entry_id") == [(5,)]
