@@ -113,4 +113,4 @@ def _append_to_snapshot(
 ) -> None:
     days = warehouse.read(DIM_DATE).select("date", "date_id")
     dated = on_calendar(entries.select(*FACT_COLUMNS, *FLAGS), days)
-    extend_snapshot(warehouse, dated, run_date, flag_fills)
+    extend_snapshot(warehouse, dated, run_date, flag_fills, offered_once=True)

@@ -12,7 +12,7 @@ from reelmart.operators.key_sets import without_stored_keys
 from reelmart.operators.positions import FOUND, files_holding
 from reelmart.plans.snapshot import widen_facts
 from reelmart.plans.tables import FACT_SNAPSHOT, FACT_TABLE
-from reelmart.queries import refreshes
+from reelmart.queries import refreshes, streams
 from reelmart.queries.workspace import RUN_DATE, built_warehouse
 from reelmart.reports.dashboard import dashboard_panels
 from reelmart.runtime.scratch import materialize
@@ -143,3 +143,8 @@ def test_a_rerun_adds_no_column_to_the_rows_whose_keys_it_checks(warehouse):
     absent = without_stored_keys(facts, facts.where("diary_entry_id != 5"), FACT_TABLE.key)
     assert max(each.columns for each in shuffles(absent)) == len(facts.columns)
     assert rows_of(absent, "diary_entry_id") == [(5,)]
+
+
+def test_a_streamed_batch_is_joined_to_the_films_only_once(spark, busy_dir, monkeypatch):
+    monkeypatch.delattr("reelmart.warehouse.facts.of_complete_films")
+    assert streams.stream_snapshot_append(spark, busy_dir).count() == ENTRIES
