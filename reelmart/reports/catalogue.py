@@ -9,6 +9,7 @@ from reelmart.operators.ranking import number_rows, top_per_group
 from reelmart.operators.statistics import medians_of_counts, most_frequent
 from reelmart.plans.cast import SLOTS
 from reelmart.reports.measures import (
+    audience_totals,
     avg_rating,
     combined_avg_rating,
     entries,
@@ -117,28 +118,20 @@ def studio_leaderboard(star: Star) -> DataFrame:
 
 def actor_leaderboard(star: Star) -> DataFrame:
     """Audience and ratings of each named actor, over the films that bill them first or second."""
-    billed = (
-        star.recorded_cast()
-        .withColumn("actor_name", F.explode(F.array_distinct(F.array(*SLOTS))))
-        .where(F.col("actor_name") != UNKNOWN)
-        .select(
-            F.col("cast_id").alias("film_id"),
-            "actor_name",
-            F.col("actor_name").eqNullSafe(F.col("actor1_name")).alias("is_first"),
-        )
-    )
-    facts = star.attach(star.facts(), billed, "film_id")
-    return (
-        _by_film_and_by_member(facts, "actor_name", "is_first")
+    names = F.array_remove(F.array_distinct(F.array_compact(F.array(*SLOTS))), UNKNOWN)
+    cast = star.recorded_cast().withColumns({"film_id": "cast_id", "names": names})
+    facts, actor = star.facts(), F.explode("names").alias("actor_name")
+    films = (
+        cast.join(facts.select("film_id").distinct(), "film_id", "left_semi")
+        .select(actor, "actor1_name")
         .groupBy("actor_name")
         .agg(
-            F.count("film_id").alias("film_count"),
-            F.count_if("is_first").alias("first_billed"),
-            total("entries"),
-            F.count("user_id").alias("viewers"),
-            combined_avg_rating(),
+            F.count("*").alias("film_count"),
+            F.count_if(F.col("actor_name") == F.col("actor1_name")).alias("first_billed"),
         )
     )
+    billed = star.by_member(star.attach(facts, cast.select("film_id", "names"), "film_id"))
+    return films.join(audience_totals(billed.select("*", actor), ["actor_name"]), "actor_name")
 
 
 def film_rating_summary(star: Star, catalogue: DataFrame) -> DataFrame:

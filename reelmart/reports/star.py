@@ -7,7 +7,7 @@ from functools import cached_property
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reelmart.operators.joins import lookup, measured
+from reelmart.operators.joins import gather_keys, lookup, measured
 from reelmart.plans.calendar import on_calendar, watched_days
 from reelmart.plans.cast import clean_cast, stage_cast
 from reelmart.plans.dimensions import CAST, FILM, MEMBER
@@ -62,6 +62,10 @@ class Star(ABC):
         """Join facts to a table by ``user_id`` or ``film_id``, however hot a member or film is."""
         return lookup(facts, measured(table), key, skew_of=self._entry_scan, row_id=ENTRY_ID)
 
+    def by_member(self, facts: DataFrame) -> DataFrame:
+        """Gather facts by member, so that each task can count its own viewers."""
+        return gather_keys(facts, ["user_id"], ENTRY_ID, skew_of=self._entry_scan)
+
 
 class StoredStar(Star):
     """The tables that the warehouse job has left."""

@@ -12,7 +12,7 @@ from reelmart.operators.key_sets import without_stored_keys
 from reelmart.operators.positions import FOUND, files_holding
 from reelmart.plans.snapshot import widen_facts
 from reelmart.plans.tables import FACT_SNAPSHOT, FACT_TABLE
-from reelmart.queries import refreshes, streams
+from reelmart.queries import refreshes, reporting, streams
 from reelmart.queries.workspace import RUN_DATE, built_warehouse
 from reelmart.reports.dashboard import dashboard_panels
 from reelmart.runtime.scratch import materialize
@@ -148,3 +148,8 @@ def test_a_rerun_adds_no_column_to_the_rows_whose_keys_it_checks(warehouse):
 def test_a_streamed_batch_is_joined_to_the_films_only_once(spark, busy_dir, monkeypatch):
     monkeypatch.delattr("reelmart.warehouse.facts.of_complete_films")
     assert streams.stream_snapshot_append(spark, busy_dir).count() == ENTRIES
+
+
+def test_the_viewers_of_actors_are_counted_in_bounded_tasks(spark, busy_dir):
+    moved = shuffles(reporting.actor_leaderboard(spark, busy_dir))
+    assert max(each.rows / each.tasks for each in moved) < 1500
