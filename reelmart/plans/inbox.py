@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from reelmart.functions.conditions import all_that_apply, first_that_applies
 from reelmart.functions.dates import is_unreadable_day, parse_day
 from reelmart.operators.changes import INSERTED
-from reelmart.operators.joins import flag_known, lookup, measured, narrow_to_batch
+from reelmart.operators.joins import flag_known, in_bounded_tasks, lookup, measured, narrow_to_batch
 from reelmart.operators.ranking import first_per_key, last_per_key
 from reelmart.plans.facts import ENTRY_ID, FLAGS
 from reelmart.runtime.scratch import materialize
@@ -84,6 +84,7 @@ def compare_latest_versions(inbox: DataFrame, diary: DataFrame) -> DataFrame:
     keyed = inbox.select(ENTRY_ID, "arrival_id", "user_id", "film_id", "rating", "flags")
     latest = last_per_key(keyed.dropna(subset=[ENTRY_ID]), [ENTRY_ID], "arrival_id")
     diary = narrow_to_batch(diary, inbox, [ENTRY_ID])
+    diary = in_bounded_tasks(diary, [ENTRY_ID], diary.count())
     stored, edited = F.col("stored"), F.col("edited")
 
     def edited_value(name: str) -> Column:

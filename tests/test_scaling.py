@@ -10,12 +10,15 @@ from reelmart.operators.distinct import count_gathered
 from reelmart.operators.joins import gather_keys
 from reelmart.operators.key_sets import without_stored_keys
 from reelmart.operators.positions import FOUND, files_holding
+from reelmart.plans.inbox import compare_latest_versions
 from reelmart.plans.snapshot import widen_facts
 from reelmart.plans.tables import FACT_SNAPSHOT, FACT_TABLE
 from reelmart.queries import refreshes, reporting, streams
 from reelmart.queries.workspace import RUN_DATE, built_warehouse
 from reelmart.reports.dashboard import dashboard_panels
 from reelmart.runtime.scratch import materialize
+from reelmart.sources.extracts import Extracts
+from reelmart.sources.site import LOG_ENTRIES, LOG_INBOX
 from reelmart.sources.table import Table
 from tests.small_site import SMALL_SITE
 from tests.support import assert_matches_sql, physical_plan, rows_of, write_extracts
@@ -153,3 +156,11 @@ def test_a_streamed_batch_is_joined_to_the_films_only_once(spark, busy_dir, monk
 def test_the_viewers_of_actors_are_counted_in_bounded_tasks(spark, busy_dir):
     moved = shuffles(reporting.actor_leaderboard(spark, busy_dir))
     assert max(each.rows / each.tasks for each in moved) < 1500
+
+
+@pytest.mark.usefixtures("no_broadcast")
+def test_edits_are_compared_with_the_diary_in_bounded_tasks(spark, busy_dir):
+    diary = Extracts(spark, busy_dir).read(LOG_ENTRIES)
+    edits = spark.range(0, ENTRIES, 5).selectExpr("id AS arrival_id", "id AS diary_entry_id")
+    moved = shuffles(compare_latest_versions(LOG_INBOX.conform(edits), diary))
+    assert max(each.rows / each.tasks for each in moved) < 1500
