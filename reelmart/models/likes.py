@@ -9,6 +9,7 @@ from reelmart.functions.numbers import clamp
 from reelmart.models.ratings import DAMPING, HIGHEST_RATING, LOWEST_RATING
 from reelmart.models.splits import TRAIN
 from reelmart.operators.joins import lookup, measured
+from reelmart.plans.facts import ENTRY_ID
 from reelmart.runtime.scratch import materialize
 
 FEATURES = ["own_stars", "unrated", "member_likes", "member_stars", "film_likes", "film_stars"]
@@ -28,15 +29,15 @@ def predict_likes(diary: DataFrame) -> DataFrame:
         "liked",
         "user_id",
         "film_id",
-        F.when(F.col("split") == TRAIN, F.col("liked").cast("double")).alias("label"),
         clamp(F.col("rating").cast("double"), LOWEST_RATING, HIGHEST_RATING).alias("stars"),
     )
-    like_rate, mean_stars = entries.agg(F.avg("label"), F.avg("stars")).first()
+    like_rate, mean_stars = entries.agg(F.avg(_label()), F.avg("stars")).first()
     if like_rate in (None, 0, 1):
         probability = F.lit(0.5 if like_rate is None else like_rate)
     else:
-        entries = _with_features(entries, like_rate, mean_stars)
-        probability = _fit_probability(entries.dropna(subset=["label"]))
+        entries = materialize(_with_features(entries, like_rate, mean_stars), "like-features")
+        labelled = entries.select(_label().alias("label"), *FEATURES)
+        probability = _fit_probability(labelled.dropna(subset=["label"]))
     return entries.select(
         "diary_entry_id",
         "split",
@@ -46,23 +47,34 @@ def predict_likes(diary: DataFrame) -> DataFrame:
     )
 
 
+def _label() -> Column:
+    """The flag as a number where it may be learned from, and otherwise null."""
+    return F.when(F.col("split") == TRAIN, F.col("liked").cast("double"))
+
+
 def _with_features(entries: DataFrame, like_rate: float, mean_stars: float | None) -> DataFrame:
-    """Add the entry's own rating, and how its member and film depart from the usual elsewhere."""
-    deviations = {"likes": F.col("label") - like_rate, "stars": F.col("stars") - F.lit(mean_stars)}
-    features = {
-        "own_stars": F.zeroifnull(deviations["stars"]),
-        "unrated": F.isnull("stars").cast("double"),
-    }
+    """Add the entry's own rating, and how its member and film depart from the usual elsewhere.
+
+    Each key and its sums are dropped as soon as they have been used, to keep the shuffles narrow.
+    """
+    deviations = {"likes": _label() - like_rate, "stars": F.col("stars") - F.lit(mean_stars)}
     described = entries
     for group, key in (("member", "user_id"), ("film", "film_id")):
-        sums = []
+        sums, features = [], {}
         for name, deviation in deviations.items():
             total, count = f"{group}_{name}_total", f"{group}_{name}_count"
             sums += [F.sum(deviation).alias(total), F.count(deviation).alias(count)]
             features[f"{group}_{name}"] = _mean_of_others(deviation, F.col(total), F.col(count))
         record = measured(entries.groupBy(key).agg(*sums))
-        described = lookup(described, record, key, "left", skew_of=entries)
-    return described.withColumns(features)
+        joined = lookup(
+            described, record, key, "left", skew_of=entries, row_id=ENTRY_ID, in_key_order=True
+        )
+        described = joined.withColumns(features).drop(*record.columns)
+    own = {
+        "own_stars": F.zeroifnull(deviations["stars"]),
+        "unrated": F.isnull("stars").cast("double"),
+    }
+    return described.withColumns(own).drop("stars")
 
 
 def _mean_of_others(own: Column, total: Column, count: Column) -> Column:
@@ -73,8 +85,7 @@ def _mean_of_others(own: Column, total: Column, count: Column) -> Column:
 
 def _fit_probability(training: DataFrame) -> Column:
     """Fit a logistic regression to all rows, and return it as an expression over the features."""
-    examples = materialize(training.select("label", *FEATURES), "like-features")
-    vectors = VectorAssembler(inputCols=FEATURES, outputCol="features").transform(examples)
+    vectors = VectorAssembler(inputCols=FEATURES, outputCol="features").transform(training)
     model = LogisticRegression(tol=TOLERANCE, regParam=RIDGE_PENALTY).fit(vectors)
     weights = zip(FEATURES, model.coefficients.toArray().tolist(), strict=True)
     log_odds = model.intercept + sum(F.col(name) * weight for name, weight in weights)

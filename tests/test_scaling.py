@@ -6,6 +6,7 @@ from typing import NamedTuple
 import pytest
 from pyspark.sql import functions as F
 
+from reelmart.models.likes import predict_likes
 from reelmart.operators.distinct import count_gathered
 from reelmart.operators.joins import gather_keys
 from reelmart.operators.key_sets import without_stored_keys
@@ -164,3 +165,12 @@ def test_edits_are_compared_with_the_diary_in_bounded_tasks(spark, busy_dir):
     edits = spark.range(0, ENTRIES, 5).selectExpr("id AS arrival_id", "id AS diary_entry_id")
     moved = shuffles(compare_latest_versions(LOG_INBOX.conform(edits), diary))
     assert max(each.rows / each.tasks for each in moved) < 1500
+
+
+@pytest.mark.usefixtures("no_broadcast")
+def test_likes_are_predicted_without_joining_the_features_again(spark, busy_dir):
+    diary = Extracts(spark, busy_dir).read(LOG_ENTRIES)
+    labelled = diary.withColumns({"split": F.lit("train"), "liked": F.col("user_id") % 2 == 0})
+    predicted = predict_likes(labelled)
+    assert shuffles(predicted) == []
+    assert predicted.count() == ENTRIES
