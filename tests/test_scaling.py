@@ -11,6 +11,7 @@ from reelmart.operators.distinct import count_gathered
 from reelmart.operators.joins import gather_keys
 from reelmart.operators.key_sets import without_stored_keys
 from reelmart.operators.positions import FOUND, files_holding
+from reelmart.operators.profile import profile_columns
 from reelmart.plans.inbox import compare_latest_versions
 from reelmart.plans.snapshot import widen_facts
 from reelmart.plans.tables import FACT_SNAPSHOT, FACT_TABLE
@@ -174,3 +175,17 @@ def test_likes_are_predicted_without_joining_the_features_again(spark, busy_dir)
     predicted = predict_likes(labelled)
     assert shuffles(predicted) == []
     assert predicted.count() == ENTRIES
+
+
+def test_columns_of_many_values_are_profiled_alike_in_bounded_tasks(spark, monkeypatch):
+    rows = spark.range(ENTRIES).selectExpr(
+        "id",
+        "CASE id % 3 WHEN 0 THEN 7 WHEN 1 THEN id END AS hot",
+        "IF(id % 2 = 0, 'Unknown', string(id)) AS text",
+        "id % 2 = 0 AS flag",
+    )
+    expected = rows_of(profile_columns(rows, "Unknown"))
+    monkeypatch.setattr("reelmart.operators.profile.FEW_VALUES", 100, raising=False)
+    profile = profile_columns(rows, "Unknown")
+    assert max(each.rows / each.tasks for each in shuffles(profile)) < 1500
+    assert rows_of(profile) == expected
