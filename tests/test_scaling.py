@@ -8,14 +8,14 @@ from pyspark.sql import functions as F
 
 from reelmart.models.likes import predict_likes
 from reelmart.operators.distinct import count_gathered
-from reelmart.operators.joins import gather_keys
+from reelmart.operators.joins import gather_keys, lookup
 from reelmart.operators.key_sets import without_stored_keys
 from reelmart.operators.positions import FOUND, files_holding
 from reelmart.operators.profile import profile_columns
 from reelmart.plans.inbox import compare_latest_versions
 from reelmart.plans.snapshot import widen_facts
 from reelmart.plans.tables import FACT_SNAPSHOT, FACT_TABLE
-from reelmart.queries import refreshes, reporting, streams
+from reelmart.queries import refreshes, reporting, steps, streams
 from reelmart.queries.workspace import RUN_DATE, built_warehouse
 from reelmart.reports.dashboard import dashboard_panels
 from reelmart.runtime.scratch import materialize
@@ -189,3 +189,18 @@ def test_columns_of_many_values_are_profiled_alike_in_bounded_tasks(spark, monke
     profile = profile_columns(rows, "Unknown")
     assert max(each.rows / each.tasks for each in shuffles(profile)) < 1500
     assert rows_of(profile) == expected
+
+
+@pytest.mark.usefixtures("no_broadcast")
+def test_key_order_shrinks_a_snapshot_built_without_a_warehouse(spark, busy_dir, monkeypatch):
+    def shuffled_by_film():
+        moved = shuffles(steps.snapshot_rows(spark, busy_dir))
+        *_, by_film, _by_day = sorted(each for each in moved if each.rows == ENTRIES)
+        return by_film.size
+
+    def unordered_lookup(*arguments, in_key_order=False, **options):
+        return lookup(*arguments, **options)
+
+    ordered = shuffled_by_film()
+    monkeypatch.setattr("reelmart.plans.snapshot.lookup", unordered_lookup)
+    assert ordered < 0.8 * shuffled_by_film()
