@@ -9,7 +9,7 @@ to and the most popular that the member has not logged. Nothing else needs a sco
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelmart.operators.joins import lookup, stack
+from reelmart.operators.joins import in_bounded_tasks, lookup, stack
 from reelmart.operators.ranking import number_rows, number_within_groups, top_per_group
 from reelmart.runtime.scratch import materialize
 
@@ -26,7 +26,8 @@ def recommend_films(diary: DataFrame, count: int = 10) -> DataFrame:
     """The ``count`` best-scored films that each member has not logged, by ``position``."""
     viewings = diary.dropna(subset=["user_id", "film_id"]).groupBy("user_id", "film_id")
     viewings = materialize(viewings.agg(F.min("diary_entry_id").alias("entry")), "viewings")
-    popularity = (F.count("*") / max(viewings.count(), 1)).alias("popularity")
+    viewing_count = viewings.count()
+    popularity = (F.count("*") / max(viewing_count, 1)).alias("popularity")
     films = viewings.groupBy("film_id").agg(popularity)
     chart = number_rows(films, [F.desc("popularity"), "film_id"], "rank")
 
@@ -43,7 +44,7 @@ def recommend_films(diary: DataFrame, count: int = 10) -> DataFrame:
     own = histories.select("user_id", "rank", F.lit(True).alias("logged"))
     by_chart = _chart_candidates(histories, count)
     candidates = (
-        stack([by_rule, by_chart, own])
+        in_bounded_tasks(stack([by_rule, by_chart, own]), ["user_id", "rank"], viewing_count)
         .groupBy("user_id", "rank")
         .agg(F.zeroifnull(F.sum("affinity")).alias("affinity"), F.count("logged").alias("logged"))
         .where(F.col("logged") == 0)
@@ -58,17 +59,22 @@ def recommend_films(diary: DataFrame, count: int = 10) -> DataFrame:
 def neighbouring_films(histories: DataFrame) -> DataFrame:
     """The ``support`` of each ``rank`` and ``neighbour``: the diaries that hold them close by.
 
-    Neighbours find each other by their places, so no diary has to fit into one task.
+    Neighbours find each other by their places, so no diary has to fit into one task. A pair is
+    counted once, and only then listed in both directions.
     """
     diaries = histories.select("user_id", "entry", "rank")
+    row_count, place = diaries.count(), ["user_id", "place"]
     placed = number_within_groups(diaries, ["user_id"], ["entry"], "place")
     ahead = F.explode(F.sequence(F.col("place") + 1, F.col("place") + NEIGHBOURHOOD))
     earlier = placed.select("user_id", F.col("rank").alias("earlier"), ahead.alias("place"))
+    pairs = earlier.join(in_bounded_tasks(placed, place, row_count), place).select(
+        F.least("earlier", "rank").alias("low"), F.greatest("earlier", "rank").alias("high")
+    )
     return (
-        earlier.join(placed, ["user_id", "place"])
-        .selectExpr("stack(2, earlier, rank, rank, earlier) AS (rank, neighbour)")
-        .groupBy("rank", "neighbour")
+        in_bounded_tasks(pairs, ["low", "high"], row_count)
+        .groupBy("low", "high")
         .agg(F.count("*").alias("support"))
+        .selectExpr("stack(2, low, high, high, low) AS (rank, neighbour)", "support")
     )
 
 

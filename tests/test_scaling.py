@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from reelmart.models.likes import predict_likes
+from reelmart.models.recommendations import neighbouring_films
 from reelmart.operators.distinct import count_gathered
 from reelmart.operators.joins import gather_keys, lookup
 from reelmart.operators.key_sets import without_stored_keys
@@ -204,3 +205,12 @@ def test_key_order_shrinks_a_snapshot_built_without_a_warehouse(spark, busy_dir,
     ordered = shuffled_by_film()
     monkeypatch.setattr("reelmart.plans.snapshot.lookup", unordered_lookup)
     assert ordered < 0.8 * shuffled_by_film()
+
+
+@pytest.mark.usefixtures("no_broadcast")
+def test_neighbouring_films_are_counted_in_bounded_tasks(spark):
+    histories = spark.range(ENTRIES).selectExpr("id % 1000 AS user_id", "id AS entry", "id AS rank")
+    neighbours = neighbouring_films(histories)
+    pairs = [each for each in shuffles(neighbours) if each.rows > ENTRIES]
+    assert max(each.rows / each.tasks for each in pairs) <= 3000
+    assert neighbours.count() == 1000 * 2 * (11 + 10 + 9)
