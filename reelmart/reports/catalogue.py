@@ -28,11 +28,10 @@ def genre_trends(star: Star) -> DataFrame:
     genres = F.array_append(F.array_distinct(F.array_compact("genre_name")), None)
     films = star.films("genre_name").select("film_id", genres.alias("genres"))
     year = Window.partitionBy("year")
+    facts = star.attach(star.facts(), films, "film_id").select("*", watched_year())
+    by_genre = star.by_member(facts).withColumn("genre", F.explode("genres"))
     return (
-        star.attach(star.facts(), films, "film_id")
-        .withColumn("genre", F.explode("genres"))
-        .groupBy(watched_year(), "genre")
-        .agg(entries(), viewers(), avg_rating())
+        audience_totals(by_genre, ["year", "genre"])
         .withColumn("share", F.col("entries") / F.max("entries").over(year))
         .dropna(subset=["genre"])
         .withColumn("genre_rank", F.rank().over(year.orderBy(F.desc("entries"))))

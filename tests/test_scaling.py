@@ -214,3 +214,8 @@ def test_neighbouring_films_are_counted_in_bounded_tasks(spark):
     pairs = [each for each in shuffles(neighbours) if each.rows > ENTRIES]
     assert max(each.rows / each.tasks for each in pairs) <= 3000
     assert neighbours.count() == 1000 * 2 * (11 + 10 + 9)
+
+
+def test_the_viewers_of_genres_are_counted_in_bounded_tasks(spark, busy_dir):
+    moved = shuffles(reporting.genre_trends(spark, busy_dir))
+    assert max(each.rows / each.tasks for each in moved) < 1500
