@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from reelmart.models.likes import predict_likes
 from reelmart.models.recommendations import neighbouring_films
+from reelmart.operators import joins
 from reelmart.operators.distinct import count_gathered
 from reelmart.operators.joins import gather_keys, lookup
 from reelmart.operators.key_sets import without_stored_keys
@@ -15,12 +16,12 @@ from reelmart.operators.positions import FOUND, files_holding
 from reelmart.operators.profile import profile_columns
 from reelmart.plans.inbox import compare_latest_versions
 from reelmart.plans.snapshot import widen_facts
-from reelmart.plans.tables import FACT_SNAPSHOT, FACT_TABLE
+from reelmart.plans.tables import DIM_MEMBER, FACT_SNAPSHOT, FACT_TABLE, STAR_TABLES
 from reelmart.queries import refreshes, reporting, steps, streams
 from reelmart.queries.workspace import RUN_DATE, built_warehouse
 from reelmart.reports.dashboard import dashboard_panels
 from reelmart.runtime.scratch import materialize
-from reelmart.sources.extracts import Extracts
+from reelmart.sources.extracts import Extracts, Frames
 from reelmart.sources.site import LOG_ENTRIES, LOG_INBOX
 from reelmart.sources.table import Table
 from tests.small_site import SMALL_SITE
@@ -219,3 +220,56 @@ def test_neighbouring_films_are_counted_in_bounded_tasks(spark):
 def test_the_viewers_of_genres_are_counted_in_bounded_tasks(spark, busy_dir):
     moved = shuffles(reporting.genre_trends(spark, busy_dir))
     assert max(each.rows / each.tasks for each in moved) < 1500
+
+
+@pytest.fixture(scope="module")
+def long_tail_star(spark):
+    """Nine facts in ten name one of 20 films. Some films of either kind miss a dimension."""
+    text = "sha2(string(id), 256)"
+    film = "CASE WHEN id % 10 > 0 THEN id DIV 10 % 20 WHEN id % 700 > 0 THEN id DIV 10 % 2100 END"
+    made = {
+        "dim_member": (3000, "id AS user_id", f"{text} AS email"),
+        "dim_film": (2000, "id + 1 AS film_id", f"{text} AS name"),
+        "dim_cast_crew": (1900, "id + 2 AS cast_id", "string(id) AS actor1_name"),
+        "dim_watched": (60_000, "id AS diary_entry_id", "id % 3 = 0 AS liked"),
+        "dim_date": (7, "id AS date_id"),
+        "fact_table": (
+            60_000,
+            "id AS diary_entry_id",
+            "pmod(hash(id), 3100) AS user_id",
+            f"{film} AS film_id",
+            "id % 7 AS date_id",
+        ),
+    }
+
+    def stored(table):
+        count, *columns = made[table.name]
+        rows = spark.range(0, count, numPartitions=2).selectExpr(*columns)
+        return materialize(table.conform(rows), table.name)
+
+    return Frames({table.name: stored(table) for table in STAR_TABLES})
+
+
+def test_the_facts_of_popular_films_are_not_shuffled_with_their_members(long_tail_star, settings):
+    facts = long_tail_star.read(FACT_TABLE)
+    expected = widen_facts(facts, long_tail_star, RUN_DATE).toArrow().sort_by("diary_entry_id")
+    settings({"spark.sql.autoBroadcastJoinThreshold": "64k"})
+    snapshot = widen_facts(facts, long_tail_star, RUN_DATE)
+    moved = shuffles(snapshot)
+    assert max(each.rows for each in moved if each.columns > len(DIM_MEMBER.columns)) <= 6000
+    assert [each.rows for each in moved].count(60_000) == 1
+    assert [each.rows for each in moved].count(3000) == 1
+    assert snapshot.toArrow().sort_by("diary_entry_id").equals(expected)
+
+
+def test_a_table_is_cut_again_if_its_most_used_rows_are_its_longest(spark, settings):
+    settings({"spark.sql.autoBroadcastJoinThreshold": "32k"})
+    texts = spark.range(0, 20_000, numPartitions=1).selectExpr(
+        "id AS key", "IF(id < 1000, sha2(string(id), 512), '') AS text"
+    )
+    uses = spark.range(200_000).selectExpr("id", "IF(id % 2 = 0, 7, id DIV 2 % 1000) AS key")
+    table = materialize(texts, "texts")
+    keys, part = joins.most_used(table, materialize(uses, "uses"), "key")
+    assert joins.fits_broadcast(part)
+    assert (7,) in rows_of(keys)
+    assert rows_of(part) == rows_of(table.join(keys, "key"))
