@@ -273,3 +273,11 @@ def test_a_table_is_cut_again_if_its_most_used_rows_are_its_longest(spark, setti
     assert joins.fits_broadcast(part)
     assert (7,) in rows_of(keys)
     assert rows_of(part) == rows_of(table.join(keys, "key"))
+
+
+@pytest.mark.usefixtures("no_broadcast")
+def test_equal_joins_are_salted_alike(long_tail_star, settings):
+    settings({"spark.sql.shuffle.partitions": "200"})
+    facts = long_tail_star.read(FACT_TABLE)
+    first, second = (joins.JoinStrategy.choose(facts, facts, "film_id").hot_keys for _ in range(2))
+    assert first and list(first.items()) == list(second.items())
