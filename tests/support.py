@@ -7,7 +7,9 @@ import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark import Accumulator
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -65,6 +67,18 @@ def physical_plan(result: DataFrame) -> str:
     return result._jdf.queryExecution().executedPlan().toString()
 
 
+def counting_reads(rows: DataFrame) -> tuple[DataFrame, Accumulator]:
+    """The same rows, and a count that goes up each time that a job reads one of them."""
+    reads = rows.sparkSession.sparkContext.accumulator(0)
+
+    @F.udf("boolean")
+    def counted() -> bool:
+        reads.add(1)
+        return True
+
+    return rows.where(counted.asNondeterministic()()), reads
+
+
 def duck(source_dir: str | Path) -> duckdb.DuckDBPyConnection:
     """An in-process DuckDB with a view for each extract."""
     connection = duckdb.connect()

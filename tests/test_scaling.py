@@ -1,5 +1,6 @@
 """What jobs shuffle and write, and how much of it falls to one task."""
 
+import re
 from random import Random
 from typing import NamedTuple
 
@@ -25,7 +26,7 @@ from reelmart.sources.extracts import Extracts, Frames
 from reelmart.sources.site import LOG_ENTRIES, LOG_INBOX
 from reelmart.sources.table import Table
 from tests.small_site import SMALL_SITE
-from tests.support import assert_matches_sql, physical_plan, rows_of, write_extracts
+from tests.support import assert_matches_sql, counting_reads, physical_plan, rows_of, write_extracts
 from tests.test_queries import EXPECTED
 
 ENTRIES = 12_000
@@ -262,6 +263,27 @@ def test_the_facts_of_popular_films_are_not_shuffled_with_their_members(long_tai
     assert snapshot.toArrow().sort_by("diary_entry_id").equals(expected)
 
 
+def test_facts_are_read_once_to_plan_all_of_their_joins(long_tail_star, settings):
+    settings({"spark.sql.autoBroadcastJoinThreshold": "64k"})
+    facts, reads = counting_reads(long_tail_star.read(FACT_TABLE))
+    snapshot = widen_facts(facts, long_tail_star, RUN_DATE)
+    assert reads.value == 60_000
+    assert "Union" in physical_plan(snapshot)
+
+
+def test_a_hot_member_is_salted_and_odd_facts_are_widened_alike(long_tail_star, settings):
+    facts = long_tail_star.read(FACT_TABLE)
+    hot = facts.withColumn("user_id", F.expr("IF(diary_entry_id % 9 > 0, 7L, NULL)"))
+    facts = materialize(facts.union(hot).union(hot), "facts")
+    order = [("diary_entry_id", "ascending"), ("user_id", "ascending")]
+    expected = widen_facts(facts, long_tail_star, RUN_DATE).toArrow().sort_by(order)
+    settings({"spark.sql.autoBroadcastJoinThreshold": "64k"})
+    snapshot = widen_facts(facts, long_tail_star, RUN_DATE)
+    assert re.search(r"hashpartitioning\(user_id#\w+, _salt", physical_plan(snapshot))
+    assert snapshot.toArrow().sort_by(order).equals(expected)
+    assert widen_facts(facts.where("date_id < 0"), long_tail_star, RUN_DATE).count() == 0
+
+
 def test_a_table_is_cut_again_if_its_most_used_rows_are_its_longest(spark, settings):
     settings({"spark.sql.autoBroadcastJoinThreshold": "32k"})
     texts = spark.range(0, 20_000, numPartitions=1).selectExpr(
