@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from reelmart.functions.attributes import UNKNOWN
 from reelmart.functions.conditions import any_of
+from reelmart.operators.joins import lookup
 from reelmart.operators.ranking import number_rows, top_per_group
 from reelmart.operators.statistics import medians_of_counts, most_frequent
 from reelmart.plans.cast import SLOTS
@@ -116,7 +117,10 @@ def studio_leaderboard(star: Star) -> DataFrame:
 
 
 def actor_leaderboard(star: Star) -> DataFrame:
-    """Audience and ratings of each named actor, over the films that bill them first or second."""
+    """Audience and ratings of each named actor, over the films that bill them first or second.
+
+    Facts are shuffled with a number for each of their actors; only the totals get the names.
+    """
     names = F.array_remove(F.array_distinct(F.array_compact(F.array(*SLOTS))), UNKNOWN)
     cast = star.recorded_cast().withColumns({"film_id": "cast_id", "names": names})
     facts, actor = star.facts(), F.explode("names").alias("actor_name")
@@ -129,8 +133,15 @@ def actor_leaderboard(star: Star) -> DataFrame:
             F.count_if(F.col("actor_name") == F.col("actor1_name")).alias("first_billed"),
         )
     )
-    billed = star.by_member(star.attach(facts, cast.select("film_id", "names"), "film_id"))
-    return films.join(audience_totals(billed.select("*", actor), ["actor_name"]), "actor_name")
+    # Written down, so that every reader and every retried task sees the same numbers.
+    actors = materialize(films.withColumn("actor_id", F.monotonically_increasing_id()), "actors")
+    pairs = _numbered_pairs(cast.select("film_id", actor), actors)
+    billed = (
+        star.by_member(star.attach(facts, pairs, "film_id"))
+        .withColumn("actor_id", F.explode(F.array("one_actor", "other_actor")))
+        .dropna(subset=["actor_id"])
+    )
+    return actors.join(audience_totals(billed, ["actor_id"]), "actor_id").drop("actor_id")
 
 
 def film_rating_summary(star: Star, catalogue: DataFrame) -> DataFrame:
@@ -179,6 +190,16 @@ def popularity_decile_ratings(star: Star, catalogue: DataFrame) -> DataFrame:
     )
 
 
+def _numbered_pairs(billings: DataFrame, actors: DataFrame) -> DataFrame:
+    """The numbers of each film's two actors. ``other_actor`` is null if it bills only one name."""
+    low, high = F.min("actor_id"), F.max("actor_id")
+    return (
+        lookup(billings, actors.select("actor_name", "actor_id"), "actor_name", row_id="film_id")
+        .groupBy("film_id")
+        .agg(low.alias("one_actor"), F.when(high > low, high).alias("other_actor"))
+    )
+
+
 def _by_film_and_by_member(facts: DataFrame, group: str, *film_columns: str) -> DataFrame:
     """In one pass, a row of totals for each film of a group and a bare row for each viewer."""
     film = (group, "film_id", *film_columns)
