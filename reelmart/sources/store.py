Compare all of a table's upload batches with the store at once

Symptom: checked_insert read each target, its parents and the uploads again for every batch.
Evidence: for 11 batches it scanned source_inserts 52 times, and read 243,600 rows of a stored diary of 30,000.
Fix: a target's batches are judged together; each is then compared only with the rows that earlier batches added.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 925 -> 674 s, shuffle 1.13 -> 0.58 GB, spill 0.00 -> 0.00 GB, read 3.26 -> 2.35 GB, longest task 7 -> 5 s, peak JVM execution memory of a task 407 -> 407 MB; at 6 GB of input CPU 3564 -> 2222 s, shuffle 11.98 -> 5.15 GB, spill 5.27 -> 1.46 GB, read 19.34 -> 13.93 GB, longest task 13 -> 15 s, peak JVM execution memory of a task 1174 -> 1313 MB; with hot keys, at 1 GB of input CPU 842 -> 636 s, shuffle 1.08 -> 0.55 GB, spill 0.00 -> 0.00 GB, read 2.90 -> 2.00 GB, longest task 6 -> 6 s, peak JVM execution memory of a task 404 -> 404 MB.

@@ -66,6 +66,14 @@ class TableStore:
         rows = self._scan(name, self._listing(name).paths)
         return rows if with_load_number else rows.drop(LOAD_NUMBER)
 
+    def paths(self, table: Table) -> set[str]:
+        """The folders and files that make up the table now, for a later :meth:`read_added`."""
+        return set(self._listing(table.name).paths)
+
+    def read_added(self, table: Table, earlier_paths: set[str]) -> DataFrame:
+        """The rows written since the table had these :meth:`paths`. No older file is opened."""
+        return self._scan(table.name, sorted(self.paths(table) - earlier_paths)).drop(LOAD_NUMBER)
+
     def unused_folders(self) -> list[str]:
         """The folders that hold only replaced or unpublished files.
 

@@ -9,9 +9,9 @@ import pytest
 
 from reelmart.operators.constraints import ConstraintError
 from reelmart.queries.ingest import checked_insert
-from reelmart.sources.site import FILM_GENRES, GENRES, REVIEWS, SOURCE_INSERTS
+from reelmart.sources.site import FILM_GENRES, FILMS, GENRES, MEMBERS, REVIEWS, SOURCE_INSERTS
 from reelmart.warehouse.uploads import UPLOAD_RECEIPTS, apply_uploads, insert_checked
-from tests.support import frame, in_order, records, rows_of
+from tests.support import counting_reads, frame, in_order, records, rows_of
 
 KEYS = {"members": "user_id", "reviews": "review_id", "log_entries": "diary_entry_id"}
 PARENTS = {"user_id": "members", "review_id": "reviews", "film_id": "films"}
@@ -86,6 +86,38 @@ def test_a_refused_batch_uses_up_no_ids_and_a_rerun_changes_nothing(spark, store
     ]
 
 
+def test_a_parent_is_read_once_for_all_batches(spark, store, monkeypatch):
+    films, reads = counting_reads(spark.range(0, 5, numPartitions=1).toDF("film_id"))
+    read = store.read
+    monkeypatch.setattr(store, "read", lambda table: films if table is FILMS else read(table))
+    uploads = records(
+        "insert_id table_name batch_date diary_entry_id film_id",
+        (1, "log_entries", date(2025, 4, 1), 1, 9),
+        (2, "log_entries", date(2025, 4, 2), 1, 4),
+    )
+    apply_uploads(store, frame(spark, SOURCE_INSERTS.ddl, uploads))
+    assert rows_of(read(UPLOAD_RECEIPTS), "insert_id", "problem") == [(1, "foreign_key"), (2, None)]
+    assert reads.value == 5
+
+
+def test_values_clash_only_with_their_own_batch_and_accepted_ones(spark, store):
+    first, second, third = (date(2025, 4, day) for day in (1, 2, 3))
+    uploads = records(
+        "insert_id table_name batch_date user_id username problem",
+        (1, "members", first, 1, "a", "unique"),
+        (2, "members", first, None, "a", "primary_key"),
+        (3, "members", second, 1, "a", None),
+        (4, "members", second, 2, None, None),
+        (5, "members", third, 2, None, "primary_key"),
+        (6, "members", third, 3, "a", "unique"),
+        (7, "members", third, 4, None, None),
+    )
+    apply_uploads(store, frame(spark, SOURCE_INSERTS.ddl, uploads))
+    expected = [(row["insert_id"], row["problem"]) for row in uploads]
+    assert rows_of(store.read(UPLOAD_RECEIPTS), "insert_id", "problem") == expected
+    assert rows_of(store.read(MEMBERS), "user_id", "username") == [(1, "a"), (2, None)]
+
+
 def test_a_checked_insert_generates_ids_and_applies_defaults(spark, store):
     insert_checked(store, REVIEWS, frame(spark, "review_id int, review string", [(7, "a")]))
     insert_checked(store, REVIEWS, frame(spark, "review string", [("c",), ("b",)]))
